@@ -1,4 +1,8 @@
-"""Every query that runs on a folder of logs, by name."""
+"""Every query by name. Each takes ``(spark, logs)`` and returns a DataFrame.
+
+Jobs also take an ``output`` folder, streaming jobs their run ``options``, and publishers a function
+to ``send`` their messages with.
+"""
 
 from featuretide.jobs.click_model import click_model_skew_impact
 from featuretide.jobs.comparison import batch_feature_baseline, hybrid_features, skew_report
@@ -33,6 +37,7 @@ from featuretide.plans.health import (
 )
 from featuretide.plans.lateness import (
     idle_aware_watermark,
+    idle_partition_periods,
     late_events,
     late_window_drops,
     replayed_features,
@@ -66,12 +71,13 @@ from featuretide.plans.skew import (
     skew_run_summary,
 )
 from featuretide.plans.skew_causes import (
+    archive_boundary_skew,
     late_data_skew,
     metadata_version_skew,
     skew_cause_attribution,
 )
 from featuretide.streaming.enrich import stream_affinity_temporal, stream_enrich_live_metadata
-from featuretide.streaming.features import stream_feature_job
+from featuretide.streaming.features import stream_batch_parity, stream_feature_job
 from featuretide.streaming.ingest import (
     ingest_event_messages,
     ingest_metadata_messages,
@@ -79,6 +85,7 @@ from featuretide.streaming.ingest import (
 )
 from featuretide.streaming.monitors import (
     stream_event_clock,
+    stream_health_monitor,
     stream_late_event_counter,
     stream_skew_monitor,
 )
@@ -112,6 +119,7 @@ REPORTS = (
     late_window_drops,
     replayed_features,
     idle_aware_watermark,
+    idle_partition_periods,
     watermark_delay_sweep,
     topic_inventory,
     event_time_parse,
@@ -134,41 +142,46 @@ REPORTS = (
     missing_feature_windows,
     feature_distribution_skew,
     sampled_skew_estimate,
+    archive_boundary_skew,
     late_data_skew,
     metadata_version_skew,
     skew_cause_attribution,
 )
 
 BATCH_JOBS = (
-    click_model_skew_impact,
     batch_feature_baseline,
     skew_report,
     hybrid_features,
+    feature_repair,
+    incremental_feature_merge,
+    recategorized_affinity_refresh,
     ingest_feature_messages,
     feature_update_validation,
     feature_log_compaction,
     feature_message_encode,
-    incremental_feature_merge,
-    recategorized_affinity_refresh,
-    feature_repair,
+    click_model_skew_impact,
 )
 
 STREAMING_JOBS = (
+    stream_feature_job,
+    wire_feature_job,
+    stream_batch_parity,
+    stream_user_features_with_drops,
+    stream_sliding_user_features,
     stream_affinity_temporal,
     stream_enrich_live_metadata,
-    stream_feature_job,
     ingest_event_messages,
     ingest_metadata_messages,
     stream_drop_resent_events,
+    stream_feature_snapshot,
+    stream_current_engagement,
     stream_event_clock,
+    stream_health_monitor,
     stream_late_event_counter,
     stream_skew_monitor,
     stream_progress_metrics,
-    stream_feature_snapshot,
-    stream_current_engagement,
-    stream_user_features_with_drops,
-    stream_sliding_user_features,
-    wire_feature_job,
 )
 
+PUBLISHERS = (wire_feature_job, feature_message_encode)
+
 QUERIES = {query.__name__: query for query in (*REPORTS, *BATCH_JOBS, *STREAMING_JOBS)}

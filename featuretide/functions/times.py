@@ -33,10 +33,11 @@ def epoch_seconds(text: ColumnOrName) -> Column:
 def lenient_epoch_millis(text: ColumnOrName) -> Column:
     """Milliseconds since 1970 of a time text that may lack the T and Z or have a fraction."""
     plain = F.replace(F.replace(text, F.lit("T"), F.lit(" ")), F.lit("Z"))
-    return F.when(plain.rlike(_LENIENT_SHAPE), (_since_epoch(plain) * 1000).cast("long"))
+    millis = quotient(_since_epoch(plain), F.expr("INTERVAL '0.001' SECOND"))
+    return F.when(plain.rlike(_LENIENT_SHAPE), millis)
 
 
-def floor_to(value: ColumnOrName, step: int) -> Column:
+def floor_to(value: ColumnOrName, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that does not exceed the value, before 1970 too."""
     value = as_column(value)
     return value - F.pmod(value, F.lit(step))

@@ -16,12 +16,13 @@ from featuretide.functions import measures
 from featuretide.functions.columns import or_zero
 from featuretide.functions.times import HOUR, MICROS
 from featuretide.functions.windows import HOURLY
-from featuretide.operators.events import is_on_time, timed_events, with_watermark
+from featuretide.operators.events import timed_events
 from featuretide.operators.joins import lookup_join
 from featuretide.operators.rows import table_wide
+from featuretide.operators.watermarks import is_on_time, with_missed_end
 from featuretide.plans.logs import VIEW_DWELL_MS
 from featuretide.session import checkpointed, new_work_folder
-from featuretide.sources.logs import USER_EVENTS
+from featuretide.sources.logs import USER_EVENTS, LogSource
 from featuretide.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -68,7 +69,7 @@ def hourly_inputs(events: DataFrame) -> DataFrame:
         return F.when(total["events"] > 0, F.array(rate, scaled_dwell))
 
     return (
-        with_watermark(timed_events(events))
+        with_missed_end(timed_events(events))
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", hour_end.alias("hour_end"), is_on_time(hour_end).alias("on_time"))
         .agg(*measures.user_counters())
@@ -177,8 +178,10 @@ class ClickModelJob:
         return model
 
 
-def click_model_skew_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_model_skew_impact(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """Each held-out event's click probability with batch and with streamed features."""
-    job = ClickModelJob(spark, new_work_folder(spark, "click-model"))
-    job.run(USER_EVENTS.read(spark, data_dir))
+    job = ClickModelJob(spark, output or new_work_folder(spark, "click-model"))
+    job.run(USER_EVENTS.read(spark, logs))
     return job.scores.read()

@@ -14,7 +14,7 @@ from featuretide.operators.features import WINDOW_KEY, baseline_features, batch_
 from featuretide.operators.store import judge, published_windows, verdict_counters, with_window_end
 from featuretide.plans.skew import read_compared_logs
 from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -90,22 +90,24 @@ class HybridJob:
         self.features.replace(merged)
 
 
-def batch_feature_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_feature_baseline(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """All four features from the complete logs, which streamed values are held against."""
-    job = BaselineJob(spark, new_work_folder(spark, "baseline"))
-    job.run(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
+    job = BaselineJob(spark, output or new_work_folder(spark, "baseline"))
+    job.run(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
     return job.baseline.read()
 
 
-def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_report(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
     """Every published value marked as matching its batch value, differing or pending."""
-    job = SkewReportJob(spark, new_work_folder(spark, "skew-report"))
-    job.run(*read_compared_logs(spark, data_dir))
-    return job.report.read()
+    job = SkewReportJob(spark, output or new_work_folder(spark, "skew-report"))
+    totals = job.run(*read_compared_logs(spark, logs))
+    return job.report.empty() if totals is None else job.report.read()
 
 
-def hybrid_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_features(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
     """Batch and published features in one table, with the source of each value."""
-    job = HybridJob(spark, new_work_folder(spark, "hybrid"))
-    job.run(*read_compared_logs(spark, data_dir))
+    job = HybridJob(spark, output or new_work_folder(spark, "hybrid"))
+    job.run(*read_compared_logs(spark, logs))
     return job.features.read()

@@ -1,5 +1,6 @@
 """Upkeep of the feature log: draining, checking, compacting and republishing it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from featuretide.operators.decode import decode_features, is_accepted
 from featuretide.operators.rows import latest_by_key, with_column_once
 from featuretide.operators.store import PUBLISHED_KEY
 from featuretide.session import new_work_folder
-from featuretide.sources.logs import FEATURE_UPDATES, TOPIC_MESSAGES
+from featuretide.sources.logs import FEATURE_UPDATES, TOPIC_MESSAGES, LogSource
 from featuretide.sources.tables import KeyedTable, SnapshotTable
 from featuretide.sources.unseen import quarantine_table
 
@@ -128,29 +129,42 @@ class EncodeJob:
         self.messages.replace(keyed.select("log_offset", *feature_message()))
 
 
-def ingest_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feature_messages(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """The raw feature topic as one value per entity, feature and window."""
-    job = DrainJob(spark, new_work_folder(spark, "drain"))
-    job.run(TOPIC_MESSAGES.read(spark, data_dir))
+    job = DrainJob(spark, output or new_work_folder(spark, "drain"))
+    job.run(TOPIC_MESSAGES.read(spark, logs))
     return job.features.read().drop("log_partition")
 
 
-def feature_update_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_update_validation(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """The published rows that fail a check, and the first check that each fails."""
-    job = ValidationJob(spark, new_work_folder(spark, "validation"))
-    job.run(FEATURE_UPDATES.read(spark, data_dir))
+    job = ValidationJob(spark, output or new_work_folder(spark, "validation"))
+    job.run(FEATURE_UPDATES.read(spark, logs))
     return job.quarantine.read().select("log_offset", "message_key", "problem")
 
 
-def feature_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_log_compaction(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """The compacted feature log, with the window history that compaction destroys."""
-    job = CompactionJob(spark, new_work_folder(spark, "compaction"))
-    job.run(FEATURE_UPDATES.read(spark, data_dir))
+    job = CompactionJob(spark, output or new_work_folder(spark, "compaction"))
+    job.run(FEATURE_UPDATES.read(spark, logs))
     return job.compacted.read().drop("arrived_at")
 
 
-def feature_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_message_encode(
+    spark: SparkSession,
+    logs: LogSource,
+    output: str | None = None,
+    send: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """The feature log as the keyed JSON messages that consumers read."""
-    job = EncodeJob(spark, new_work_folder(spark, "encode"))
-    job.run(FEATURE_UPDATES.read(spark, data_dir))
+    job = EncodeJob(spark, output or new_work_folder(spark, "encode"))
+    job.run(FEATURE_UPDATES.read(spark, logs))
+    if send is not None:
+        send(job.messages.read())
     return job.messages.read()

@@ -13,7 +13,7 @@ from featuretide.operators.features import AFFINITY_KEY, AFFINITY_SCHEMA, hourly
 from featuretide.operators.joins import lookup_join
 from featuretide.plans.backfill import current_affinity, user_windows
 from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import KeyedTable, Load, SnapshotTable
 
 USER_HOURS_SCHEMA = (
@@ -160,15 +160,19 @@ class AffinityRefreshJob:
         self.affinities.upsert(self.changes.read().withColumn("affinity", shift), load)
 
 
-def incremental_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_feature_merge(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """The hourly user features after loading the event log one day of arrival at a time."""
-    job = DailyLoadJob(spark, new_work_folder(spark, "daily-load"))
-    job.run(USER_EVENTS.read(spark, data_dir))
+    job = DailyLoadJob(spark, output or new_work_folder(spark, "daily-load"))
+    job.run(USER_EVENTS.read(spark, logs))
     return job.features()
 
 
-def recategorized_affinity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def recategorized_affinity_refresh(
+    spark: SparkSession, logs: LogSource, output: str | None = None
+) -> DataFrame:
     """The affinities that the last day of metadata changes inserts, updates or deletes."""
-    job = AffinityRefreshJob(spark, new_work_folder(spark, "affinity-refresh"))
-    job.run(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
+    job = AffinityRefreshJob(spark, output or new_work_folder(spark, "affinity-refresh"))
+    job.run(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
     return job.changes.read()

@@ -10,6 +10,7 @@ from featuretide.operators.features import due_features
 from featuretide.operators.store import SERVED_KEY
 from featuretide.plans.skew import read_compared_logs
 from featuretide.session import new_work_folder
+from featuretide.sources.logs import LogSource
 from featuretide.sources.serving import as_serving_rows, serving_table
 from featuretide.sources.tables import SnapshotTable
 
@@ -84,8 +85,8 @@ class RepairJob:
         )
 
 
-def feature_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_repair(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
     """The updates that bring the served features in line with the batch features."""
-    job = RepairJob(spark, new_work_folder(spark, "repair"))
-    job.run(*read_compared_logs(spark, data_dir))
+    job = RepairJob(spark, output or new_work_folder(spark, "repair"))
+    job.run(*read_compared_logs(spark, logs))
     return job.repairs.read().drop("log_offset", "revision")

@@ -1,17 +1,11 @@
-"""Event time, and the watermark that each event met when it was read."""
+"""Event time: when the client's clock says that an event happened."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import or_zero
 from featuretide.functions.times import epoch_seconds
-from featuretide.functions.windows import HOURLY, SLIDING, WATERMARK_DELAY_S
+from featuretide.functions.windows import WATERMARK_DELAY_S
 from featuretide.operators.rows import table_wide, with_column_once
-from featuretide.operators.running import BlockedOrder, earlier_max
-
-# Offsets are unique in a partition, so a block holds at most 2**14 events. The second level keeps
-# the number of blocks per task bounded when offsets have wide gaps.
-_OFFSET_BLOCKS = (2**14, 2**36)
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
@@ -35,28 +29,3 @@ def earliest_event_s(events: DataFrame) -> Column:
 def final_watermark_s(events: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> Column:
     """The watermark after the whole log. Windows that end at or before it are closed."""
     return table_wide(events, F.max(epoch_seconds("event_timestamp")) - delay_s)
-
-
-def with_high_water(timed: DataFrame) -> DataFrame:
-    """Add ``high_water_s``: the greatest event time at lower offsets of the event's partition."""
-    order = BlockedOrder.of_integers(["log_partition"], "log_offset", *_OFFSET_BLOCKS)
-    return earlier_max(timed, order, high_water_s=F.col("event_s"))
-
-
-def with_watermark(timed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Add ``watermark_s``, which trails the high water; null for a partition's first event."""
-    return with_high_water(timed).withColumn("watermark_s", F.col("high_water_s") - delay_s)
-
-
-def is_on_time(window_end: Column) -> Column:
-    """Whether a window was still open under the event's ``watermark_s``."""
-    return F.col("watermark_s").isNull() | (window_end > F.col("watermark_s"))
-
-
-def lateness_counters(watermark_s: Column) -> list[Column]:
-    """Aggregates: the events behind a watermark, and the windows of each kind that lost one."""
-    return [
-        F.count_if(F.col("event_s") < watermark_s).alias("late_events"),
-        or_zero(F.sum(HOURLY.closed_count("event_s", watermark_s))).alias("hour_drops"),
-        or_zero(F.sum(SLIDING.closed_count("event_s", watermark_s))).alias("sliding_drops"),
-    ]

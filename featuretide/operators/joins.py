@@ -6,10 +6,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import quotient
+from featuretide.session import checkpointed
 
 # The most validity ranges that one row is compared with in one step of an as-of join.
 FAN_OUT = 128
 
+# This many rows of half a dozen numbers take about 200 MB on each executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Compute a table of a few numeric columns, and mark it for broadcast if it has few rows.
+
+    Spark takes an aggregate of a large log to be large. It would learn better only while running,
+    when it has already begun to shuffle the other side of the join.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
 
 def lookup_join(
     rows: DataFrame,

@@ -1,6 +1,7 @@
 """General row operations that the domain operators build on."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def latest_by_key(
     return latest.select(*keys, "_latest.*", *latest.columns[len(keys) + 1 :])
 
 
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def table_wide(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, as a constant that any other frame can use."""
     return rows.agg(aggregate).scalar()
+
+
+def last_arrival(log: DataFrame) -> Column:
+    """A log's own "now": the instant at which its last row arrived."""
+    return table_wide(log, F.max("arrived_at"))

@@ -1,6 +1,6 @@
 """Reports and backfills that only read.
 
 Each module has functions from DataFrames to a DataFrame and, at its end, functions of
-``(spark, data_dir)`` that apply them to a folder of logs. The ``*_sql`` module beside it states
-the same results in plain DuckDB SQL, which the tests hold the Spark plans against.
+``(spark, logs)`` that apply them to a source of logs. The ``*_sql`` module beside it states the
+same results in plain DuckDB SQL, which the tests hold the Spark plans against.
 """

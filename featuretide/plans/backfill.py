@@ -12,7 +12,7 @@ from featuretide.operators.events import timed_events
 from featuretide.operators.features import hourly_affinity
 from featuretide.operators.joins import lookup_join
 from featuretide.operators.metadata import current_metadata, with_category, with_version
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 # Trailing frames are computed in blocks of this many frame lengths.
 _FRAMES_PER_BLOCK = 24
@@ -96,35 +96,35 @@ def trailing_features(events: DataFrame, frame_s: int = HOUR) -> DataFrame:
     )
 
 
-def click_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_rate_hourly(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The click rate of every user in every hour."""
-    hours = user_windows(USER_EVENTS.read(spark, data_dir))
+    hours = user_windows(USER_EVENTS.read(spark, logs))
     return hours.select("user_id", "window_start", "events", "clicks", "click_rate")
 
 
-def avg_dwell_time_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_dwell_time_hourly(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The average dwell time of every user in every hour, in whole milliseconds."""
-    hours = user_windows(USER_EVENTS.read(spark, data_dir))
+    hours = user_windows(USER_EVENTS.read(spark, logs))
     return hours.select("user_id", "window_start", "dwell_count", "avg_dwell_time")
 
 
-def engagement_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_rate_sliding(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The engagement rate of every content over 15 minutes, sliding by 5."""
-    return content_windows(USER_EVENTS.read(spark, data_dir))
+    return content_windows(USER_EVENTS.read(spark, logs))
 
 
-def category_affinity_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_affinity_current(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How often each user met each category per hour, by the current metadata."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return current_affinity(events, changes)
 
 
-def category_affinity_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_affinity_asof(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How often each user met each category per hour, by the metadata of the time."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return as_of_affinity(events, changes)
 
 
-def trailing_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_user_features(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The user features over the hour before each event, free of hour boundaries."""
-    return trailing_features(USER_EVENTS.read(spark, data_dir))
+    return trailing_features(USER_EVENTS.read(spark, logs))

@@ -1,8 +1,8 @@
 """Profiles of the logs from mergeable sketches, whose size does not grow with the data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.text import all_present, as_number
@@ -10,62 +10,78 @@ from featuretide.functions.times import DAY, HOUR, floor_to, seconds_between, ut
 from featuretide.operators.events import timed_events
 from featuretide.operators.rows import with_column_once
 from featuretide.operators.store import SERVED_KEY
-from featuretide.sources.logs import FEATURE_UPDATES, USER_EVENTS
+from featuretide.sources.logs import FEATURE_UPDATES, USER_EVENTS, LogSource
 
-# Column names with their quantiles. A sketch's rank error is one over its accuracy.
+# Column names with their quantiles. A KLL sketch of size k is within 3 / k in rank, as a rule.
 _DELAY_QUANTILES = {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99, "p999_s": 0.999}
-_DELAY_ACCURACY = 10_000
+_DELAY_SKETCH_SIZE = 20_000
 _VALUE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-_VALUE_ACCURACY = 1_000
+_VALUE_SKETCH_SIZE = 1_000
 
 # A theta sketch of 2**14 hashes counts exactly up to that size, then within 0.8% as a rule.
 _SKETCH_LOG_SIZE = 14
 
-_ENTITY_COLUMNS = {"user": "user_id", "content": "content_id"}
+# A frequent-items sketch of this many ids overcounts by at most 0.05% of all rows.
+_TRACKED_IDS = 6_000
 
+_MERGE_LANES = 512
 
-def _quantile_sketch(value: Column, quantiles: Mapping[str, float], accuracy: int) -> Column:
-    return F.percentile_approx(value, list(quantiles.values()), accuracy).alias("quantiles")
 
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and by a lane that all rows of one task share.
 
-def _quantile_columns(quantiles: Mapping[str, float]) -> list[Column]:
-    return [F.col("quantiles")[i].alias(name) for i, name in enumerate(quantiles)]
+    Every task makes a sketch for each of a few keys. Merging them by lane first keeps a single task
+    from having to read the sketches of all the others.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "lane")
 
 
-def delay_quantiles(events: DataFrame) -> DataFrame:
-    """Per day of arrival, quantiles of the seconds from an event's time to its arrival."""
-    delay = seconds_between(F.timestamp_seconds("event_s"), "arrived_at")
+def _profile(
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], size: int
+) -> DataFrame:
+    """Per key, the number of ``rows`` with the exact range and estimated quantiles of ``value``."""
+    ranks = F.array(*map(F.lit, quantiles.values()))
+    merged = F.kll_merge_agg_double("sketch", size)
     return (
-        timed_events(events)
-        .groupBy(utc_date_of("arrived_at").alias("arrival_date"))
+        _by_lane(rows, *keys)
         .agg(
-            F.count("*").alias("events"), _quantile_sketch(delay, _DELAY_QUANTILES, _DELAY_ACCURACY)
+            F.count("*").alias("rows"),
+            F.min("value").alias("min_value"),
+            F.kll_sketch_agg_double("value", size).alias("sketch"),
+            F.max("value").alias("max_value"),
         )
-        .select("arrival_date", "events", *_quantile_columns(_DELAY_QUANTILES))
+        .groupBy(*keys)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.min("min_value").alias("min_value"),
+            F.kll_sketch_get_quantile_double(merged, ranks).alias("estimates"),
+            F.max("max_value").alias("max_value"),
+        )
+        .withColumns({name: F.col("estimates")[i] for i, name in enumerate(quantiles)})
+    )
+
+
+def delay_quantiles(events: DataFrame) -> DataFrame:
+    """Per day of arrival, quantiles of the seconds from an event's time to its arrival."""
+    delays = timed_events(events).select(
+        utc_date_of("arrived_at").alias("arrival_date"),
+        seconds_between(F.timestamp_seconds("event_s"), "arrived_at").alias("value"),
     )
+    days = _profile(delays, ["arrival_date"], _DELAY_QUANTILES, _DELAY_SKETCH_SIZE)
+    return days.select("arrival_date", F.col("rows").alias("events"), *_DELAY_QUANTILES)
 
 
 def value_quantiles(updates: DataFrame) -> DataFrame:
     """Per feature and day of arrival, the range and quantiles of the numeric published values."""
-    named, value = updates.where(all_present(*SERVED_KEY)), F.col("value")
-    return (
+    named = updates.where(all_present(*SERVED_KEY))
+    values = (
         with_column_once(named, "value", as_number("feature_value"))
-        .where(value.isNotNull())
-        .groupBy("feature_name", utc_date_of("arrived_at").alias("arrival_date"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.min(value).alias("min_value"),
-            _quantile_sketch(value, _VALUE_QUANTILES, _VALUE_ACCURACY),
-            F.max(value).alias("max_value"),
-        )
-        .select(
-            "feature_name",
-            "arrival_date",
-            "updates",
-            "min_value",
-            *_quantile_columns(_VALUE_QUANTILES),
-            "max_value",
-        )
+        .where(F.col("value").isNotNull())
+        .withColumn("arrival_date", utc_date_of("arrived_at"))
+    )
+    keys = ["feature_name", "arrival_date"]
+    return _profile(values, keys, _VALUE_QUANTILES, _VALUE_SKETCH_SIZE).select(
+        *keys, F.col("rows").alias("updates"), "min_value", *_VALUE_QUANTILES, "max_value"
     )
 
 
@@ -107,49 +123,49 @@ def active_entities(events: DataFrame) -> DataFrame:
 def hot_entities(events: DataFrame, min_percent: int = 1) -> DataFrame:
     """The users and contents with at least ``min_percent`` of the events that name one.
 
-    A frequent-items sketch nominates at most ``200 / min_percent`` ids of each kind and misses
-    none that qualifies. A second pass counts just those, so the other ids are never shuffled.
+    One pass fills a frequent-items sketch for each kind, so no id is shuffled. The sketch never
+    undercounts: every id that qualifies is reported, and perhaps one that falls just short.
     """
-    users, contents = (
-        _hot_ids(events.select(F.col(column).alias("entity_id")).dropna(), min_percent).select(
-            F.lit(kind).alias("entity_kind"), "*"
-        )
-        for kind, column in _ENTITY_COLUMNS.items()
+    tracked, most = F.lit(_TRACKED_IDS), F.lit(200 // min_percent)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    ids = (
+        events.select(F.col("user_id").alias("user"), F.col("content_id").alias("content"))
+        .unpivot([], ["user", "content"], "entity_kind", "entity_id")
+        .where(F.col("entity_id").isNotNull())
     )
-    return users.unionByName(contents)
-
-
-def _hot_ids(ids: DataFrame, min_percent: int) -> DataFrame:
-    nominees = ids.freqItems(["entity_id"], support=min_percent / 200).first()[0]
-    nominee = F.when(F.col("entity_id").isin(nominees), F.col("entity_id"))
     return (
-        ids.groupBy(nominee.alias("entity_id"))
-        .agg(F.count("*").alias("estimated_events"))
+        _by_lane(ids, "entity_kind")
         .agg(
-            F.collect_list(F.struct("entity_id", "estimated_events")).alias("counts"),
-            F.sum("estimated_events").alias("total_events"),
+            F.count("*").alias("events"),
+            F.call_function("approx_top_k_accumulate", F.col("entity_id"), tracked).alias("sketch"),
+        )
+        .groupBy("entity_kind")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, most).alias("top"),
+            F.sum("events").alias("total_events"),
+        )
+        .select(
+            "entity_kind", F.inline("top").alias("entity_id", "estimated_events"), "total_events"
         )
-        .select(F.inline("counts"), "total_events")
-        .where(F.col("entity_id").isNotNull())
         .where(F.col("estimated_events") * 100 >= F.col("total_events") * min_percent)
     )
 
 
-def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lateness_quantiles(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How long events take to arrive, per day, for sizing the watermark delay."""
-    return delay_quantiles(USER_EVENTS.read(spark, data_dir))
+    return delay_quantiles(USER_EVENTS.read(spark, logs))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The daily profile of each feature's published values, in which a shift shows early."""
-    return value_quantiles(FEATURE_UPDATES.read(spark, data_dir))
+    return value_quantiles(FEATURE_UPDATES.read(spark, logs))
 
 
-def approx_active_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_entities(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The active users and contents per hour and day, which size window state and the store."""
-    return active_entities(USER_EVENTS.read(spark, data_dir))
+    return active_entities(USER_EVENTS.read(spark, logs))
 
 
-def approx_hot_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_entities(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The few users and contents that take a large share of all events."""
-    return hot_entities(USER_EVENTS.read(spark, data_dir))
+    return hot_entities(USER_EVENTS.read(spark, logs))

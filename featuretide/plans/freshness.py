@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import quotient
 from featuretide.functions.measures import CLICK_RATE, ENGAGEMENT_RATE
 from featuretide.functions.text import all_present
 from featuretide.functions.times import MICROS, seconds_between, utc_date
 from featuretide.functions.windows import HOURLY, SLIDING
 from featuretide.operators.joins import lookup_join
+from featuretide.operators.rows import last_arrival
 from featuretide.operators.running import BlockedOrder, running_sum
-from featuretide.operators.store import SERVED_KEY, last_arrival, with_window_end
+from featuretide.operators.silences import silences
+from featuretide.operators.store import SERVED_KEY, with_window_end
 from featuretide.session import checkpointed
-from featuretide.sources.logs import FEATURE_UPDATES
+from featuretide.sources.logs import FEATURE_UPDATES, LogSource
 
 # The features that the monitor watches, and the seconds between two of their windows.
 WATCHED_PERIODS_S = {CLICK_RATE: HOURLY.slide_s, ENGAGEMENT_RATE: SLIDING.slide_s}
@@ -79,40 +80,24 @@ def publish_delays(updates: DataFrame) -> DataFrame:
 def find_outages(
     updates: DataFrame, periods_s: Mapping[str, int] = WATCHED_PERIODS_S
 ) -> DataFrame:
-    """The gaps of more than two periods in which a feature had no update for any entity.
-
-    No such gap fits inside a stretch of two periods. So each stretch is reduced to its first and
-    last arrival, and only those rows, whose number follows the calendar, are put in order.
-    """
-    limits = F.create_map(
+    """The gaps of more than two periods in which a feature had no update for any entity."""
+    limits_s = F.create_map(
         *(F.lit(part) for name, period in periods_s.items() for part in (name, 2 * period))
     )
-    limit_s = limits[F.col("feature_name")]
-    order = Window.partitionBy("feature_name").orderBy("stretch")
-    return (
-        updates.where(all_present("entity_id") & F.col("feature_name").isin(*periods_s))
-        .groupBy("feature_name", quotient(F.unix_seconds("arrived_at"), limit_s).alias("stretch"))
-        .agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-        .select(
-            "feature_name",
-            F.lag("last").over(order).alias("gap_start"),
-            F.col("first").alias("gap_end"),
-        )
-        .withColumn("gap_s", seconds_between("gap_start", "gap_end"))
-        .where(F.col("gap_s") > limit_s)
-    )
+    watched = updates.where(all_present("entity_id") & F.col("feature_name").isin(*periods_s))
+    return silences(watched, "feature_name", limits_s[F.col("feature_name")])
 
 
-def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_freshness(spark: SparkSession, logs: LogSource) -> DataFrame:
     """When each feature was last updated, and how old its served values are."""
-    return served_ages(FEATURE_UPDATES.read(spark, data_dir))
+    return served_ages(FEATURE_UPDATES.read(spark, logs))
 
 
-def feature_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_publish_delay(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How long windows take to reach the store, per feature and day."""
-    return publish_delays(FEATURE_UPDATES.read(spark, data_dir))
+    return publish_delays(FEATURE_UPDATES.read(spark, logs))
 
 
-def feature_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_outages(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The periods in which click rate or engagement rate went stale for everyone."""
-    return find_outages(FEATURE_UPDATES.read(spark, data_dir))
+    return find_outages(FEATURE_UPDATES.read(spark, logs))

@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.times import DAY, floor_to
 from featuretide.functions.windows import HOURLY, SLIDING, WATERMARK_DELAY_S, computed_at
-from featuretide.operators.events import (
-    final_watermark_s,
+from featuretide.operators.events import final_watermark_s, timed_events
+from featuretide.operators.features import all_terms, window_values
+from featuretide.operators.metadata import current_metadata
+from featuretide.operators.rows import last_arrival
+from featuretide.operators.running import BlockedOrder, running_max
+from featuretide.operators.silences import silences
+from featuretide.operators.watermarks import (
     is_on_time,
     lateness_counters,
-    timed_events,
     with_high_water,
+    with_missed_end,
     with_watermark,
 )
-from featuretide.operators.features import all_terms, window_values
-from featuretide.operators.metadata import current_metadata
-from featuretide.operators.running import BlockedOrder, running_max
 from featuretide.session import checkpointed
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 # A partition that sends nothing for this long stops holding the watermark back.
 IDLE_TIMEOUT_S = 5
@@ -71,7 +73,7 @@ def replay_features(
     events: DataFrame, changes: DataFrame, delay_s: int = WATERMARK_DELAY_S
 ) -> DataFrame:
     """The features of the closed windows, each without the events that reached it too late."""
-    terms = all_terms(with_watermark(timed_events(events), delay_s), current_metadata(changes))
+    terms = all_terms(with_missed_end(timed_events(events), delay_s), current_metadata(changes))
     end = F.col("window_end")
     emitted = terms.where(is_on_time(end) & (end <= final_watermark_s(events, delay_s)))
     return window_values(emitted).select(
@@ -113,6 +115,17 @@ def job_watermark(
     )
 
 
+def find_idle(events: DataFrame, limit_s: int = SLIDING.slide_s) -> DataFrame:
+    """The periods of over ``limit_s`` in which a partition got no event with a valid time.
+
+    A watermark that waits for every partition stands still for as long. By default the limit is one
+    slide, beyond which such a wait is sure to hold a window back. A partition that falls silent for
+    good is idle until the log's last arrival.
+    """
+    gaps = silences(timed_events(events), "log_partition", F.lit(limit_s), last_arrival(events))
+    return gaps.toDF("log_partition", "idle_from", "idle_until", "idle_s")
+
+
 def sweep_delays(events: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S) -> DataFrame:
     """What each watermark delay would lose. One pass over the log serves all delays."""
     outcomes = [
@@ -127,27 +140,32 @@ def sweep_delays(events: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S
     return totals.select(F.inline("outcomes"))
 
 
-def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_events(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The events that arrived behind the watermark, and by how much."""
-    return find_late(USER_EVENTS.read(spark, data_dir))
+    return find_late(USER_EVENTS.read(spark, logs))
 
 
-def late_window_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_window_drops(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every event and window where the window had closed before the event arrived."""
-    return find_drops(USER_EVENTS.read(spark, data_dir))
+    return find_drops(USER_EVENTS.read(spark, logs))
 
 
-def replayed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def replayed_features(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The features that a live stream would have emitted from the stored log."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return replay_features(events, changes)
 
 
-def idle_aware_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_aware_watermark(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The course of the job-wide watermark when idle partitions do not hold it back."""
-    return job_watermark(USER_EVENTS.read(spark, data_dir))
+    return job_watermark(USER_EVENTS.read(spark, logs))
+
+
+def idle_partition_periods(spark: SparkSession, logs: LogSource) -> DataFrame:
+    """When each partition was idle for long enough to stall a watermark that waits for it."""
+    return find_idle(USER_EVENTS.read(spark, logs))
 
 
-def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_delay_sweep(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The events that shorter and longer watermark delays would lose."""
-    return sweep_delays(USER_EVENTS.read(spark, data_dir))
+    return sweep_delays(USER_EVENTS.read(spark, logs))

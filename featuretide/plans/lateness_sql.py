@@ -47,6 +47,18 @@ SELECT make_timestamp(slot) AS slot_start, active_partitions, slowest_partition,
 FROM slots
 """
 
+IDLE_PARTITION_PERIODS = f"""
+WITH {sql.TIMED},
+gaps AS (
+    SELECT log_partition, epoch_us(arrived_at) AS us,
+        epoch_us(coalesce(lead(arrived_at) OVER (PARTITION BY log_partition ORDER BY arrived_at),
+            (SELECT max(arrived_at) FROM user_events))) AS next_us
+    FROM timed)
+SELECT log_partition, make_timestamp(us) AS idle_from, make_timestamp(next_us) AS idle_until,
+    (next_us - us) / 1e6 AS idle_s
+FROM gaps WHERE idle_s > 300
+"""
+
 WATERMARK_DELAY_SWEEP = f"""
 WITH {sql.TIMED}, {sql.MARKED},
 swept AS (

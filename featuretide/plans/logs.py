@@ -10,7 +10,7 @@ from featuretide.functions.columns import or_zero
 from featuretide.functions.measures import EVENT_TYPES, is_type
 from featuretide.functions.text import all_present
 from featuretide.functions.times import epoch_seconds, lenient_epoch_millis, utc_date_of
-from featuretide.sources.logs import TOPIC_MESSAGES, USER_EVENTS
+from featuretide.sources.logs import TOPIC_MESSAGES, USER_EVENTS, LogSource
 
 # The dwell time of a view lies in this range, in milliseconds. Other events have 0.
 VIEW_DWELL_MS = (1000, 60000)
@@ -80,16 +80,16 @@ def count_faults(events: DataFrame) -> DataFrame:
     )
 
 
-def topic_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_inventory(spark: SparkSession, logs: LogSource) -> DataFrame:
     """What a drain captured from each topic partition."""
-    return inventory(TOPIC_MESSAGES.read(spark, data_dir))
+    return inventory(TOPIC_MESSAGES.read(spark, logs))
 
 
-def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_parse(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every event's leniently parsed time, with the strictly valid ones flagged."""
-    return parse_event_times(USER_EVENTS.read(spark, data_dir))
+    return parse_event_times(USER_EVENTS.read(spark, logs))
 
 
-def event_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quality_report(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The faults of the event log, counted by kind and day of arrival."""
-    return count_faults(USER_EVENTS.read(spark, data_dir))
+    return count_faults(USER_EVENTS.read(spark, logs))

@@ -13,7 +13,7 @@ from featuretide.operators.metadata import (
     published_metadata,
     with_version,
 )
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 
 def version_history(changes: DataFrame) -> DataFrame:
@@ -121,26 +121,26 @@ def enrich_as_of(events: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def metadata_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_current(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The contents as the streaming job sees them: the last write wins and tombstones delete."""
-    return current_metadata(CONTENT_METADATA.read(spark, data_dir))
+    return current_metadata(CONTENT_METADATA.read(spark, logs))
 
 
-def metadata_latest_published(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_latest_published(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The contents as the batch side sees them: each column's last published value."""
-    return published_metadata(CONTENT_METADATA.read(spark, data_dir))
+    return published_metadata(CONTENT_METADATA.read(spark, logs))
 
 
-def metadata_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_version_history(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every content's versions with the interval in which each was in force."""
-    return version_history(CONTENT_METADATA.read(spark, data_dir))
+    return version_history(CONTENT_METADATA.read(spark, logs))
 
 
-def unmatched_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_content(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The contents whose events are missing from category affinity."""
-    return find_unmatched(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
+    return find_unmatched(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
 
 
-def enrich_events_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events_asof(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Events with the category and creator that their content had at the time."""
-    return enrich_as_of(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
+    return enrich_as_of(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))

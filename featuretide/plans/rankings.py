@@ -10,7 +10,7 @@ from featuretide.operators.events import timed_events
 from featuretide.operators.joins import lookup_join
 from featuretide.operators.metadata import current_metadata, with_category
 from featuretide.plans.backfill import content_windows
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 
 def top_contents(events: DataFrame, places: int = 10, min_views: int = 5) -> DataFrame:
@@ -84,17 +84,17 @@ def engagement_rollup(events: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def trending_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_content(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The ten contents with the highest engagement rate in every sliding window."""
-    return top_contents(USER_EVENTS.read(spark, data_dir))
+    return top_contents(USER_EVENTS.read(spark, logs))
 
 
-def user_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_top_categories(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every user's three strongest categories."""
-    return top_categories(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
+    return top_categories(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
 
 
-def creator_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def creator_engagement_rollup(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The engagement rate rolled up to creators, categories and whole days."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return engagement_rollup(events, changes)

@@ -14,7 +14,7 @@ from featuretide.functions.columns import or_zero
 from featuretide.operators.joins import lookup_join
 from featuretide.plans.rankings import taste_profiles
 from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 # Means are cut to this many decimals, so that the order of a sum cannot change a rerun's segments.
 _MEAN_DECIMALS = 9
@@ -146,7 +146,7 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def affinity_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def affinity_user_segments(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every user's segment of similar taste, out of at most eight."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return segment_users(taste_profiles(events, changes))

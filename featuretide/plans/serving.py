@@ -7,14 +7,9 @@ from featuretide.functions.measures import AFFINITY_PREFIX, AVG_DWELL_TIME, CLIC
 from featuretide.functions.text import all_present, as_number
 from featuretide.functions.times import epoch_seconds, seconds_between
 from featuretide.operators.joins import as_of_join, lookup_join
-from featuretide.operators.store import (
-    PUBLISHED_KEY,
-    SERVED_KEY,
-    last_arrival,
-    servable_updates,
-    served_features,
-)
-from featuretide.sources.logs import FEATURE_UPDATES, LOOKUP_REQUESTS
+from featuretide.operators.rows import last_arrival
+from featuretide.operators.store import PUBLISHED_KEY, SERVED_KEY, servable_updates, served_features
+from featuretide.sources.logs import FEATURE_UPDATES, LOOKUP_REQUESTS, LogSource
 
 
 def with_freshness(served: DataFrame, now: Column) -> DataFrame:
@@ -24,11 +19,6 @@ def with_freshness(served: DataFrame, now: Column) -> DataFrame:
     return served.select(*SERVED_KEY, "feature_value", "computed_at", freshness)
 
 
-def look_up(served: DataFrame, entity_id: str, now: Column) -> DataFrame:
-    """All current features of one entity."""
-    return with_freshness(served.where(F.col("entity_id") == entity_id), now)
-
-
 def answer_requests(requests: DataFrame, updates: DataFrame) -> DataFrame:
     """Answer every request from the store as it is at the end of the log."""
     store = with_freshness(served_features(updates), last_arrival(updates))
@@ -104,23 +94,23 @@ def user_vectors(updates: DataFrame) -> DataFrame:
     )
 
 
-def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_lookup(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The current features of every requested entity, with their freshness."""
-    requests = LOOKUP_REQUESTS.read(spark, data_dir)
-    return answer_requests(requests, FEATURE_UPDATES.read(spark, data_dir))
+    requests = LOOKUP_REQUESTS.read(spark, logs)
+    return answer_requests(requests, FEATURE_UPDATES.read(spark, logs))
 
 
-def entity_lookup_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_lookup_replay(spark: SparkSession, logs: LogSource) -> DataFrame:
     """What each lookup was shown at the moment it was made."""
-    requests = LOOKUP_REQUESTS.read(spark, data_dir)
-    return replay_requests(requests, FEATURE_UPDATES.read(spark, data_dir))
+    requests = LOOKUP_REQUESTS.read(spark, logs)
+    return replay_requests(requests, FEATURE_UPDATES.read(spark, logs))
 
 
-def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_history(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The feature log without replays, with rewritten windows flagged."""
-    return window_history(FEATURE_UPDATES.read(spark, data_dir))
+    return window_history(FEATURE_UPDATES.read(spark, logs))
 
 
-def user_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_feature_vectors(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The served user features in the wide shape that a model takes."""
-    return user_vectors(FEATURE_UPDATES.read(spark, data_dir))
+    return user_vectors(FEATURE_UPDATES.read(spark, logs))

@@ -1,7 +1,5 @@
 """Training-serving skew: how the published features differ from the batch features."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from featuretide.operators.features import (
     window_values,
 )
 from featuretide.operators.joins import lookup_join
-from featuretide.operators.rows import with_column_once
+from featuretide.operators.rows import stacked, with_column_once
 from featuretide.operators.running import BlockedOrder, running_sum
 from featuretide.operators.store import (
     SERVED_KEY,
@@ -28,7 +26,7 @@ from featuretide.operators.store import (
     with_window_end,
 )
 from featuretide.session import checkpointed
-from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS, LogSource
 
 _SAMPLE_BUCKETS = 1_000_000
 # Values are ordered in blocks on a logarithmic scale, with this many blocks per factor of e.
@@ -44,7 +42,7 @@ def run_totals(events: DataFrame, changes: DataFrame, updates: DataFrame) -> Dat
     logs = {"event_rows": events, "metadata_rows": changes, "feature_rows": updates}
     parts = [log.agg(F.count("*").alias(name)) for name, log in logs.items()]
     verdicts = judged.agg(*verdict_counters())
-    figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, verdicts])
+    figures = stacked(*parts, verdicts)
     has_events = F.col("event_rows") > 0
     return figures.agg(*sums(*figures.columns)).withColumns(
         {name: F.when(has_events, F.col(name)).otherwise(0) for name in verdicts.columns}
@@ -147,31 +145,31 @@ def _is_drawn(rate: float, seed: int) -> Column:
     return bucket < int(rate * _SAMPLE_BUCKETS)
 
 
-def read_compared_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def read_compared_logs(spark: SparkSession, logs: LogSource) -> list[DataFrame]:
     """The three logs of a comparison: events, metadata changes and feature updates."""
-    return [log.read(spark, data_dir) for log in (USER_EVENTS, CONTENT_METADATA, FEATURE_UPDATES)]
+    return [log.read(spark, logs) for log in (USER_EVENTS, CONTENT_METADATA, FEATURE_UPDATES)]
 
 
-def skew_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_run_summary(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The totals of a comparison run."""
-    return run_totals(*read_compared_logs(spark, data_dir))
+    return run_totals(*read_compared_logs(spark, logs))
 
 
-def skew_by_feature_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_by_feature_day(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How often and how far published values differ from batch values, per feature and day."""
-    return daily_skew(*read_compared_logs(spark, data_dir))
+    return daily_skew(*read_compared_logs(spark, logs))
 
 
-def missing_feature_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_feature_windows(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The closed windows that never reached the feature store."""
-    return find_missing(*read_compared_logs(spark, data_dir))
+    return find_missing(*read_compared_logs(spark, logs))
 
 
-def feature_distribution_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_distribution_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
     """How far each feature's published distribution lies from its batch distribution."""
-    return distribution_skew(*read_compared_logs(spark, data_dir))
+    return distribution_skew(*read_compared_logs(spark, logs))
 
 
-def sampled_skew_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_skew_estimate(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Each feature's mismatch rate, estimated from a tenth of the published windows."""
-    return estimate_skew(*read_compared_logs(spark, data_dir))
+    return estimate_skew(*read_compared_logs(spark, logs))

@@ -1,21 +1,16 @@
-"""Why batch and streaming features diverge: late data, changed metadata and open windows.
+"""Why batch and streaming features diverge: window boundaries, late data and changed metadata.
 
 Each report computes the features in two or three ways within one aggregate, so the ways never have
 to be joined.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.measures import affinity_name, is_affinity, values_differ
-from featuretide.functions.times import hour_start
+from featuretide.functions.times import hour_start, utc_date, utc_date_of
 from featuretide.functions.windows import WATERMARK_DELAY_S, computed_at
-from featuretide.operators.events import (
-    final_watermark_s,
-    is_on_time,
-    timed_events,
-    with_watermark,
-)
+from featuretide.operators.events import final_watermark_s, timed_events
 from featuretide.operators.features import (
     WINDOW_KEY,
     activity_terms,
@@ -24,25 +19,41 @@ from featuretide.operators.features import (
     feature_value,
 )
 from featuretide.operators.metadata import published_metadata, with_category, with_version
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.operators.watermarks import is_on_time, with_missed_end
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
+
+
+def skew_from_archives(events: DataFrame) -> DataFrame:
+    """The windows that daily archives cut apart, each with its complete and its archive value.
+
+    The archive value comes from the events that arrived on the UTC date of the window's last
+    second. It lacks those from before midnight, and those that arrived on a later day.
+    """
+    terms = expand_terms(timed_events(events), activity_terms())
+    in_archive = utc_date_of("arrived_at") == utc_date(F.col("window_end") - 1)
+    return _without(terms, ~in_archive, "outside_events", "archive_value")
 
 
 def skew_from_lateness(events: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """The windows that lost an event, each with its complete and its streamed value."""
-    terms = expand_terms(with_watermark(timed_events(events), delay_s), activity_terms())
-    on_time = is_on_time(F.col("window_end"))
+    terms = expand_terms(with_missed_end(timed_events(events), delay_s), activity_terms())
+    return _without(terms, ~is_on_time(F.col("window_end")), "dropped_events", "stream_value")
+
+
+def _without(terms: DataFrame, is_lost: Column, count_name: str, value_name: str) -> DataFrame:
+    """The windows that have lost terms, each with its value with and without them."""
     figures = {
         "events": F.count("*"),
-        "dropped_events": F.count_if(~on_time),
+        count_name: F.count_if(is_lost),
         "batch_value": feature_value(),
-        "stream_value": feature_value(on_time),
+        value_name: feature_value(~is_lost),
     }
     return (
         terms.groupBy(*WINDOW_KEY)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .where(F.col("dropped_events") > 0)
+        .where(F.col(count_name) > 0)
         .select("entity_id", "feature_name", computed_at().alias("computed_at"), *figures)
-        .withColumn("is_skewed", values_differ(F.col("batch_value"), F.col("stream_value")))
+        .withColumn("is_skewed", values_differ(F.col("batch_value"), F.col(value_name)))
     )
 
 
@@ -70,7 +81,7 @@ def attribute_causes(
     From *batch* (all events, latest category) to *temporal* (all events, category of the time)
     only the metadata changes. From there to *streamed* only the late events go.
     """
-    categorized = _with_both_categories(with_watermark(timed_events(events), delay_s), changes)
+    categorized = _with_both_categories(with_missed_end(timed_events(events), delay_s), changes)
     latest, then = F.col("latest_category"), F.col("then_category")
     terms = expand_terms(
         categorized,
@@ -110,18 +121,23 @@ def _with_both_categories(timed: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def late_data_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_boundary_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
+    """The skew that a batch job causes by reading the log one day of arrival at a time."""
+    return skew_from_archives(USER_EVENTS.read(spark, logs))
+
+
+def late_data_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The skew that dropped late events alone cause."""
-    return skew_from_lateness(USER_EVENTS.read(spark, data_dir))
+    return skew_from_lateness(USER_EVENTS.read(spark, logs))
 
 
-def metadata_version_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_version_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
     """The skew that changing metadata alone causes."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return skew_from_versions(events, changes)
 
 
-def skew_cause_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def skew_cause_attribution(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Every divergence between batch and streaming features, explained by its causes."""
-    events, changes = USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir)
+    events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return attribute_causes(events, changes)

@@ -8,18 +8,27 @@ def _differ(left: str, right: str) -> str:
         ({left} IS NULL) <> ({right} IS NULL))"""
 
 
-LATE_DATA_SKEW = f"""
+def _kept_against_all(kept: str, count_name: str, value_name: str) -> str:
+    return f"""
 WITH {sql.TIMED}, {sql.MARKED},
 uncategorized AS (SELECT *, CAST(NULL AS VARCHAR) AS category FROM marked),
 {sql.features("complete", "uncategorized")},
-{sql.features("streamed", "uncategorized", sql.ON_TIME)}
+{sql.features("kept", "uncategorized", kept)}
 SELECT entity_id, feature_name, {sql.label("window_end")} AS computed_at, b.events,
-    b.events - coalesce(s.events, 0) AS dropped_events, b.value AS batch_value,
-    s.value AS stream_value, {_differ("b.value", "s.value")} AS is_skewed
-FROM complete b LEFT JOIN streamed s USING (entity_id, feature_name, window_end)
-WHERE b.events > coalesce(s.events, 0)
+    b.events - coalesce(k.events, 0) AS {count_name}, b.value AS batch_value,
+    k.value AS {value_name}, {_differ("b.value", "k.value")} AS is_skewed
+FROM complete b LEFT JOIN kept k USING (entity_id, feature_name, window_end)
+WHERE b.events > coalesce(k.events, 0)
 """
 
+
+_IN_ARCHIVE = f"""CAST({sql.utc("arrived_at")} AS DATE)
+    = CAST({sql.instant("window_end - 1")} AS DATE)"""
+
+ARCHIVE_BOUNDARY_SKEW = _kept_against_all(_IN_ARCHIVE, "outside_events", "archive_value")
+
+LATE_DATA_SKEW = _kept_against_all(sql.ON_TIME, "dropped_events", "stream_value")
+
 METADATA_VERSION_SKEW = f"""
 WITH {sql.TIMED}, {sql.PUBLISHED_CONTENTS}, {sql.WITH_PUBLISHED},
 {sql.VERSIONS}, {sql.with_versions("timed")},

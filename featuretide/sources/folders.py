@@ -27,6 +27,10 @@ class Folder:
         listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         return sorted(f",{listing}".split(f",{self._fs.makeQualified(self._root)}/")[1:])
 
+    def size_of(self, name: str) -> int:
+        """The bytes that an entry holds."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path_of(name))).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         target = self._hadoop_path(self.path_of(new_name))

@@ -1,55 +1,94 @@
-"""Kafka as a source of raw messages and as a sink for feature messages.
+"""Kafka as a source of the logs and as a sink for feature messages.
 
 Reading and writing need Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from featuretide.operators.decode import (
+    decode_events,
+    decode_features,
+    decode_metadata,
+    is_readable,
+)
+from featuretide.sources.logs import (
+    CONTENT_METADATA,
+    EVENT_TOPIC,
+    FEATURE_TOPIC,
+    FEATURE_UPDATES,
+    METADATA_TOPIC,
+    TOPIC_MESSAGES,
+    USER_EVENTS,
+    Log,
+    LogFiles,
+    declared_columns,
+)
 
-def as_topic_messages(records: DataFrame) -> DataFrame:
-    """Kafka records in the columns of the ``topic_messages`` log."""
-    return records.select(
-        "topic",
-        F.col("partition").cast("long").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
-        F.col("timestamp").alias("arrived_at"),
-        F.col("key").cast("string").alias("message_key"),
-        F.col("value").cast("string").alias("message_value"),
-    )
+_TOPICS = {
+    USER_EVENTS: [EVENT_TOPIC],
+    CONTENT_METADATA: [METADATA_TOPIC],
+    FEATURE_UPDATES: [FEATURE_TOPIC],
+    TOPIC_MESSAGES: [EVENT_TOPIC, METADATA_TOPIC, FEATURE_TOPIC],
+}
+_DECODERS = {
+    USER_EVENTS: decode_events,
+    CONTENT_METADATA: decode_metadata,
+    FEATURE_UPDATES: decode_features,
+}
 
 
-def as_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Keyed messages in the columns that the Kafka sink takes."""
-    return messages.select(
-        F.lit(topic).alias("topic"),
-        F.col("message_key").cast("binary").alias("key"),
-        F.col("message_value").cast("binary").alias("value"),
-    )
+@dataclass(frozen=True)
+class KafkaTopics:
+    """The three topics of a cluster, read from their earliest offsets.
 
+    The raw log is the topics as they are. The typed logs are decoded on the way and leave out
+    unreadable messages, which the ingest jobs would keep. Logs that have no topic come from
+    ``files``. ``options`` go to the connector, for authentication or ``maxOffsetsPerTrigger``.
+    """
 
-def read_topics(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
-    """Everything that the topics hold now, from the first offset to the last."""
-    return as_topic_messages(spark.read.load(format="kafka", **_source_options(servers, topics)))
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    files: LogFiles = field(default_factory=LogFiles)
+    connector: str = "kafka"
 
+    def read(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The log up to the last offsets that its topics have now."""
+        return self._load(spark.read, log) if log in _TOPICS else self.files.read(spark, log)
 
-def follow_topics(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
-    """The topics as a stream from their earliest offsets."""
-    records = spark.readStream.load(format="kafka", **_source_options(servers, topics))
-    return as_topic_messages(records)
+    def follow(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The log as a stream."""
+        if log not in _TOPICS:
+            return self.files.follow(spark, log)
+        return self._load(spark.readStream, log)
 
+    def send(self, messages: DataFrame) -> None:
+        """Write keyed messages to the feature topic, each at least once."""
+        records = messages.select(
+            F.lit(FEATURE_TOPIC).alias("topic"),
+            F.col("message_key").cast("binary").alias("key"),
+            F.col("message_value").cast("binary").alias("value"),
+        )
+        records.write.options(**self._connection()).save(format=self.connector, mode="append")
 
-def send_messages(messages: DataFrame, servers: str, topic: str) -> None:
-    """Write keyed messages to a topic, each at least once."""
-    writer = as_kafka_records(messages, topic).write.format("kafka")
-    writer.option("kafka.bootstrap.servers", servers).save()
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-
-def _source_options(servers: str, topics: Sequence[str]) -> dict[str, str]:
-    return {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
-    }
+    def _load(self, reader: DataFrameReader | DataStreamReader, log: Log) -> DataFrame:
+        position = {"subscribe": ",".join(_TOPICS[log]), "startingOffsets": "earliest"}
+        records = reader.options(**position | self._connection()).load(format=self.connector)
+        messages = records.select(
+            "topic",
+            F.col("partition").cast("long").alias("log_partition"),
+            F.col("offset").alias("log_offset"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("key").cast("string").alias("message_key"),
+            F.col("value").cast("string").alias("message_value"),
+        )
+        if log not in _DECODERS:
+            return messages
+        return declared_columns(_DECODERS[log](messages).where(is_readable()), log)

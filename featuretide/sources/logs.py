@@ -1,7 +1,10 @@
-"""The logs around the feature store, with their declared schemas."""
+"""The logs around the feature store, with their declared schemas, and how to read them."""
 
+import os
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,52 +16,18 @@ FEATURE_TOPIC = "feature-store"
 
 @dataclass(frozen=True)
 class Log:
-    """A kind of log. In a data folder it is the Parquet file or folder ``<name>.parquet``."""
+    """A kind of log."""
 
     name: str
     schema: str
 
-    def path_in(self, data_dir: str) -> str:
-        """Where this log lies in a data folder."""
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+    def read(self, spark: SparkSession, logs: "LogSource") -> DataFrame:
+        """All that this log holds now."""
+        return _reader(logs).read(spark, self)
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All of this log in a data folder."""
-        return self.read_from(spark, self.path_in(data_dir))
-
-    def follow(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """This log in a data folder, as a stream from its earliest row."""
-        return self.follow_from(spark, self.path_in(data_dir))
-
-    def read_from(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """All rows in a file, folder or glob."""
-        return spark.read.schema(self.schema).format(file_format).load(path)
-
-    def follow_from(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        max_files: int | None = None,
-    ) -> DataFrame:
-        """The rows in a file, folder or glob, and those added later, as a stream.
-
-        Without ``max_files``, all files that are waiting form one delivery, so no row of a backlog
-        is late. With it, deliveries take the files in order of modification time.
-        """
-        reader = spark.readStream.schema(self.schema).format(file_format)
-        if max_files is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.option("recursiveFileLookup", True).load(_as_glob(path))
-
-
-def _as_glob(path: str) -> str:
-    """The path as a pattern. A file stream refuses a single file unless a pattern matches it."""
-    if re.search(r"[*?\[{]", path):
-        return path
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    escaped = name.replace(",", "\\,")
-    return f"{parent}{slash}{{{escaped}}}"
+    def follow(self, spark: SparkSession, logs: "LogSource") -> DataFrame:
+        """This log as a stream from its earliest row."""
+        return _reader(logs).follow(spark, self)
 
 
 USER_EVENTS = Log(
@@ -98,3 +67,74 @@ ALL_LOGS = (
     JOB_METRICS,
     LOOKUP_REQUESTS,
 )
+
+
+class LogReader(Protocol):
+    """A place that logs can be read from, such as files or Kafka."""
+
+    def read(self, spark: SparkSession, log: Log) -> DataFrame:
+        """All that the log holds now, in its declared schema."""
+
+    def follow(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The log as a stream from its earliest row, in its declared schema."""
+
+
+# What every query reads from. A plain path stands for ``LogFiles(path)``.
+LogSource = str | os.PathLike | LogReader
+
+
+class MissingLogError(LookupError):
+    """A query needs a log whose location was not given."""
+
+
+@dataclass(frozen=True)
+class LogFiles:
+    """Logs in files. Each is ``<folder>/<name>.<file_format>`` unless ``paths`` has its name.
+
+    A log may be a file, a folder or a glob. As a stream, all files that are waiting form one
+    delivery, so no row of a backlog is late. With ``max_files``, deliveries take that many in order
+    of modification time. The metadata changelog is never held back, since events are joined to it.
+    """
+
+    folder: str | os.PathLike | None = None
+    paths: Mapping[str, str] = field(default_factory=dict)
+    file_format: str = "parquet"
+    max_files: int | None = None
+
+    def path_of(self, log: Log) -> str:
+        """Where the log lies."""
+        if log.name in self.paths:
+            return str(self.paths[log.name])
+        if self.folder is None:
+            raise MissingLogError(f"No location was given for {log.name}.")
+        return f"{str(self.folder).rstrip('/')}/{log.name}.{self.file_format}"
+
+    def read(self, spark: SparkSession, log: Log) -> DataFrame:
+        """All rows of the log."""
+        rows = spark.read.load(self.path_of(log), self.file_format, log.schema)
+        return declared_columns(rows, log)
+
+    def follow(self, spark: SparkSession, log: Log) -> DataFrame:
+        """The rows of the log, and those of files that are added later."""
+        reader = spark.readStream.option("recursiveFileLookup", True)
+        if self.max_files is not None and log != CONTENT_METADATA:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.load(_as_glob(self.path_of(log)), self.file_format, log.schema)
+
+
+def declared_columns(rows: DataFrame, log: Log) -> DataFrame:
+    """The log's own columns, without any others such as those of partition folders."""
+    return rows.select(*(column.split()[0] for column in log.schema.split(",")))
+
+
+def _reader(logs: LogSource) -> LogReader:
+    return LogFiles(logs) if isinstance(logs, str | os.PathLike) else logs
+
+
+def _as_glob(path: str) -> str:
+    """The path as a pattern. A file stream refuses a single file unless a pattern matches it."""
+    if re.search(r"[*?\[{]", path):
+        return path
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    escaped = name.replace(",", "\\,")
+    return f"{parent}{slash}{{{escaped}}}"

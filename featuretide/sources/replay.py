@@ -1,41 +1,49 @@
 """Feed a stored log to a running stream the way it once arrived."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from featuretide.functions.times import utc_date_of
-from featuretide.session import new_work_folder
 from featuretide.sources.folders import Folder
-from featuretide.sources.logs import Log
-
-_DAY_COLUMN = "arrival_date"
+from featuretide.sources.logs import Log, LogFiles
 
 
 class DailyReplay:
     """A stream that gets a log in one delivery per UTC date of arrival, oldest first.
 
-    The log is copied once into a folder per day, and each folder is then renamed into the stream's
-    inbox. A delivery can so have any number of files and is read in parallel.
+    The log is copied once into a folder per day under ``path``, and each folder is then renamed
+    into the stream's inbox. A delivery can so have any number of files and is read in parallel. A
+    replay that was stopped goes on with the days that are still waiting.
     """
 
-    def __init__(self, spark: SparkSession, log: Log) -> None:
-        self._folder = Folder(spark, new_work_folder(spark, "replay"))
-        self.stream = log.follow_from(spark, self._folder.path_of("inbox"))
+    def __init__(self, spark: SparkSession, path: str, log: Log) -> None:
+        self._folder = Folder(spark, path)
+        self._waiting = Folder(spark, self._folder.path_of("waiting"))
+        self.stream = log.follow(spark, LogFiles(paths={log.name: self._folder.path_of("inbox")}))
 
-    def feed(self, rows: DataFrame, query: StreamingQuery) -> None:
-        """Deliver the rows to a running query on :attr:`stream`, then stop it.
+    def prepare(self, rows: DataFrame) -> None:
+        """Cut the rows into deliveries, unless an earlier run has done so.
 
         An empty delivery follows the last day, so that windows which that day closed are emitted
         even if the query runs no batches without data.
         """
+        if "waiting" in self._folder.names():
+            return
+        staged = f"_staging-{uuid.uuid4().hex}"
+        dated = rows.withColumn("day", utc_date_of("arrived_at"))
+        dated.write.parquet(self._folder.path_of(staged), partitionBy="day")
+        rows.limit(0).write.parquet(self._folder.path_of(f"{staged}/day=end"))
+        self._folder.rename(staged, "waiting")
+
+    def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
+        """Give a running query the waiting deliveries, or the next few of them, and stop it."""
+        days = [name for name in self._waiting.names() if name.startswith("day=")]
         try:
-            dated = rows.withColumn(_DAY_COLUMN, utc_date_of("arrived_at"))
-            dated.write.parquet(self._folder.path_of("days"), partitionBy=_DAY_COLUMN)
-            rows.limit(0).write.parquet(self._folder.path_of("end"))
-            names = Folder(rows.sparkSession, self._folder.path_of("days")).names()
-            days = [f"days/{name}" for name in names if name.startswith(_DAY_COLUMN)]
-            for number, delivery in enumerate([*days, "end"]):
-                self._folder.rename(delivery, f"inbox/{number}")
+            query.processAllAvailable()
+            for day in days[:deliveries]:
+                self._folder.rename(f"waiting/{day}", f"inbox/{day}")
                 # The first wait can end on a listing that began before the rename.
                 query.processAllAvailable()
                 query.processAllAvailable()

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from featuretide.session import session_settings
 from featuretide.sources.folders import Folder
 
-_COMMIT_NAME = re.compile(r"(?:commit=)?(\d+)-(rows|full)-(\w+)-(-?\d+)")
+_COMMIT_NAME = re.compile(r"(?:commit=)?(\d+)-(\d+)-(\w+)-(-?\d+)")
 
 # Spark's default timestamp encoding has no Parquet statistics, so filters on time skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -32,8 +32,10 @@ class Load(NamedTuple):
 
 
 class _Commit(NamedTuple):
+    """A folder of rows. It takes the place of the commits from ``first`` up to itself."""
+
     sequence: int
-    is_full: bool
+    first: int
     load: Load
     name: str
 
@@ -74,16 +76,16 @@ class Table:
     def _commits(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
         return sorted(
-            _Commit(int(match[1]), match[2] == "full", Load(match[3], int(match[4])), match[0])
+            _Commit(int(match[1]), int(match[2]), Load(match[3], int(match[4])), match[0])
             for match in matches
         )
 
-    def _commit(self, rows: DataFrame, load: Load | None, is_full: bool) -> str:
+    def _commit(self, rows: DataFrame, load: Load | None, first: int | None = None) -> str:
         commits = self._commits()
         sequence = commits[-1].sequence + 1 if commits else 0
         writer, number = load or Load("run", sequence)
-        kind = "full" if is_full else "rows"
-        name = f"{self._name_prefix}{sequence:08d}-{kind}-{writer}-{number}"
+        first = sequence if first is None else first
+        name = f"{self._name_prefix}{sequence:08d}-{first}-{writer}-{number}"
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A writer's name takes only letters, digits and _, not {writer!r}.")
 
@@ -109,7 +111,7 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add the rows, unless this load added them before."""
         if load is None or not self.has(load):
-            self._commit(rows, load, is_full=False)
+            self._commit(rows, load)
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
@@ -131,15 +133,8 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make the rows the table's whole content, unless this load was applied before."""
-        if load is not None and self.has(load):
-            return
-        # What was live until now stays, for readers that are still on it.
-        in_use = {commit.name for commit in _live(self._commits())}
-        expired = [name for name in self._written if name not in in_use]
-        self._written.append(self._commit(rows, load, is_full=True))
-        for name in expired:
-            self._folder.remove(name)
-            self._written.remove(name)
+        if load is None or not self.has(load):
+            self._supersede(rows, load, first=0)
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -152,7 +147,17 @@ class SnapshotTable(Table):
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need."""
         commits = self._commits()
-        return self._paths(commits[: len(commits) - len(_live(commits))])
+        live = _live(commits)
+        return self._paths([commit for commit in commits if commit not in live])
+
+    def _supersede(self, rows: DataFrame, load: Load | None, first: int) -> None:
+        # What was live until now stays, for readers that are still on it.
+        in_use = {commit.name for commit in _live(self._commits())}
+        expired = [name for name in self._written if name not in in_use]
+        self._written.append(self._commit(rows, load, first))
+        for name in expired:
+            self._folder.remove(name)
+            self._written.remove(name)
 
     def _paths(self, commits: Sequence[_Commit]) -> list[str]:
         return [self._folder.path_of(commit.name) for commit in commits]
@@ -165,7 +170,8 @@ class KeyedTable(SnapshotTable):
     latest or by adding counters. Merging merged rows must give the same as merging all at once.
 
     An upsert writes only its own rows and reads merge them in, so its cost follows the change and
-    not the table. Every ``fold_after`` upserts, the pending changes are folded into one folder.
+    not the table. Once there are ``fold_after`` folders, the newer ones are folded into one. An old
+    folder is rewritten only when as many bytes have come after it as it holds.
     """
 
     def __init__(
@@ -185,11 +191,14 @@ class KeyedTable(SnapshotTable):
         if load is not None and self.has(load):
             return
         rows = rows.select(*self.schema.names)
-        live = self.live_folders()
-        if len(live) >= self._fold_after:
-            self.replace(self._merge(rows.unionByName(self._scan(live))), load)
-        else:
-            self._written.append(self._commit(self._merge(rows), load, is_full=not live))
+        live = _live(self._commits())
+        if len(live) < self._fold_after:
+            self._written.append(self._commit(self._merge(rows), load))
+            return
+        sizes = [self._folder.size_of(commit.name) for commit in live]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -1)
+        folded = rows.unionByName(self._scan(self._paths(live[start:])))
+        self._supersede(self._merge(folded), load, live[start].first)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -198,7 +207,9 @@ class KeyedTable(SnapshotTable):
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last full commit and all after it."""
-    start = max((i for i, commit in enumerate(commits) if commit.is_full), default=0)
-    return commits[start:]
+def _live(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits whose place no later one has taken."""
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*(older for older in live if older.sequence < commit.first), commit]
+    return live

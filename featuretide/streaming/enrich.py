@@ -16,10 +16,10 @@ from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_SCHEMA, hourly_affinity
 from featuretide.operators.joins import as_of_join
 from featuretide.operators.metadata import with_version
-from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS
+from featuretide.operators.rows import stacked
+from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import AppendTable, Load, Table
-from featuretide.streaming.job import RunOptions, StreamJob, cached
+from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 from featuretide.streaming.windows import closed_windows
 
 
@@ -28,10 +28,12 @@ class _MetadataJoinJob(StreamJob):
 
     results_schema: str
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
-        self.changelog = AppendTable(spark, f"{output}/changelog", CONTENT_METADATA.schema)
-        self.results = AppendTable(spark, f"{output}/results", self.results_schema)
+        self.changelog = AppendTable(spark, f"{self.output}/changelog", CONTENT_METADATA.schema)
+        self.results = AppendTable(spark, f"{self.output}/results", self.results_schema)
 
     @abstractmethod
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ class _MetadataJoinJob(StreamJob):
         return [self.changelog, self.results]
 
     def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.prepare(events).unionByName(changes, allowMissingColumns=True)
+        return stacked(self.prepare(events), changes)
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
         is_change = F.col("is_tombstone").isNotNull()
@@ -113,15 +115,19 @@ class LiveEnrichmentJob(_MetadataJoinJob):
         )
 
 
-def stream_affinity_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_affinity_temporal(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """Streamed hourly affinity by the category that was in force at each event's time."""
-    job = TemporalAffinityJob(spark, new_work_folder(spark, TemporalAffinityJob.name))
-    job.run(USER_EVENTS.follow(spark, data_dir), CONTENT_METADATA.follow(spark, data_dir))
+    job = TemporalAffinityJob(spark, output, options)
+    job.run(USER_EVENTS.follow(spark, logs), CONTENT_METADATA.follow(spark, logs))
     return job.results.read()
 
 
-def stream_enrich_live_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_live_metadata(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """Every event with the metadata that was known on its arrival."""
-    job = LiveEnrichmentJob(spark, new_work_folder(spark, LiveEnrichmentJob.name))
-    job.run(USER_EVENTS.follow(spark, data_dir), CONTENT_METADATA.follow(spark, data_dir))
+    job = LiveEnrichmentJob(spark, output, options)
+    job.run(USER_EVENTS.follow(spark, logs), CONTENT_METADATA.follow(spark, logs))
     return job.results.read()

@@ -9,3 +9,10 @@ SELECT entity_id || ':' || feature_name AS message_key, entity_id, feature_name,
     value AS feature_value, {sql.label("window_end")} AS computed_at
 FROM streamed WHERE window_end <= {sql.CLOSED_BY}
 """
+
+STREAM_BATCH_PARITY = f"""
+WITH {sql.BASELINE},
+stored AS (SELECT *, feature_value AS number FROM ({STREAM_FEATURE_JOB})),
+{sql.judged("stored", "baseline")}
+SELECT feature_name, {sql.VERDICTS} FROM judged GROUP BY feature_name
+"""

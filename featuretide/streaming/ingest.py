@@ -9,11 +9,10 @@ from featuretide.operators.decode import OK, decode_events, decode_metadata, is_
 from featuretide.operators.events import timed_events
 from featuretide.operators.metadata import ATTRIBUTES
 from featuretide.operators.rows import latest_by_key
-from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, TOPIC_MESSAGES, USER_EVENTS
+from featuretide.sources.logs import CONTENT_METADATA, TOPIC_MESSAGES, USER_EVENTS, LogSource
 from featuretide.sources.tables import KeyedTable, Load, Table
 from featuretide.sources.unseen import DistinctTable, message_table, quarantine_table
-from featuretide.streaming.job import RunOptions, StreamJob, cached
+from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 
 PAYLOAD = ("user_id", "content_id", "event_type", "dwell_time_ms", "row_time")
 PAYLOAD_SCHEMA = (
@@ -30,12 +29,14 @@ class EventIngestJob(StreamJob):
 
     name = "event_ingest"
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
         self.events = message_table(
-            spark, f"{output}/events", f"{USER_EVENTS.schema}, row_time timestamp"
+            spark, f"{self.output}/events", f"{USER_EVENTS.schema}, row_time timestamp"
         )
-        self.quarantine = quarantine_table(spark, f"{output}/quarantine")
+        self.quarantine = quarantine_table(spark, f"{self.output}/quarantine")
 
     def tables(self) -> list[Table]:
         return [self.events, self.quarantine]
@@ -65,15 +66,17 @@ class MetadataIngestJob(StreamJob):
 
     name = "metadata_ingest"
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
         self.contents = KeyedTable(
             spark,
-            f"{output}/contents",
+            f"{self.output}/contents",
             f"log_partition bigint, {CONTENT_METADATA.schema}",
             partial(latest_by_key, keys=["content_id"], order=["log_offset", "log_partition"]),
         )
-        self.quarantine = quarantine_table(spark, f"{output}/quarantine")
+        self.quarantine = quarantine_table(spark, f"{self.output}/quarantine")
 
     def tables(self) -> list[Table]:
         return [self.contents, self.quarantine]
@@ -101,9 +104,13 @@ class ResendFilterJob(StreamJob):
 
     name = "resend_filter"
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
-        self.events = DistinctTable(spark, f"{output}/events", PAYLOAD_SCHEMA, PAYLOAD, "row_time")
+        self.events = DistinctTable(
+            spark, f"{self.output}/events", PAYLOAD_SCHEMA, PAYLOAD, "row_time"
+        )
 
     def tables(self) -> list[Table]:
         return [self.events]
@@ -116,22 +123,28 @@ class ResendFilterJob(StreamJob):
         self.events.append(batch, load)
 
 
-def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_messages(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The raw event topic decoded, with each message once and its status."""
-    job = EventIngestJob(spark, new_work_folder(spark, EventIngestJob.name))
-    job.run(TOPIC_MESSAGES.follow(spark, data_dir))
+    job = EventIngestJob(spark, output, options)
+    job.run(TOPIC_MESSAGES.follow(spark, logs))
     return job.outcomes()
 
 
-def ingest_metadata_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_metadata_messages(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The current contents after applying the raw metadata topic."""
-    job = MetadataIngestJob(spark, new_work_folder(spark, MetadataIngestJob.name))
-    job.run(TOPIC_MESSAGES.follow(spark, data_dir))
+    job = MetadataIngestJob(spark, output, options)
+    job.run(TOPIC_MESSAGES.follow(spark, logs))
     return job.current()
 
 
-def stream_drop_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_resent_events(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The event stream without the copies that producers resend."""
-    job = ResendFilterJob(spark, new_work_folder(spark, ResendFilterJob.name))
-    job.run(USER_EVENTS.follow(spark, data_dir))
+    job = ResendFilterJob(spark, output, options)
+    job.run(USER_EVENTS.follow(spark, logs))
     return job.events.read()

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from featuretide.session import session_settings
+from featuretide.session import is_local, new_work_folder, session_settings
 from featuretide.sources.folders import Folder
 from featuretide.sources.tables import Load, Table
 
@@ -39,19 +39,25 @@ class RunOptions:
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
+BACKLOG = RunOptions()
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches are delivered to tables under one output folder.
 
     After a crash Spark runs the unfinished micro-batch again under the same number. Each table
-    knows the numbers that it has taken, so no row is lost or repeated.
+    knows the numbers that it has taken, so no row is lost or repeated. Without an ``output``, the
+    job takes a new folder in the session's shared one.
     """
 
     name: str
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         self.spark = spark
-        self.output = str(output)
-        self.options = options or RunOptions()
+        self.output = str(output or new_work_folder(spark, self.name))
+        self.options = options
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -76,8 +82,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        defaults = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        with session_settings(self.spark, {**defaults, **self.options.settings}):
+        with session_settings(self.spark, {**_state_settings(self.spark), **self.options.settings}):
             return writer.start()
 
     def run(self, *streams: DataFrame) -> None:
@@ -93,7 +98,7 @@ class StreamJob(ABC):
             self.deliver(batch, load)
 
     def _refuse_lost_checkpoint(self, checkpoint: str) -> None:
-        """A new checkpoint numbers its batches from 0, which filled tables would take for replays."""
+        """A new checkpoint counts batches from 0, which filled tables would take for replays."""
         has_written = any(table.last_load(self.name) is not None for table in self.tables())
         if has_written and "offsets" not in Folder(self.spark, checkpoint).names():
             raise ValueError(
@@ -102,6 +107,14 @@ class StreamJob(ABC):
             )
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,4 +1,4 @@
-"""Streams that watch the pipeline: its clock, its late events and its skew."""
+"""Streams that watch the pipeline: its clock, its health, its late events and its skew."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,21 +7,24 @@ from featuretide.functions.columns import or_zero, sums
 from featuretide.functions.text import all_present
 from featuretide.functions.times import hour_start, utc_date
 from featuretide.functions.windows import HOURLY, SLIDING, WATERMARK_DELAY_S
-from featuretide.operators.events import lateness_counters, with_event_time, with_high_water
+from featuretide.operators.events import with_event_time
 from featuretide.operators.features import batch_features
 from featuretide.operators.joins import lookup_join
+from featuretide.operators.rows import stacked
 from featuretide.operators.store import (
     MISMATCH,
     PUBLISHED_KEY,
+    SERVED_KEY,
     judge,
     verdict_counters,
     with_window_end,
 )
-from featuretide.session import new_work_folder
-from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS
+from featuretide.operators.watermarks import lateness_counters, with_high_water
+from featuretide.plans.health import HEALTH_LOGS, MARKS_SCHEMA, latest_marks, merge_marks, overview
+from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS, LogSource
 from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable, Table
 from featuretide.sources.unseen import covering_filter
-from featuretide.streaming.job import RunOptions, StreamJob, cached
+from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 
 CLOCK_SCHEMA = "events_seen bigint, events_skipped bigint, latest_event_ms bigint"
 LATE_COUNTERS_SCHEMA = (
@@ -54,9 +57,11 @@ class EventClockJob(StreamJob):
 
     name = "event_clock"
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
-        self.clock = KeyedTable(spark, f"{output}/clock", CLOCK_SCHEMA, _advance_clock)
+        self.clock = KeyedTable(spark, f"{self.output}/clock", CLOCK_SCHEMA, _advance_clock)
 
     def tables(self) -> list[Table]:
         return [self.clock]
@@ -77,6 +82,40 @@ class EventClockJob(StreamJob):
         return _advance_clock(self.clock.read())
 
 
+class HealthMonitorJob(StreamJob):
+    """Follows the feature, metrics and event logs and keeps the monitor's figures current.
+
+    ``output/marks`` is a single row, so a monitoring page can poll :meth:`figures` without reading
+    any log. The readings of one poll have to come in one delivery, for instance in one file.
+    """
+
+    name = "health_monitor"
+
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
+        super().__init__(spark, output, options)
+        self.marks = KeyedTable(spark, f"{self.output}/marks", MARKS_SCHEMA, merge_marks)
+
+    def tables(self) -> list[Table]:
+        return [self.marks]
+
+    def plan(self, updates: DataFrame, metrics: DataFrame, events: DataFrame) -> DataFrame:
+        updates = updates.select("arrived_at", *SERVED_KEY)
+        events = events.select("arrived_at", "event_timestamp")
+        streams = zip(HEALTH_LOGS, (updates, metrics, events))
+        return stacked(*(rows.withColumn("log", F.lit(log.name)) for log, rows in streams))
+
+    def deliver(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch) as mixed:
+            parts = (mixed.where(F.col("log") == log.name) for log in HEALTH_LOGS)
+            self.marks.upsert(latest_marks(*parts), load)
+
+    def figures(self) -> DataFrame:
+        """The figures as exactly one row, also before the first delivery."""
+        return overview(self.marks.read())
+
+
 def _add_late_counters(rows: DataFrame) -> DataFrame:
     return rows.groupBy("log_partition").agg(
         *sums("events", "bad_times", "late_events", "hour_drops", "sliding_drops"),
@@ -99,15 +138,15 @@ class LateEventJob(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
-        options: RunOptions | None = None,
+        output: str | None,
+        options: RunOptions = BACKLOG,
         delay_s: int = WATERMARK_DELAY_S,
     ) -> None:
         super().__init__(spark, output, options)
         self.counters = KeyedTable(
-            spark, f"{output}/counters", LATE_COUNTERS_SCHEMA, _add_late_counters
+            spark, f"{self.output}/counters", LATE_COUNTERS_SCHEMA, _add_late_counters
         )
-        self.dropped = AppendTable(spark, f"{output}/dropped", DROPPED_SCHEMA)
+        self.dropped = AppendTable(spark, f"{self.output}/dropped", DROPPED_SCHEMA)
         self._delay_s = delay_s
 
     def tables(self) -> list[Table]:
@@ -177,11 +216,13 @@ class SkewMonitorJob(StreamJob):
 
     name = "skew_monitor"
 
-    def __init__(self, spark: SparkSession, output: str, options: RunOptions | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
+    ) -> None:
         super().__init__(spark, output, options)
-        self.expected = SnapshotTable(spark, f"{output}/expected", EXPECTED_SCHEMA, "ends_on")
-        self.mismatches = AppendTable(spark, f"{output}/mismatches", MISMATCHES_SCHEMA)
-        self.verdicts = KeyedTable(spark, f"{output}/verdicts", VERDICTS_SCHEMA, _add_verdicts)
+        self.expected = SnapshotTable(spark, f"{self.output}/expected", EXPECTED_SCHEMA, "ends_on")
+        self.mismatches = AppendTable(spark, f"{self.output}/mismatches", MISMATCHES_SCHEMA)
+        self.verdicts = KeyedTable(spark, f"{self.output}/verdicts", VERDICTS_SCHEMA, _add_verdicts)
 
     def fix_baseline(self, events: DataFrame, changes: DataFrame) -> None:
         """Compute the batch values. Once they exist they are kept, so a restart judges alike."""
@@ -207,23 +248,38 @@ class SkewMonitorJob(StreamJob):
             self.verdicts.upsert(verdicts, load)
 
 
-def stream_event_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_clock(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The events seen and the latest event time, which watermark lag is measured from."""
-    job = EventClockJob(spark, new_work_folder(spark, EventClockJob.name))
-    job.run(USER_EVENTS.follow(spark, data_dir))
+    job = EventClockJob(spark, output, options)
+    job.run(USER_EVENTS.follow(spark, logs))
+    return job.figures()
+
+
+def stream_health_monitor(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
+    """Freshness, late drops and watermark lag, kept current while the logs grow."""
+    job = HealthMonitorJob(spark, output, options)
+    job.run(*(log.follow(spark, logs) for log in HEALTH_LOGS))
     return job.figures()
 
 
-def stream_late_event_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_counter(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """Exact counts of late and dropped events per log partition, with its watermark."""
-    job = LateEventJob(spark, new_work_folder(spark, LateEventJob.name))
-    job.run(USER_EVENTS.follow(spark, data_dir))
+    job = LateEventJob(spark, output, options)
+    job.run(USER_EVENTS.follow(spark, logs))
     return job.counters.read().drop("last_offset")
 
 
-def stream_skew_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_skew_monitor(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """Hourly counts of the feature updates that match the batch values, differ or are pending."""
-    job = SkewMonitorJob(spark, new_work_folder(spark, SkewMonitorJob.name))
-    job.fix_baseline(USER_EVENTS.read(spark, data_dir), CONTENT_METADATA.read(spark, data_dir))
-    job.run(FEATURE_UPDATES.follow(spark, data_dir))
+    job = SkewMonitorJob(spark, output, options)
+    job.fix_baseline(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
+    job.run(FEATURE_UPDATES.follow(spark, logs))
     return job.verdicts.read()

@@ -1,6 +1,7 @@
 """The monitors' final figures in DuckDB SQL."""
 
 from featuretide.operators import shared_sql as sql
+from featuretide.plans.health_sql import HEALTH_OVERVIEW
 
 STREAM_EVENT_CLOCK = f"""
 WITH {sql.TIMED}
@@ -9,6 +10,8 @@ SELECT count(*) AS events_seen, count(*) - count(t) AS events_skipped,
 FROM parsed
 """
 
+STREAM_HEALTH_MONITOR = HEALTH_OVERVIEW
+
 STREAM_LATE_EVENT_COUNTER = f"""
 WITH {sql.TIMED}, {sql.MARKED}
 SELECT log_partition, count(*) AS events, count(*) - count(t) AS bad_times,

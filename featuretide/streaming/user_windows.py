@@ -1,16 +1,17 @@
 """The user features as a stream of typed rows, over tumbling or sliding hours."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions import measures
 from featuretide.functions.windows import HOURLY, SLIDING_HOUR, WATERMARK_DELAY_S, TimeWindows
 from featuretide.operators.events import timed_events
-from featuretide.session import new_work_folder
-from featuretide.sources.logs import USER_EVENTS
+from featuretide.sources.logs import USER_EVENTS, LogSource
 from featuretide.sources.replay import DailyReplay
 from featuretide.sources.tables import AppendTable, Load, Table
-from featuretide.streaming.job import RunOptions, StreamJob
+from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob
 from featuretide.streaming.windows import closed_windows
 
 USER_WINDOWS_SCHEMA = (
@@ -19,9 +20,7 @@ USER_WINDOWS_SCHEMA = (
 )
 
 # A replay runs its deliveries back to back, like a busy stream, with no empty batch between them.
-_BACK_TO_BACK = RunOptions(
-    interval="0 seconds", settings={"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-)
+_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class UserWindowJob(StreamJob):
@@ -35,13 +34,13 @@ class UserWindowJob(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str,
-        options: RunOptions | None = None,
+        output: str | None,
+        options: RunOptions = BACKLOG,
         shape: TimeWindows = HOURLY,
         delay_s: int = WATERMARK_DELAY_S,
     ) -> None:
         super().__init__(spark, output, options)
-        self.windows = AppendTable(spark, f"{output}/windows", USER_WINDOWS_SCHEMA)
+        self.windows = AppendTable(spark, f"{self.output}/windows", USER_WINDOWS_SCHEMA)
         self._shape = shape
         self._delay_s = delay_s
 
@@ -63,27 +62,40 @@ class UserWindowJob(StreamJob):
         self.windows.append(batch.where(F.col("user_id").isNotNull()), load)
 
 
-def replay_hours(events: DataFrame, output: str) -> DataFrame:
+def replay_hours(
+    events: DataFrame,
+    output: str | None,
+    options: RunOptions = BACKLOG,
+    deliveries: int | None = None,
+) -> DataFrame:
     """The hours that a live stream emits when it gets the events one day of arrival at a time.
 
     Spark emits the hours that a delivery closes at the end of the next one, so that one's events
     still count for them. Events without a user take no part, not even in closing hours.
+
+    An interval in the options sets the pace. With ``deliveries``, the replay stops after that many,
+    and the next call on the same output goes on from there.
     """
-    spark = events.sparkSession
-    job = UserWindowJob(spark, output, _BACK_TO_BACK)
-    replay = DailyReplay(spark, USER_EVENTS)
-    replay.feed(events.where(F.col("user_id").isNotNull()), job.start(replay.stream))
+    interval, settings = options.interval or "0 seconds", {**options.settings, **_BACK_TO_BACK}
+    paced = replace(options, interval=interval, settings=settings)
+    job = UserWindowJob(events.sparkSession, output, paced)
+    replay = DailyReplay(job.spark, f"{job.output}/replay", USER_EVENTS)
+    replay.prepare(events.where(F.col("user_id").isNotNull()))
+    replay.feed(job.start(replay.stream), deliveries)
     return job.windows.read()
 
 
-def stream_user_features_with_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_features_with_drops(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The hourly click rate of a live stream, in which events that come too late are dropped."""
-    output = new_work_folder(spark, UserWindowJob.name)
-    return replay_hours(USER_EVENTS.read(spark, data_dir), output).drop("avg_dwell_time")
+    return replay_hours(USER_EVENTS.read(spark, logs), output, options).drop("avg_dwell_time")
 
 
-def stream_sliding_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_user_features(
+    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+) -> DataFrame:
     """The user features over hours that slide every 5 minutes, so values do not jump."""
-    job = UserWindowJob(spark, new_work_folder(spark, UserWindowJob.name), shape=SLIDING_HOUR)
-    job.run(USER_EVENTS.follow(spark, data_dir))
+    job = UserWindowJob(spark, output, options, shape=SLIDING_HOUR)
+    job.run(USER_EVENTS.follow(spark, logs))
     return job.windows.read().drop("clicks")
