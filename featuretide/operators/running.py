@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import ColumnOrName, as_column, or_zero, quotient
+from featuretide.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,9 @@ def _scan(
         return inside
 
     totals = rows.groupBy(*block).agg(*(fold.aggregate(name).alias(name) for name in names))
+    if len(blocks) > 1:
+        # The next level reads the totals twice, which must not cost two more passes over the rows.
+        totals = checkpointed(totals)
     carried = {name: f"_before_{name}" for name in names}
     before = _scan(totals, by, blocks, names, fold, inclusive=False).withColumnsRenamed(carried)
     return (

@@ -1,5 +1,6 @@
 """Fetch results from Spark and DuckDB, and compare them."""
 
+import importlib
 from collections import Counter
 from pathlib import Path
 
@@ -21,13 +22,19 @@ def bag(*rows):
     return Counter(rows)
 
 
+def sql_of(query):
+    """The constant of the query's name in the ``*_sql`` module beside it."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper())
+
+
 def run_sql(sql, folder):
     """The result of DuckDB SQL over a folder of logs, as an Arrow table."""
     with duckdb.connect() as database:
         for log in ALL_LOGS:
             path = Path(folder) / f"{log.name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(log.name)
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).create_view(log.name)
         return database.sql(sql).to_arrow_table()
 
 
