@@ -55,12 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
         else:
             command.add_argument("--output", metavar="DIR", required=True, help="the job's folder")
         if query in STREAMING_JOBS:
-            command.add_argument(
-                "--checkpoint", metavar="DIR", help="the restart location (OUTPUT/checkpoint)"
-            )
-            command.add_argument(
-                "--interval", help="keep running, such as every '10 seconds'; else stop when done"
-            )
+            _add_run_options(command)
         if query in PUBLISHERS:
             command.add_argument(
                 "--publish", action="store_true", help="also send the messages to the feature topic"
@@ -92,6 +87,19 @@ def _add_sources(command: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_run_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("running")
+    group.add_argument("--checkpoint", metavar="DIR", help="restart location (OUTPUT/checkpoint)")
+    group.add_argument("--interval", help="keep running, such as every '10 seconds'")
+    group.add_argument(
+        "--watermark-delay",
+        type=int,
+        default=RunOptions.delay_s,
+        metavar="SECONDS",
+        help="how long windows wait for late events (%(default)s)",
+    )
+
+
 def _logs(args: argparse.Namespace) -> LogFiles | KafkaTopics:
     paths = {log.name: path for log in ALL_LOGS if (path := getattr(args, log.name))}
     files = LogFiles(args.data, paths, args.format, args.max_files)
@@ -109,7 +117,7 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     logs, extras = _logs(args), {}
     if args.query in STREAMING_JOBS:
-        extras["options"] = RunOptions(args.checkpoint, args.interval)
+        extras["options"] = RunOptions(args.checkpoint, args.interval, args.watermark_delay)
     if args.publish:
         extras["send"] = logs.send
     return args.query(spark, logs, args.output, **extras)

@@ -86,12 +86,12 @@ def labelled_examples(events: DataFrame, hold_out_s: int = HOLD_OUT_S) -> DataFr
 
     Those that arrived in the last ``hold_out_s`` seconds of the log are ``held_out``.
     """
-    arrival = F.unix_micros("arrived_at")
+    split = F.timestamp_micros(F.unix_micros(F.max("arrived_at")) - hold_out_s * MICROS)
     candidates = timed_events(events, "user_id").withColumns(
         {
             "hour_end": HOURLY.first_end("event_s") - HOUR,
             "is_click": measures.is_type("click"),
-            "held_out": arrival > table_wide(events, F.max(arrival)) - hold_out_s * MICROS,
+            "held_out": F.col("arrived_at") > table_wide(events, split),
         }
     )
     return lookup_join(candidates, checkpointed(hourly_inputs(events)), ["user_id", "hour_end"])

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.functions.times import epoch_seconds
-from featuretide.operators.joins import as_of_join, lookup_join
+from featuretide.operators.as_of import as_of_join
+from featuretide.operators.joins import lookup_join
 from featuretide.operators.rows import latest_by_key, with_column_once
 
 ATTRIBUTES = ("category", "creator_id", "publish_timestamp")

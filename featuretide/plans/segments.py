@@ -5,6 +5,7 @@ therefore hold any number of categories: no dense vector is built, and only each
 norm are ever collected.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -88,8 +89,12 @@ def _nearest(costs: str, segments: int) -> Column:
         .orderBy("category")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    totals = F.array(*(F.sum(F.col("share") * F.col(costs)[k]).over(user) for k in range(segments)))
-    return (F.array_position(totals, F.array_min(totals)) - 1).cast("int")
+    totals = (F.sum(F.col("share") * F.col(costs)[k]).over(user) for k in range(segments))
+    choices = (
+        F.struct(F.coalesce(total, F.lit(math.inf)), F.lit(k).alias("segment"))
+        for k, total in enumerate(totals)
+    )
+    return F.array_min(F.array(*choices))["segment"]
 
 
 def _measure(shares: DataFrame, segment: Column, was: Column, segments: int, path: str) -> _Means:

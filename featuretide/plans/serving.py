@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from featuretide.functions.measures import AFFINITY_PREFIX, AVG_DWELL_TIME, CLICK_RATE, is_affinity
 from featuretide.functions.text import all_present, as_number
 from featuretide.functions.times import epoch_seconds, seconds_between
-from featuretide.operators.joins import as_of_join, lookup_join
+from featuretide.operators.as_of import as_of_join
+from featuretide.operators.joins import lookup_join
 from featuretide.operators.rows import last_arrival
 from featuretide.operators.store import PUBLISHED_KEY, SERVED_KEY, servable_updates, served_features
 from featuretide.sources.logs import FEATURE_UPDATES, LOOKUP_REQUESTS, LogSource

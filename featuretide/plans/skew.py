@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.functions.columns import sums
+from featuretide.functions.columns import or_zero, sums
 from featuretide.functions.text import as_number
 from featuretide.functions.times import utc_date
 from featuretide.functions.windows import computed_at
@@ -29,8 +29,12 @@ from featuretide.session import checkpointed
 from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS, LogSource
 
 _SAMPLE_BUCKETS = 1_000_000
-# Values are ordered in blocks on a logarithmic scale, with this many blocks per factor of e.
-_BLOCKS_PER_E_FOLD = 4096
+
+# Values are ordered in blocks on a logarithmic scale, with this many blocks per factor of e. A fine
+# block has room for a few million doubles, and a coarse one for as many fine blocks.
+_BLOCKS_PER_E_FOLD = (2**32, 2**10)
+# This lifts the logarithm of even the least double above 0.
+_LOG_LIFT = 750
 
 
 def run_totals(events: DataFrame, changes: DataFrame, updates: DataFrame) -> DataFrame:
@@ -72,7 +76,10 @@ def find_missing(events: DataFrame, changes: DataFrame, updates: DataFrame) -> D
     """
     seen = with_window_end(updates).select(*WINDOW_KEY).dropna()
     newest = seen.groupBy(*SERVED_KEY).agg(F.max("window_end").alias("newest_end"))
-    missing = due_features(events, changes).join(seen.distinct(), list(WINDOW_KEY), "left_anti")
+    found = seen.distinct().withColumn("is_seen", F.lit(True))
+    # Catalyst may push an anti join below the aggregate, and shuffle every term of every event.
+    marked = due_features(events, changes).join(found, list(WINDOW_KEY), "left")
+    missing = marked.where(F.col("is_seen").isNull())
     return lookup_join(missing, newest, SERVED_KEY, "left").select(
         *SERVED_KEY,
         computed_at().alias("computed_at"),
@@ -98,10 +105,10 @@ def distribution_skew(events: DataFrame, changes: DataFrame, updates: DataFrame)
     totals = histogram.groupBy("feature_name").agg(
         *(F.sum(side).alias(f"{side}_count") for side in sides)
     )
-    block = F.signum(value) * F.floor(F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
+    magnitude = or_zero(F.signum(value) * (F.log(F.abs(value)) + _LOG_LIFT))
     cumulative = running_sum(
         histogram,
-        BlockedOrder(["feature_name"], value, [block.cast("long")]),
+        BlockedOrder(["feature_name"], value, [F.floor(magnitude * n) for n in _BLOCKS_PER_E_FOLD]),
         batch_so_far=F.col("batch"),
         stream_so_far=F.col("stream"),
     )

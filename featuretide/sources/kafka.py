@@ -80,7 +80,11 @@ class KafkaTopics:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, log: Log) -> DataFrame:
         position = {"subscribe": ",".join(_TOPICS[log]), "startingOffsets": "earliest"}
-        records = reader.options(**position | self._connection()).load(format=self.connector)
+        options = position | self._connection()
+        if log == CONTENT_METADATA:
+            # Events are joined to the metadata, which therefore must not be held back.
+            options.pop("maxOffsetsPerTrigger", None)
+        records = reader.options(**options).load(format=self.connector)
         messages = records.select(
             "topic",
             F.col("partition").cast("long").alias("log_partition"),

@@ -11,16 +11,17 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.functions.windows import HOURLY, WATERMARK_DELAY_S
+from featuretide.functions.windows import HOURLY
+from featuretide.operators.as_of import as_of_join
 from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_SCHEMA, hourly_affinity
-from featuretide.operators.joins import as_of_join
+from featuretide.operators.joins import MAX_BROADCAST_ROWS
 from featuretide.operators.metadata import with_version
 from featuretide.operators.rows import stacked
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
-from featuretide.sources.tables import AppendTable, Load, Table
+from featuretide.sources.tables import AppendTable, Load
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
-from featuretide.streaming.windows import closed_windows
+from featuretide.streaming.windows import closed_windows, in_windows
 
 
 class _MetadataJoinJob(StreamJob):
@@ -41,10 +42,7 @@ class _MetadataJoinJob(StreamJob):
 
     @abstractmethod
     def join(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The results of one delivery's rows, given all metadata so far."""
-
-    def tables(self) -> list[Table]:
-        return [self.changelog, self.results]
+        """The results of one delivery's rows, given their metadata so far."""
 
     def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
         return stacked(self.prepare(events), changes)
@@ -56,7 +54,17 @@ class _MetadataJoinJob(StreamJob):
             if changes:
                 self.changelog.append(mixed.where(is_change), load)
             if rows:
-                self.results.append(self.join(mixed.where(~is_change), self.changelog.read()), load)
+                ready = mixed.where(~is_change)
+                self.results.append(self.join(ready, self._changes_for(ready, rows)), load)
+
+    def _changes_for(self, rows: DataFrame, count: int) -> DataFrame:
+        """The changelog. For few enough rows, only their contents' part of it leaves the scan."""
+        changes = self.changelog.read()
+        if count > MAX_BROADCAST_ROWS:
+            return changes
+        content = F.xxhash64("content_id")
+        wanted = F.broadcast(rows.select(content.alias("wanted")).distinct())
+        return changes.join(wanted, content == F.col("wanted"), "left_semi")
 
 
 class TemporalAffinityJob(_MetadataJoinJob):
@@ -71,7 +79,8 @@ class TemporalAffinityJob(_MetadataJoinJob):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         keys, count = ["user_id", "content_id", "event_s"], F.count("*").alias("events")
-        return closed_windows(timed_events(events), keys, HOURLY, [count], WATERMARK_DELAY_S)
+        hours = in_windows(timed_events(events), HOURLY, self.options.delay_s)
+        return closed_windows(hours, keys, [count])
 
     def join(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         categorized = with_version(rows, changes).withColumn("category", F.col("version.category"))

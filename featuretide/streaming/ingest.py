@@ -10,7 +10,7 @@ from featuretide.operators.events import timed_events
 from featuretide.operators.metadata import ATTRIBUTES
 from featuretide.operators.rows import latest_by_key
 from featuretide.sources.logs import CONTENT_METADATA, TOPIC_MESSAGES, USER_EVENTS, LogSource
-from featuretide.sources.tables import KeyedTable, Load, Table
+from featuretide.sources.tables import KeyedTable, Load
 from featuretide.sources.unseen import DistinctTable, message_table, quarantine_table
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 
@@ -38,9 +38,6 @@ class EventIngestJob(StreamJob):
         )
         self.quarantine = quarantine_table(spark, f"{self.output}/quarantine")
 
-    def tables(self) -> list[Table]:
-        return [self.events, self.quarantine]
-
     def plan(self, messages: DataFrame) -> DataFrame:
         return decode_events(messages)
 
@@ -78,9 +75,6 @@ class MetadataIngestJob(StreamJob):
         )
         self.quarantine = quarantine_table(spark, f"{self.output}/quarantine")
 
-    def tables(self) -> list[Table]:
-        return [self.contents, self.quarantine]
-
     def plan(self, messages: DataFrame) -> DataFrame:
         return decode_metadata(messages)
 
@@ -112,9 +106,6 @@ class ResendFilterJob(StreamJob):
             spark, f"{self.output}/events", PAYLOAD_SCHEMA, PAYLOAD, "row_time"
         )
 
-    def tables(self) -> list[Table]:
-        return [self.events]
-
     def plan(self, events: DataFrame) -> DataFrame:
         timed = timed_events(events).withColumn("row_time", F.timestamp_seconds("event_s"))
         return timed.select(*PAYLOAD)

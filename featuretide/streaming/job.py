@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, restarting and exactly-once delivery to tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -8,22 +9,32 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from featuretide.functions.windows import WATERMARK_DELAY_S
 from featuretide.session import is_local, new_work_folder, session_settings
 from featuretide.sources.folders import Folder
 from featuretide.sources.tables import Load, Table
 
-# Window state goes to RocksDB, off the heap, unless the session has made its own choice.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+# The windows that a delivery closes are emitted by the next batch, which must not wait for data.
+EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+# Window state goes to RocksDB, off the heap, unless the session has made its own choice. Counting
+# its rows would cost a read before every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS: "false",
 }
 
 # Spark turns adaptive execution off for a stateful stream. What a job does with a finished
 # micro-batch is ordinary batch work, whose joins need it to split hot keys.
 _DELIVERY_SETTINGS = {"spark.sql.adaptive.enabled": "true"}
 
+# A stream copies the session's settings as it starts, so two must not start at the same time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -31,11 +42,13 @@ class RunOptions:
 
     ``checkpoint`` is its restart location, by default ``checkpoint`` in its output folder. With an
     ``interval`` such as ``"10 seconds"`` it keeps running; without, it stops once it has processed
-    what is there. ``settings`` are Spark SQL settings for this stream alone.
+    what is there. Its watermark, if it has one, trails event time by ``delay_s``. ``settings`` are
+    Spark SQL settings for this stream alone.
     """
 
     checkpoint: str | None = None
     interval: str | None = None
+    delay_s: int = WATERMARK_DELAY_S
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -67,9 +80,9 @@ class StreamJob(ABC):
     def deliver(self, batch: DataFrame, load: Load) -> None:
         """Write one micro-batch of :meth:`plan` to the job's tables."""
 
-    @abstractmethod
-    def tables(self) -> Sequence[Table]:
-        """The tables that :meth:`deliver` writes."""
+    def tables(self) -> list[Table]:
+        """The job's tables, which it keeps as attributes."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its restart location."""
@@ -82,7 +95,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with session_settings(self.spark, {**_state_settings(self.spark), **self.options.settings}):
+        settings = {**_state_settings(self.spark), EMPTY_BATCHES: "true", **self.options.settings}
+        with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
     def run(self, *streams: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from featuretide.functions.columns import or_zero, sums
 from featuretide.functions.text import all_present
 from featuretide.functions.times import hour_start, utc_date
-from featuretide.functions.windows import HOURLY, SLIDING, WATERMARK_DELAY_S
+from featuretide.functions.windows import HOURLY, SLIDING
 from featuretide.operators.events import with_event_time
 from featuretide.operators.features import batch_features
 from featuretide.operators.joins import lookup_join
@@ -22,7 +22,7 @@ from featuretide.operators.store import (
 from featuretide.operators.watermarks import lateness_counters, with_high_water
 from featuretide.plans.health import HEALTH_LOGS, MARKS_SCHEMA, latest_marks, merge_marks, overview
 from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS, LogSource
-from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable, Table
+from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable
 from featuretide.sources.unseen import covering_filter
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 
@@ -63,9 +63,6 @@ class EventClockJob(StreamJob):
         super().__init__(spark, output, options)
         self.clock = KeyedTable(spark, f"{self.output}/clock", CLOCK_SCHEMA, _advance_clock)
 
-    def tables(self) -> list[Table]:
-        return [self.clock]
-
     def plan(self, events: DataFrame) -> DataFrame:
         return with_event_time(events).select("event_s")
 
@@ -97,9 +94,6 @@ class HealthMonitorJob(StreamJob):
         super().__init__(spark, output, options)
         self.marks = KeyedTable(spark, f"{self.output}/marks", MARKS_SCHEMA, merge_marks)
 
-    def tables(self) -> list[Table]:
-        return [self.marks]
-
     def plan(self, updates: DataFrame, metrics: DataFrame, events: DataFrame) -> DataFrame:
         updates = updates.select("arrived_at", *SERVED_KEY)
         events = events.select("arrived_at", "event_timestamp")
@@ -136,21 +130,13 @@ class LateEventJob(StreamJob):
     name = "late_events"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None,
-        options: RunOptions = BACKLOG,
-        delay_s: int = WATERMARK_DELAY_S,
+        self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
     ) -> None:
         super().__init__(spark, output, options)
         self.counters = KeyedTable(
             spark, f"{self.output}/counters", LATE_COUNTERS_SCHEMA, _add_late_counters
         )
         self.dropped = AppendTable(spark, f"{self.output}/dropped", DROPPED_SCHEMA)
-        self._delay_s = delay_s
-
-    def tables(self) -> list[Table]:
-        return [self.dropped, self.counters]
 
     def plan(self, events: DataFrame) -> DataFrame:
         return with_event_time(events)
@@ -173,7 +159,7 @@ class LateEventJob(StreamJob):
                 F.count("*").alias("events"),
                 F.count_if(F.col("event_s").isNull()).alias("bad_times"),
                 *lateness_counters(watermark_s),
-                F.timestamp_seconds(F.max("event_s") - self._delay_s).alias("watermark"),
+                F.timestamp_seconds(F.max("event_s") - self.options.delay_s).alias("watermark"),
                 F.max("log_offset").alias("last_offset"),
             )
             self.counters.upsert(counters, load)
@@ -190,7 +176,7 @@ class LateEventJob(StreamJob):
         )
         watermark_s = F.when(
             F.col("log_offset") <= F.col("last_offset"), F.raise_error(disorder)
-        ).otherwise(F.greatest(F.col("high_water_s") - self._delay_s, "stored_s"))
+        ).otherwise(F.greatest(F.col("high_water_s") - self.options.delay_s, "stored_s"))
         events = lookup_join(with_high_water(batch), stored, ["log_partition"], "left")
         return events.select(*batch.columns, watermark_s.alias("watermark_s"))
 
@@ -229,9 +215,6 @@ class SkewMonitorJob(StreamJob):
         if not self.expected.exists():
             self.expected.replace(_with_end_time(batch_features(events, changes)))
 
-    def tables(self) -> list[Table]:
-        return [self.mismatches, self.verdicts]
-
     def plan(self, updates: DataFrame) -> DataFrame:
         if not self.expected.exists():
             raise RuntimeError("Call fix_baseline before starting the skew monitor.")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions import measures
-from featuretide.functions.windows import HOURLY, SLIDING_HOUR, WATERMARK_DELAY_S, TimeWindows
+from featuretide.functions.windows import HOURLY, SLIDING_HOUR, TimeWindows
 from featuretide.operators.events import timed_events
 from featuretide.sources.logs import USER_EVENTS, LogSource
 from featuretide.sources.replay import DailyReplay
-from featuretide.sources.tables import AppendTable, Load, Table
-from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob
-from featuretide.streaming.windows import closed_windows
+from featuretide.sources.tables import AppendTable, Load
+from featuretide.streaming.job import BACKLOG, EMPTY_BATCHES, RunOptions, StreamJob
+from featuretide.streaming.windows import closed_windows, in_windows
 
 USER_WINDOWS_SCHEMA = (
     "user_id string, window_start timestamp, events bigint, clicks bigint, "
@@ -20,7 +20,7 @@ USER_WINDOWS_SCHEMA = (
 )
 
 # A replay runs its deliveries back to back, like a busy stream, with no empty batch between them.
-_BACK_TO_BACK = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_BACK_TO_BACK = {EMPTY_BATCHES: "false"}
 
 
 class UserWindowJob(StreamJob):
@@ -37,20 +37,14 @@ class UserWindowJob(StreamJob):
         output: str | None,
         options: RunOptions = BACKLOG,
         shape: TimeWindows = HOURLY,
-        delay_s: int = WATERMARK_DELAY_S,
     ) -> None:
         super().__init__(spark, output, options)
         self.windows = AppendTable(spark, f"{self.output}/windows", USER_WINDOWS_SCHEMA)
         self._shape = shape
-        self._delay_s = delay_s
-
-    def tables(self) -> list[Table]:
-        return [self.windows]
 
     def plan(self, events: DataFrame) -> DataFrame:
-        return closed_windows(
-            timed_events(events), ["user_id"], self._shape, measures.user_counters(), self._delay_s
-        ).withColumns(
+        windowed = in_windows(timed_events(events), self._shape, self.options.delay_s)
+        return closed_windows(windowed, ["user_id"], measures.user_counters()).withColumns(
             {
                 "window_start": F.timestamp_seconds(F.col("window_end") - self._shape.length_s),
                 "click_rate": measures.click_rate(),
@@ -80,8 +74,8 @@ def replay_hours(
     paced = replace(options, interval=interval, settings=settings)
     job = UserWindowJob(events.sparkSession, output, paced)
     replay = DailyReplay(job.spark, f"{job.output}/replay", USER_EVENTS)
-    replay.prepare(events.where(F.col("user_id").isNotNull()))
-    replay.feed(job.start(replay.stream), deliveries)
+    replay.prepare(events)
+    replay.feed(job.start(replay.stream.where(F.col("user_id").isNotNull())), deliveries)
     return job.windows.read()
 
 

@@ -11,7 +11,8 @@ fed AS (
 deliveries AS (
     SELECT delivery, max(max(t)) OVER (ORDER BY delivery
         ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30 AS mark
-    FROM fed GROUP BY delivery)
+    FROM (SELECT DISTINCT CAST({sql.utc("arrived_at")} AS DATE) AS delivery FROM user_events)
+    LEFT JOIN fed USING (delivery) GROUP BY delivery)
 SELECT user_id, {sql.instant("hour_s")} AS window_start, count(*) AS events,
     count(*) FILTER (event_type = 'click') AS clicks, {sql.CLICK_RATE} AS click_rate
 FROM fed JOIN deliveries USING (delivery)

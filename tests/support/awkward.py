@@ -105,7 +105,7 @@ def _events(dice):
 
 def _changes(dice):
     for offset, _ in dice.offsets(400):
-        # The first content gets so many versions that an as-of join has to cut its history.
+        # The first content gets so many versions that an as-of join takes it for crowded.
         content = CONTENTS[0] if dice.random() < 0.85 else dice.choice(CONTENTS)
         if dice.random() < 0.15:
             yield tombstone(content, offset, dice.arrival())

@@ -76,6 +76,12 @@ def test_a_stream_can_take_one_file_at_a_time(spark, run, logs, output):
     assert len(EventClockJob(spark, output).clock.live_folders()) == 2
 
 
+def test_the_watermark_delay_can_be_chosen(run, logs, output):
+    deliver(logs, USER_EVENTS, [event("10:01:00"), event("10:00:29"), event("10:00:00")])
+    arguments = "stream_late_event_counter", "--data", logs, "--output", output
+    assert "|0|3|0|1|0|0|" in run(*arguments, "--watermark-delay", 45)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featuretide.operators import joins
-from featuretide.operators.joins import as_of_join, lookup_join
+from featuretide.operators.as_of import as_of_join
+from featuretide.operators.joins import lookup_join
 from featuretide.operators.running import BlockedOrder, earlier_max, running_sum
 from featuretide.operators.watermarks import with_missed_end
 from tests.support.results import bag, rows_of
@@ -18,8 +19,8 @@ def table(spark, names, rows):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
 
 
-@pytest.mark.parametrize("fan_out", [8, 1000])
-def test_as_of_join_takes_the_greatest_value_so_far(spark, fan_out):
+@pytest.mark.parametrize("max_ranges", [8, 100, 1000])
+def test_as_of_join_takes_the_greatest_value_so_far(spark, max_ranges):
     dice = random.Random(1)
 
     def key_and_time():
@@ -38,7 +39,7 @@ def test_as_of_join_takes_the_greatest_value_so_far(spark, fan_out):
         since=F.col("since"),
         value=F.col("value"),
         name="found",
-        fan_out=fan_out,
+        max_ranges=max_ranges,
     )
 
     def greatest(key, time):

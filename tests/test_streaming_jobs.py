@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from featuretide.plans.health import poll_figures
+from featuretide.session import session_settings
 from featuretide.sources.logs import (
     CONTENT_METADATA,
     EVENT_TOPIC,
@@ -17,10 +18,10 @@ from featuretide.sources.logs import (
 )
 from featuretide.streaming.enrich import stream_affinity_temporal
 from featuretide.streaming.features import FeatureJob
-from featuretide.streaming.job import RunOptions
+from featuretide.streaming.job import EMPTY_BATCHES, RunOptions
 from featuretide.streaming.monitors import stream_event_clock, stream_late_event_counter
 from featuretide.streaming.progress import stream_progress_metrics
-from featuretide.streaming.user_windows import replay_hours
+from featuretide.streaming.user_windows import replay_hours, stream_sliding_user_features
 from featuretide.streaming.wire import WirePipeline, wire_feature_job
 from featuretide.streaming.wire_sql import WIRE_FEATURE_FIELDS
 from tests.support.results import assert_matches_sql, bag, rows_of
@@ -58,6 +59,14 @@ def test_a_running_feature_job_emits_each_window_once_when_it_closes(spark, logs
         query.stop()
 
 
+def test_a_job_neither_depends_on_nor_changes_the_settings_of_its_session(spark, logs):
+    deliver(logs, USER_EVENTS, [event("10:00:00"), tick("12:00:00")])
+    with session_settings(spark, {EMPTY_BATCHES: "false"}):
+        before = spark.conf.getAll
+        assert stream_sliding_user_features(spark, logs).count() == 12
+        assert spark.conf.getAll == before
+
+
 def test_a_version_counts_if_it_comes_before_the_hour_closes(spark, logs, output):
     deliver(logs, CONTENT_METADATA, [change("old")])
     deliver(logs, USER_EVENTS, [event("10:10:00"), event("10:40:00")])
@@ -86,6 +95,17 @@ def test_a_stopped_replay_resumes_and_drops_what_comes_too_late(spark, output):
     )
 
 
+def test_a_day_without_users_is_a_delivery_but_closes_no_hour(spark, output):
+    events = [
+        event("10:00:00"),
+        event("11:30:00"),
+        event("23:00:00", user=None, arrived="2025-03-05T12:00:00Z"),
+        event("10:00:00", arrived="2025-03-06T12:00:00Z"),
+    ]
+    hours = replay_hours(frame(spark, USER_EVENTS, events), output)
+    assert rows_of(hours, "window_start", "events") == bag((at("10:00:00"), 1))
+
+
 @pytest.mark.parametrize("data", ["awkward_logs", "sample_logs"])
 def test_wire_messages_carry_the_features(spark, request, data):
     folder = request.getfixturevalue(data)
@@ -145,6 +165,13 @@ def test_recorded_progress_feeds_the_health_reports(spark, logs, output):
     )
 
 
+def test_a_clock_in_the_far_future_does_not_stop_the_recorder(spark, logs, output):
+    deliver(logs, USER_EVENTS, [event("9999-01-01T00:00:30Z")])
+    assert rows_of(stream_progress_metrics(spark, logs, output), "watermark_ms") == bag(
+        (None,), (millis("9999-01-01T00:00:00Z"),)
+    )
+
+
 def test_the_late_event_counter_refuses_offsets_out_of_order(spark, logs, output):
     deliver(logs, USER_EVENTS, [event("10:00:00", offset=5)])
     stream_late_event_counter(spark, logs, output)
