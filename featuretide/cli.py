@@ -28,6 +28,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = args.run(build_session(f"featuretide {args.command}"), args)
     except MissingLogError as error:
         parser.error(f"{error} Name it, or a folder of logs with --data.")
+    if args.export:
+        result.write.parquet(args.export, mode="errorifexists")
+        result = result.sparkSession.read.parquet(args.export)
     if args.show:
         result.show(args.show, truncate=False)
 
@@ -40,19 +43,19 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, function: object) -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.add_argument(
             "--show", type=int, default=20, metavar="N", help="print N rows of the result (20)"
         )
+        command.add_argument("--export", metavar="DIR", help="write it to a new Parquet folder")
         return command
 
     for query in (*STREAMING_JOBS, *BATCH_JOBS, *REPORTS):
         command = add_command(query.__name__, query)
-        command.set_defaults(query=query, run=_run_report if query in REPORTS else _run_job)
+        command.set_defaults(query=query, run=_run_query)
         _add_sources(command)
-        if query in REPORTS:
-            command.add_argument("--output", metavar="DIR", help="a new folder for the result")
-        else:
+        if query not in REPORTS:
             command.add_argument("--output", metavar="DIR", required=True, help="the job's folder")
         if query in STREAMING_JOBS:
             _add_run_options(command)
@@ -106,18 +109,12 @@ def _logs(args: argparse.Namespace) -> LogFiles | KafkaTopics:
     return KafkaTopics(args.kafka, dict(args.kafka_option), files) if args.kafka else files
 
 
-def _run_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    result = args.query(spark, _logs(args))
-    if args.output is None:
-        return result
-    result.write.parquet(args.output, mode="errorifexists")
-    return spark.read.parquet(args.output)
-
-
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     logs, extras = _logs(args), {}
+    if args.query not in REPORTS:
+        extras["output"] = args.output
     if args.query in STREAMING_JOBS:
         extras["options"] = RunOptions(args.checkpoint, args.interval, args.watermark_delay)
     if args.publish:
         extras["send"] = logs.send
-    return args.query(spark, logs, args.output, **extras)
+    return args.query(spark, logs, **extras)

@@ -181,7 +181,11 @@ class ClickModelJob:
 def click_model_skew_impact(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """Each held-out event's click probability with batch and with streamed features."""
+    """Score a click model with batch and with streamed features, to see what skew costs it.
+
+    There is a row for each example that arrived in the last 48 hours, which the model has not seen.
+    The quality of both scores is logged and kept in ``output/quality``.
+    """
     job = ClickModelJob(spark, output or new_work_folder(spark, "click-model"))
     job.run(USER_EVENTS.read(spark, logs))
     return job.scores.read()

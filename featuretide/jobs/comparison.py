@@ -93,21 +93,34 @@ class HybridJob:
 def batch_feature_baseline(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """All four features from the complete logs, which streamed values are held against."""
+    """Recompute all four features from the complete logs, to hold streamed values against.
+
+    No event is too late here, and contents count for their last published category. A rerun
+    replaces ``output/baseline``.
+    """
     job = BaselineJob(spark, output or new_work_folder(spark, "baseline"))
     job.run(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
     return job.baseline.read()
 
 
 def skew_report(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
-    """Every published value marked as matching its batch value, differing or pending."""
+    """Mark every published value as matching its batch value, differing or pending.
+
+    The ``status`` is ``YES`` within 0.00001, ``PENDING`` if the baseline has no such window, and
+    otherwise ``NO``. A rerun replaces ``output/report``, and the totals are logged. Without events
+    the job stops with a warning.
+    """
     job = SkewReportJob(spark, output or new_work_folder(spark, "skew-report"))
     totals = job.run(*read_compared_logs(spark, logs))
     return job.report.empty() if totals is None else job.report.read()
 
 
 def hybrid_features(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
-    """Batch and published features in one table, with the source of each value."""
+    """Merge batch and published features into one table, with the ``source`` of each value.
+
+    The batch value is complete and so wins. The stream supplies the windows that the batch side
+    does not have. A rerun replaces ``output/features``.
+    """
     job = HybridJob(spark, output or new_work_folder(spark, "hybrid"))
     job.run(*read_compared_logs(spark, logs))
     return job.features.read()

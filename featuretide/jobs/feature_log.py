@@ -14,7 +14,7 @@ from featuretide.operators.decode import decode_features, is_accepted
 from featuretide.operators.rows import latest_by_key, with_column_once
 from featuretide.operators.store import PUBLISHED_KEY
 from featuretide.session import new_work_folder
-from featuretide.sources.logs import FEATURE_UPDATES, TOPIC_MESSAGES, LogSource
+from featuretide.sources.logs import FEATURE_MESSAGES, FEATURE_UPDATES, LogSource
 from featuretide.sources.tables import KeyedTable, SnapshotTable
 from featuretide.sources.unseen import quarantine_table
 
@@ -132,16 +132,24 @@ class EncodeJob:
 def ingest_feature_messages(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """The raw feature topic as one value per entity, feature and window."""
+    """Drain the raw feature topic into one value per entity, feature and window.
+
+    This keeps the history that the topic's compaction will remove. The last write wins, and
+    unusable messages go to ``output/quarantine``.
+    """
     job = DrainJob(spark, output or new_work_folder(spark, "drain"))
-    job.run(TOPIC_MESSAGES.read(spark, logs))
+    job.run(FEATURE_MESSAGES.read(spark, logs))
     return job.features.read().drop("log_partition")
 
 
 def feature_update_validation(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """The published rows that fail a check, and the first check that each fails."""
+    """Set aside the published rows that consumers should not trust.
+
+    The checks run from the row's fields and key over its name and window to its value. ``problem``
+    names the first that fails.
+    """
     job = ValidationJob(spark, output or new_work_folder(spark, "validation"))
     job.run(FEATURE_UPDATES.read(spark, logs))
     return job.quarantine.read().select("log_offset", "message_key", "problem")
@@ -150,7 +158,11 @@ def feature_update_validation(
 def feature_log_compaction(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """The compacted feature log, with the window history that compaction destroys."""
+    """Compact the feature log to the last message per key, and count the history that this costs.
+
+    A key names an entity and a feature but no window. So ``windows_lost`` of its windows can no
+    longer be compared once the topic is compacted.
+    """
     job = CompactionJob(spark, output or new_work_folder(spark, "compaction"))
     job.run(FEATURE_UPDATES.read(spark, logs))
     return job.compacted.read().drop("arrived_at")
@@ -162,7 +174,11 @@ def feature_message_encode(
     output: str | None = None,
     send: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
-    """The feature log as the keyed JSON messages that consumers read."""
+    """Encode the feature log as the keyed JSON messages that consumers read.
+
+    This republishes the store, for instance to a new topic. Every field stays text, and a missing
+    value is an explicit null.
+    """
     job = EncodeJob(spark, output or new_work_folder(spark, "encode"))
     job.run(FEATURE_UPDATES.read(spark, logs))
     if send is not None:

@@ -163,7 +163,11 @@ class AffinityRefreshJob:
 def incremental_feature_merge(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """The hourly user features after loading the event log one day of arrival at a time."""
+    """Keep the hourly user features current by loading one day of arrivals at a time.
+
+    Late events are folded into the hours that they belong to, so the values equal a full backfill.
+    ``loads`` says over how many days an hour's events came in.
+    """
     job = DailyLoadJob(spark, output or new_work_folder(spark, "daily-load"))
     job.run(USER_EVENTS.read(spark, logs))
     return job.features()
@@ -172,7 +176,11 @@ def incremental_feature_merge(
 def recategorized_affinity_refresh(
     spark: SparkSession, logs: LogSource, output: str | None = None
 ) -> DataFrame:
-    """The affinities that the last day of metadata changes inserts, updates or deletes."""
+    """Bring stored affinities up to date with the latest metadata changes.
+
+    Only the rows that change are written. The result lists them, each as an ``insert``, ``update``
+    or ``delete`` with its old and new count.
+    """
     job = AffinityRefreshJob(spark, output or new_work_folder(spark, "affinity-refresh"))
     job.run(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
     return job.changes.read()

@@ -86,7 +86,11 @@ class RepairJob:
 
 
 def feature_repair(spark: SparkSession, logs: LogSource, output: str | None = None) -> DataFrame:
-    """The updates that bring the served features in line with the batch features."""
+    """Work out and apply the updates that bring the served features in line with the batch side.
+
+    Run it after an outage or a skew alarm. The result lists what was upserted into
+    ``output/serving``, and a second run finds nothing.
+    """
     job = RepairJob(spark, output or new_work_folder(spark, "repair"))
     job.run(*read_compared_logs(spark, logs))
     return job.repairs.read().drop("log_offset", "revision")

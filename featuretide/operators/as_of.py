@@ -43,11 +43,12 @@ def as_of_join(
 
     key_hash = F.xxhash64(*keys)
     sizes = history.groupBy(key_hash.alias("_crowded")).count()
-    crowded = sizes.where(F.col("count") > max_ranges).drop("count")
-    if crowded.count() == 0:
+    crowded = checkpointed(sizes.where(F.col("count") > max_ranges).drop("count"))
+    crowded_keys = crowded.count()
+    if crowded_keys == 0:
         return _join_ranges(asked, _ranges(history, keys, name), keys).select(*rows.columns, name)
 
-    crowded, is_crowded = broadcast_if_few(crowded), F.col("_crowded").isNotNull()
+    crowded, is_crowded = broadcast_if_few(crowded, crowded_keys), F.col("_crowded").isNotNull()
     asked = asked.join(crowded, key_hash == F.col("_crowded"), "left")
     history = history.join(crowded, key_hash == F.col("_crowded"), "left")
     ranges = _ranges(history.where(~is_crowded), keys, name)

@@ -5,20 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretide.session import checkpointed
-
 # This many rows of half a dozen numbers take about 200 MB on each executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Compute a table of a few numeric columns, and mark it for broadcast if it has few rows.
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of a few numeric columns for broadcast, if its counted ``rows`` allow that.
 
     Spark takes an aggregate of a large log to be large. It would learn better only while running,
     when it has already begun to shuffle the other side of the join.
     """
-    table = checkpointed(table)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
 def lookup_join(

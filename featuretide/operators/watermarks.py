@@ -12,6 +12,7 @@ from featuretide.functions.times import floor_to
 from featuretide.functions.windows import HOURLY, SLIDING, WATERMARK_DELAY_S
 from featuretide.operators.joins import broadcast_if_few, lookup_join
 from featuretide.operators.running import BlockedOrder, earlier_max
+from featuretide.session import checkpointed
 
 # Offsets are unique in a partition, so a block holds at most 2**14 events. The second level keeps
 # the number of blocks per task bounded when offsets have wide gaps.
@@ -50,7 +51,8 @@ def with_missed_end(timed: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataF
     partition and pane, and as long as these can be broadcast the events are not shuffled either.
     """
     paned = timed.withColumn("pane_s", floor_to("event_s", _PANE_S))
-    closings = broadcast_if_few(_closing_offsets(paned, delay_s))
+    closings = checkpointed(_closing_offsets(paned, delay_s))
+    closings = broadcast_if_few(closings, closings.count())
     ends = _window_ends("pane_s")
     missed = (F.when(F.col("log_offset") > F.col(name), end) for name, end in ends.items())
     return lookup_join(paned, closings, _PANE_KEY, "left").select(

@@ -97,34 +97,58 @@ def trailing_features(events: DataFrame, frame_s: int = HOUR) -> DataFrame:
 
 
 def click_rate_hourly(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The click rate of every user in every hour."""
+    """Backfill the click rate of every user in every hour.
+
+    Late and repeated events count, and so do events of unknown type. The counts come with the rate,
+    so that hours can be added up to longer periods.
+    """
     hours = user_windows(USER_EVENTS.read(spark, logs))
     return hours.select("user_id", "window_start", "events", "clicks", "click_rate")
 
 
 def avg_dwell_time_hourly(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The average dwell time of every user in every hour, in whole milliseconds."""
+    """Backfill the average dwell time of every user in every hour, in whole milliseconds.
+
+    The average is over all events that have a dwell time, so the zeros of clicks, likes and shares
+    pull it down. ``dwell_count`` is their number.
+    """
     hours = user_windows(USER_EVENTS.read(spark, logs))
     return hours.select("user_id", "window_start", "dwell_count", "avg_dwell_time")
 
 
 def engagement_rate_sliding(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The engagement rate of every content over 15 minutes, sliding by 5."""
+    """Backfill the engagement rate of every content over 15 minutes, sliding by 5.
+
+    Every event lies in three windows, also at the start of the log. Reactions need not follow a
+    view in the same window, so the rate can exceed 1.
+    """
     return content_windows(USER_EVENTS.read(spark, logs))
 
 
 def category_affinity_current(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How often each user met each category per hour, by the current metadata."""
+    """Backfill how often each user met each category per hour, by the current metadata.
+
+    This is what the feature job would compute if it ran over the log today. Events on content that
+    has no category now are left out.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return current_affinity(events, changes)
 
 
 def category_affinity_asof(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How often each user met each category per hour, by the metadata of the time."""
+    """Backfill how often each user met each category per hour, by the metadata of the time.
+
+    A later recategorization does not leak into earlier hours. Events from before their content's
+    first version are left out.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return as_of_affinity(events, changes)
 
 
 def trailing_user_features(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The user features over the hour before each event, free of hour boundaries."""
+    """Compute the user features over the hour before each event, free of hour boundaries.
+
+    There is a row per event. Its frame stops short of its own second, so the values say only what
+    was known beforehand.
+    """
     return trailing_features(USER_EVENTS.read(spark, logs))

@@ -152,20 +152,36 @@ def hot_entities(events: DataFrame, min_percent: int = 1) -> DataFrame:
 
 
 def approx_lateness_quantiles(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How long events take to arrive, per day, for sizing the watermark delay."""
+    """Estimate per day how long events take to arrive, for sizing the watermark delay.
+
+    A delay near ``p99_s`` lets about 99 in 100 events in on time. Wrong clocks show as negative or
+    huge delays. The quantiles are within 0.0005 in rank.
+    """
     return delay_quantiles(USER_EVENTS.read(spark, logs))
 
 
 def approx_feature_quantiles(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The daily profile of each feature's published values, in which a shift shows early."""
+    """Profile each feature's published values per day, so that a shift shows early.
+
+    Every numeric update counts, on the day that it arrived. The range is exact, and the quantiles
+    are within 0.01 in rank.
+    """
     return value_quantiles(FEATURE_UPDATES.read(spark, logs))
 
 
 def approx_active_entities(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The active users and contents per hour and day, which size window state and the store."""
+    """Estimate the active users and contents per hour and per day.
+
+    These numbers size the window state and the feature store. ``grain`` tells hours from days. The
+    events are counted exactly, and the entities to within 5%.
+    """
     return active_entities(USER_EVENTS.read(spark, logs))
 
 
 def approx_hot_entities(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The few users and contents that take a large share of all events."""
+    """Find the users and contents that each take 1% or more of all events.
+
+    They dominate the work for their features, and a hot user is often a bot. Every row of the log
+    counts, whatever its time.
+    """
     return hot_entities(USER_EVENTS.read(spark, logs))

@@ -89,15 +89,27 @@ def find_outages(
 
 
 def feature_freshness(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """When each feature was last updated, and how old its served values are."""
+    """Report when each feature was last updated, and how old its served values are.
+
+    Ages run up to the log's last arrival. ``freshness_s`` is that of the newest value, which can
+    look healthy while ``mean_age_s`` shows that most entities are stale.
+    """
     return served_ages(FEATURE_UPDATES.read(spark, logs))
 
 
 def feature_publish_delay(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How long windows take to reach the store, per feature and day."""
+    """Measure how long windows take to reach the store, per feature and day.
+
+    The clock runs from a window's end to its first value, so rewrites do not count. A healthy job
+    stays just above the watermark delay.
+    """
     return publish_delays(FEATURE_UPDATES.read(spark, logs))
 
 
 def feature_outages(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The periods in which click rate or engagement rate went stale for everyone."""
+    """Find the periods in which click rate or engagement rate went stale for everyone.
+
+    An outage is a silence of over two hours for the one, and of over ten minutes for the other. It
+    is reported once the next update has ended it.
+    """
     return find_outages(FEATURE_UPDATES.read(spark, logs))

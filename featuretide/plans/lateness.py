@@ -141,31 +141,54 @@ def sweep_delays(events: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S
 
 
 def late_events(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The events that arrived behind the watermark, and by how much."""
+    """List the events that arrived behind the watermark, and by how many seconds.
+
+    This points to slow producers and wrong clocks. A late event is not yet a lost one, since its
+    windows may still be open.
+    """
     return find_late(USER_EVENTS.read(spark, logs))
 
 
 def late_window_drops(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every event and window where the window had closed before the event arrived."""
+    """List what lateness cost: every event and window that had closed before the event came.
+
+    An event has one ``hour`` and three ``sliding`` windows, and can miss any number of them.
+    """
     return find_drops(USER_EVENTS.read(spark, logs))
 
 
 def replayed_features(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The features that a live stream would have emitted from the stored log."""
+    """Reproduce the features that a live stream would have emitted from the stored log.
+
+    Late events are dropped and open windows withheld. A model that is trained on these values sees
+    what it will later be served.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return replay_features(events, changes)
 
 
 def idle_aware_watermark(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The course of the job-wide watermark when idle partitions do not hold it back."""
+    """Replay the job-wide watermark, with idle partitions not holding it back.
+
+    There is a row for every 5 seconds in which events arrived. It names the slowest of the active
+    partitions, which is the one to look at when windows close late.
+    """
     return job_watermark(USER_EVENTS.read(spark, logs))
 
 
 def idle_partition_periods(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """When each partition was idle for long enough to stall a watermark that waits for it."""
+    """List when each partition was idle for long enough to stall a watermark that waits for it.
+
+    There is a row for each silence of over five minutes. Events without a valid time do not end
+    one, since they move no watermark.
+    """
     return find_idle(USER_EVENTS.read(spark, logs))
 
 
 def watermark_delay_sweep(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The events that shorter and longer watermark delays would lose."""
+    """Count what shorter and longer watermark delays would have lost, to choose one.
+
+    There is a row per delay. A longer one drops fewer events, but makes every feature that much
+    older when it is published.
+    """
     return sweep_delays(USER_EVENTS.read(spark, logs))

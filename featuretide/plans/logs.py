@@ -81,15 +81,27 @@ def count_faults(events: DataFrame) -> DataFrame:
 
 
 def topic_inventory(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """What a drain captured from each topic partition."""
+    """Report what a drain captured from each topic partition, to see that it is complete.
+
+    A redelivered message counts once, and its copies as ``redeliveries``. Values are only measured,
+    so they need not be readable.
+    """
     return inventory(TOPIC_MESSAGES.read(spark, logs))
 
 
 def event_time_parse(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every event's leniently parsed time, with the strictly valid ones flagged."""
+    """Parse every event's time leniently, and flag the texts that the strict rule accepts too.
+
+    Features use the strict rule. Rows that have a time but are not ``is_strict`` could be saved by
+    fixing their producer's format.
+    """
     return parse_event_times(USER_EVENTS.read(spark, logs))
 
 
 def event_quality_report(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The faults of the event log, counted by kind and day of arrival."""
+    """Count the faults of the event log by kind and day of arrival.
+
+    A jump in one count dates a broken producer. An event can have several faults, so the counts
+    need not add up.
+    """
     return count_faults(USER_EVENTS.read(spark, logs))

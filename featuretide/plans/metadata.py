@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from featuretide.functions.times import utc_date
 from featuretide.operators.events import timed_events
-from featuretide.operators.joins import lookup_join
 from featuretide.operators.metadata import (
     current_metadata,
     dated_versions,
@@ -88,16 +87,18 @@ def find_unmatched(events: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("lacks_category"), "no_category")
     )
     return (
-        lookup_join(timed_events(events, "user_id", "content_id"), states, ["content_id"], "left")
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .groupBy("content_id", "reason")
+        timed_events(events, "user_id", "content_id")
+        .groupBy("content_id")
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("user_id").alias("users"),
             F.timestamp_seconds(F.min("event_s")).alias("first_event"),
             F.timestamp_seconds(F.max("event_s")).alias("last_event"),
         )
+        .join(states, "content_id", "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select("content_id", "reason", "events", "users", "first_event", "last_event")
     )
 
 
@@ -122,25 +123,45 @@ def enrich_as_of(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def metadata_current(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The contents as the streaming job sees them: the last write wins and tombstones delete."""
+    """Give the contents as the feature job sees them: the last write wins and tombstones delete.
+
+    Only offsets decide, so an old version that is sent again takes over. ``changes`` counts all of
+    a content's rows in the changelog.
+    """
     return current_metadata(CONTENT_METADATA.read(spark, logs))
 
 
 def metadata_latest_published(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The contents as the batch side sees them: each column's last published value."""
+    """Give the contents as the batch side sees them: each column's last published value.
+
+    Deletes are ignored, and a null never replaces a value, so the columns of one row can come from
+    different versions.
+    """
     return published_metadata(CONTENT_METADATA.read(spark, logs))
 
 
 def metadata_version_history(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every content's versions with the interval in which each was in force."""
+    """Turn the changelog into versions, each with the interval in which it was in force.
+
+    An interval includes ``valid_from`` and excludes ``valid_to``, which is null for the newest
+    version. An instant therefore joins to at most one version of a content.
+    """
     return version_history(CONTENT_METADATA.read(spark, logs))
 
 
 def unmatched_content(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The contents whose events are missing from category affinity."""
+    """Find the contents whose events are silently missing from category affinity.
+
+    The ``reason`` is ``no_metadata``, ``deleted`` or ``no_category``. The numbers of events and
+    users show which gaps are worth filling first.
+    """
     return find_unmatched(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
 
 
 def enrich_events_asof(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Events with the category and creator that their content had at the time."""
+    """Give each event the category and creator that its content had at the event's time.
+
+    ``version_time`` and ``version_offset`` trace them back to the changelog. Events for which no
+    version was in force are left out.
+    """
     return enrich_as_of(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))

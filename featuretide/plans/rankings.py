@@ -7,7 +7,6 @@ from featuretide.functions import measures
 from featuretide.functions.columns import sums
 from featuretide.functions.times import utc_date
 from featuretide.operators.events import timed_events
-from featuretide.operators.joins import lookup_join
 from featuretide.operators.metadata import current_metadata, with_category
 from featuretide.plans.backfill import content_windows
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
@@ -60,14 +59,14 @@ def top_categories(events: DataFrame, changes: DataFrame, places: int = 3) -> Da
 def engagement_rollup(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Daily engagement per creator within category, per category and in total.
 
-    ``level`` tells a subtotal from a group whose category or creator is null in the metadata.
+    ``level`` tells a subtotal from a group whose category or creator is null in the metadata. The
+    events are reduced to a row per content and day first, so no content is hot in the join.
     """
     contents = current_metadata(changes).select("content_id", "category", "creator_id")
     columns = ["event_date", "category", "creator_id"]
-    creators = (
-        lookup_join(timed_events(events), contents, ["content_id"])
-        .withColumn("event_date", utc_date("event_s"))
-        .groupBy(*columns)
+    content_days = (
+        timed_events(events)
+        .groupBy("content_id", utc_date("event_s").alias("event_date"))
         .agg(F.count("*").alias("events"), *measures.content_counters())
     )
     level = (
@@ -77,7 +76,8 @@ def engagement_rollup(events: DataFrame, changes: DataFrame) -> DataFrame:
     )
     counters = ("events", *measures.CONTENT_COUNTERS)
     return (
-        creators.groupingSets([columns, columns[:2], columns[:1]], *columns)
+        content_days.join(contents, "content_id")
+        .groupingSets([columns, columns[:2], columns[:1]], *columns)
         .agg(level.alias("level"), *sums(*counters))
         .select("event_date", "level", "category", "creator_id", *counters)
         .withColumn("engagement_rate", measures.engagement_rate())
@@ -85,16 +85,28 @@ def engagement_rollup(events: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def trending_content(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The ten contents with the highest engagement rate in every sliding window."""
+    """List the ten contents with the highest engagement rate in every sliding window.
+
+    A content needs five views in the window to compete. Ties go to more views, and then to the
+    lower id.
+    """
     return top_contents(USER_EVENTS.read(spark, logs))
 
 
 def user_top_categories(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every user's three strongest categories."""
+    """Give every user's three strongest categories over the whole log.
+
+    Hourly affinities are noisy, and this is the lasting taste behind them. Contents count for their
+    current category.
+    """
     return top_categories(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
 
 
 def creator_engagement_rollup(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The engagement rate rolled up to creators, categories and whole days."""
+    """Roll the daily engagement rate up to creators, categories and the total.
+
+    Each level's rate comes from its own counts, and is no average of the rates below it. Contents
+    that are unknown or deleted are left out.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return engagement_rollup(events, changes)

@@ -152,6 +152,10 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def affinity_user_segments(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every user's segment of similar taste, out of at most eight."""
+    """Group users into at most eight segments of similar taste.
+
+    Taste is each category's share of a user's events, so light and heavy users compare alike.
+    ``distance`` is squared, and says how untypical the user is of the segment.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return segment_users(taste_profiles(events, changes))

@@ -96,22 +96,38 @@ def user_vectors(updates: DataFrame) -> DataFrame:
 
 
 def entity_lookup(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The current features of every requested entity, with their freshness."""
+    """Answer lookups in bulk, with the current features of every requested entity.
+
+    There is a row per request and feature, so an unknown entity gets none. ``freshness_s`` is the
+    value's age at the end of the feature log.
+    """
     requests = LOOKUP_REQUESTS.read(spark, logs)
     return answer_requests(requests, FEATURE_UPDATES.read(spark, logs))
 
 
 def entity_lookup_replay(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """What each lookup was shown at the moment it was made."""
+    """Reconstruct what each lookup was shown at the moment it was made.
+
+    This audits past answers, which the store has since overwritten. ``freshness_s`` is the age that
+    the value had then.
+    """
     requests = LOOKUP_REQUESTS.read(spark, logs)
     return replay_requests(requests, FEATURE_UPDATES.read(spark, logs))
 
 
 def feature_history(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The feature log without replays, with rewritten windows flagged."""
+    """Give the feature log without its replays: one row per entity, feature and window.
+
+    A window should be published once. Several ``writes`` point to a restart, and ``value_changed``
+    to one that made consumers see different values.
+    """
     return window_history(FEATURE_UPDATES.read(spark, logs))
 
 
 def user_feature_vectors(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The served user features in the wide shape that a model takes."""
+    """Give the served user features in the wide shape that a model takes.
+
+    A served value that is not a number is missing here too. No older value stands in for it, since
+    a lookup would not get one either.
+    """
     return user_vectors(FEATURE_UPDATES.read(spark, logs))

@@ -158,25 +158,45 @@ def read_compared_logs(spark: SparkSession, logs: LogSource) -> list[DataFrame]:
 
 
 def skew_run_summary(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The totals of a comparison run."""
+    """Sum up a comparison in one row: the sizes of the logs and the numbers of each verdict.
+
+    These are the totals of the skew report, without writing it. A value is pending if the batch
+    side has no such window.
+    """
     return run_totals(*read_compared_logs(spark, logs))
 
 
 def skew_by_feature_day(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How often and how far published values differ from batch values, per feature and day."""
+    """Track how often and how far published values differ from batch values, per feature and day.
+
+    This shows when a skew began and which features it touches. A window belongs to the day of its
+    last second.
+    """
     return daily_skew(*read_compared_logs(spark, logs))
 
 
 def missing_feature_windows(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The closed windows that never reached the feature store."""
+    """Find the closed windows that never reached the feature store.
+
+    The skew report starts from published values, and so cannot show these. Those that are not
+    ``superseded`` cannot be put down to log compaction.
+    """
     return find_missing(*read_compared_logs(spark, logs))
 
 
 def feature_distribution_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """How far each feature's published distribution lies from its batch distribution."""
+    """Measure how far each feature's published distribution lies from its batch distribution.
+
+    A model feels this even when single values cannot be paired. ``ks_distance`` is 0 for equal
+    distributions, and 1 for ones that do not overlap.
+    """
     return distribution_skew(*read_compared_logs(spark, logs))
 
 
 def sampled_skew_estimate(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Each feature's mismatch rate, estimated from a tenth of the published windows."""
+    """Estimate each feature's mismatch rate from a tenth of the published windows.
+
+    This is a cheap check between full comparisons. A rerun draws the same windows, and ``compared``
+    says how many a rate rests on.
+    """
     return estimate_skew(*read_compared_logs(spark, logs))

@@ -122,22 +122,38 @@ def _with_both_categories(timed: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def archive_boundary_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The skew that a batch job causes by reading the log one day of arrival at a time."""
+    """Measure the skew that a batch job causes by reading the log one day of arrival at a time.
+
+    There is a row per window that has events outside its day's archive. Affinities are left out, so
+    that metadata plays no part.
+    """
     return skew_from_archives(USER_EVENTS.read(spark, logs))
 
 
 def late_data_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The skew that dropped late events alone cause."""
+    """Measure the skew that dropped late events alone cause.
+
+    There is a row per window that lost an event, and ``is_skewed`` says whether its value moved.
+    Affinities are left out, so that metadata plays no part.
+    """
     return skew_from_lateness(USER_EVENTS.read(spark, logs))
 
 
 def metadata_version_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """The skew that changing metadata alone causes."""
+    """Measure the skew that changing metadata alone causes.
+
+    Both counts use all events. They differ where a content changed category after an event, or had
+    none yet at its time.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return skew_from_versions(events, changes)
 
 
 def skew_cause_attribution(spark: SparkSession, logs: LogSource) -> DataFrame:
-    """Every divergence between batch and streaming features, explained by its causes."""
+    """Explain every divergence between batch and streaming features by its causes.
+
+    A window may still be open, have changed metadata or have lost late events, or several of these.
+    Each calls for another cure: waiting, an as-of join or a longer delay.
+    """
     events, changes = USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs)
     return attribute_causes(events, changes)

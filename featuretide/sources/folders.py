@@ -1,5 +1,8 @@
 """Folder operations on whichever Hadoop file system a path belongs to."""
 
+import uuid
+from collections.abc import Callable, Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created: set[str] = set()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -40,6 +44,15 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self.path_of(name)), target):
             raise OSError(f"Could not rename {self.path_of(name)} to {new_name}.")
 
-    def remove(self, name: str) -> None:
-        """Remove an entry with all that it holds."""
-        self._fs.delete(self._hadoop_path(self.path_of(name)), True)
+    def create(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden path, and then give that its name in one step."""
+        staged = f"_staging/{uuid.uuid4().hex}"
+        write(self.path_of(staged))
+        self.rename(staged, name)
+        self._created.add(name)
+
+    def remove_created(self, keep: Collection[str]) -> None:
+        """Remove the entries that this very object created, except those to ``keep``."""
+        for name in self._created.difference(keep):
+            self._fs.delete(self._hadoop_path(self.path_of(name)), True)
+            self._created.remove(name)

@@ -29,12 +29,7 @@ from featuretide.sources.logs import (
     declared_columns,
 )
 
-_TOPICS = {
-    USER_EVENTS: [EVENT_TOPIC],
-    CONTENT_METADATA: [METADATA_TOPIC],
-    FEATURE_UPDATES: [FEATURE_TOPIC],
-    TOPIC_MESSAGES: [EVENT_TOPIC, METADATA_TOPIC, FEATURE_TOPIC],
-}
+_ALL_TOPICS = f"{EVENT_TOPIC},{METADATA_TOPIC},{FEATURE_TOPIC}"
 _DECODERS = {
     USER_EVENTS: decode_events,
     CONTENT_METADATA: decode_metadata,
@@ -58,11 +53,11 @@ class KafkaTopics:
 
     def read(self, spark: SparkSession, log: Log) -> DataFrame:
         """The log up to the last offsets that its topics have now."""
-        return self._load(spark.read, log) if log in _TOPICS else self.files.read(spark, log)
+        return self._load(spark.read, log) if _is_on_kafka(log) else self.files.read(spark, log)
 
     def follow(self, spark: SparkSession, log: Log) -> DataFrame:
         """The log as a stream."""
-        if log not in _TOPICS:
+        if not _is_on_kafka(log):
             return self.files.follow(spark, log)
         return self._load(spark.readStream, log)
 
@@ -79,9 +74,9 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _load(self, reader: DataFrameReader | DataStreamReader, log: Log) -> DataFrame:
-        position = {"subscribe": ",".join(_TOPICS[log]), "startingOffsets": "earliest"}
+        position = {"subscribe": log.topic or _ALL_TOPICS, "startingOffsets": "earliest"}
         options = position | self._connection()
-        if log == CONTENT_METADATA:
+        if log.topic == METADATA_TOPIC:
             # Events are joined to the metadata, which therefore must not be held back.
             options.pop("maxOffsetsPerTrigger", None)
         records = reader.options(**options).load(format=self.connector)
@@ -96,3 +91,7 @@ class KafkaTopics:
         if log not in _DECODERS:
             return messages
         return declared_columns(_DECODERS[log](messages).where(is_readable()), log)
+
+
+def _is_on_kafka(log: Log) -> bool:
+    return log.topic is not None or log == TOPIC_MESSAGES

@@ -3,7 +3,7 @@
 import os
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ FEATURE_TOPIC = "feature-store"
 
 @dataclass(frozen=True)
 class Log:
-    """A kind of log."""
+    """A kind of log, with the topic that carries it if there is one."""
 
     name: str
     schema: str
+    topic: str | None = None
 
     def read(self, spark: SparkSession, logs: "LogSource") -> DataFrame:
         """All that this log holds now."""
@@ -34,16 +35,19 @@ USER_EVENTS = Log(
     "user_events",
     "log_partition bigint, log_offset bigint, arrived_at timestamp, user_id string, "
     "content_id string, event_type string, dwell_time_ms int, event_timestamp string",
+    EVENT_TOPIC,
 )
 CONTENT_METADATA = Log(
     "content_metadata",
     "log_offset bigint, arrived_at timestamp, content_id string, category string, "
     "creator_id string, publish_timestamp string, is_tombstone boolean",
+    METADATA_TOPIC,
 )
 FEATURE_UPDATES = Log(
     "feature_updates",
     "log_offset bigint, arrived_at timestamp, message_key string, entity_id string, "
     "feature_name string, feature_value string, computed_at string",
+    FEATURE_TOPIC,
 )
 TOPIC_MESSAGES = Log(
     "topic_messages",
@@ -68,6 +72,11 @@ ALL_LOGS = (
     LOOKUP_REQUESTS,
 )
 
+# The raw log as a job asks for it that decodes one topic. A source may leave the others out.
+EVENT_MESSAGES = replace(TOPIC_MESSAGES, topic=EVENT_TOPIC)
+METADATA_MESSAGES = replace(TOPIC_MESSAGES, topic=METADATA_TOPIC)
+FEATURE_MESSAGES = replace(TOPIC_MESSAGES, topic=FEATURE_TOPIC)
+
 
 class LogReader(Protocol):
     """A place that logs can be read from, such as files or Kafka."""
@@ -117,7 +126,7 @@ class LogFiles:
     def follow(self, spark: SparkSession, log: Log) -> DataFrame:
         """The rows of the log, and those of files that are added later."""
         reader = spark.readStream.option("recursiveFileLookup", True)
-        if self.max_files is not None and log != CONTENT_METADATA:
+        if self.max_files is not None and log.topic != METADATA_TOPIC:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.load(_as_glob(self.path_of(log)), self.file_format, log.schema)
 

@@ -1,7 +1,5 @@
 """Feed a stored log to a running stream the way it once arrived."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,13 +27,13 @@ class DailyReplay:
         An empty delivery follows the last day, so that windows which that day closed are emitted
         even if the query runs no batches without data.
         """
-        if "waiting" in self._folder.names():
-            return
-        staged = f"_staging-{uuid.uuid4().hex}"
-        dated = rows.withColumn("day", utc_date_of("arrived_at"))
-        dated.write.parquet(self._folder.path_of(staged), partitionBy="day")
-        rows.limit(0).write.parquet(self._folder.path_of(f"{staged}/day=end"))
-        self._folder.rename(staged, "waiting")
+
+        def write_days(path: str) -> None:
+            rows.withColumn("day", utc_date_of("arrived_at")).write.parquet(path, partitionBy="day")
+            rows.limit(0).write.parquet(f"{path}/day=end")
+
+        if "waiting" not in self._folder.names():
+            self._folder.create("waiting", write_days)
 
     def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
         """Give a running query the waiting deliveries, or the next few of them, and stop it."""

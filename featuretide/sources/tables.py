@@ -7,8 +7,8 @@ as Spark's own streaming checkpoints do, and one writer per table at a time.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,12 +89,9 @@ class Table:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A writer's name takes only letters, digits and _, not {writer!r}.")
 
-        staged = f"_staging/{uuid.uuid4().hex}"
+        writer = rows.select(*self.schema.names).write
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.select(*self.schema.names).write.parquet(
-                self._folder.path_of(staged), partitionBy=self.partition_by
-            )
-        self._folder.rename(staged, name)
+            self._folder.create(name, partial(writer.parquet, partitionBy=self.partition_by))
         return name
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -125,12 +122,6 @@ class SnapshotTable(Table):
     whoever looks after retention.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by)
-        self._written: list[str] = []
-
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make the rows the table's whole content, unless this load was applied before."""
         if load is None or not self.has(load):
@@ -152,12 +143,9 @@ class SnapshotTable(Table):
 
     def _supersede(self, rows: DataFrame, load: Load | None, first: int) -> None:
         # What was live until now stays, for readers that are still on it.
-        in_use = {commit.name for commit in _live(self._commits())}
-        expired = [name for name in self._written if name not in in_use]
-        self._written.append(self._commit(rows, load, first))
-        for name in expired:
-            self._folder.remove(name)
-            self._written.remove(name)
+        in_use = [commit.name for commit in _live(self._commits())]
+        name = self._commit(rows, load, first)
+        self._folder.remove_created(keep=[*in_use, name])
 
     def _paths(self, commits: Sequence[_Commit]) -> list[str]:
         return [self._folder.path_of(commit.name) for commit in commits]
@@ -193,7 +181,7 @@ class KeyedTable(SnapshotTable):
         rows = rows.select(*self.schema.names)
         live = _live(self._commits())
         if len(live) < self._fold_after:
-            self._written.append(self._commit(self._merge(rows), load))
+            self._commit(self._merge(rows), load)
             return
         sizes = [self._folder.size_of(commit.name) for commit in live]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -1)

@@ -127,7 +127,11 @@ class LiveEnrichmentJob(_MetadataJoinJob):
 def stream_affinity_temporal(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Streamed hourly affinity by the category that was in force at each event's time."""
+    """Stream hourly affinity by the category that was in force at each event's time.
+
+    Unlike with the current category, the counts then do not depend on when the job happens to run.
+    Only closed hours are in the result.
+    """
     job = TemporalAffinityJob(spark, output, options)
     job.run(USER_EVENTS.follow(spark, logs), CONTENT_METADATA.follow(spark, logs))
     return job.results.read()
@@ -136,7 +140,11 @@ def stream_affinity_temporal(
 def stream_enrich_live_metadata(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Every event with the metadata that was known on its arrival."""
+    """Enrich every event with the metadata that was known on its arrival.
+
+    No event is left out or held back. ``metadata_state`` says whether its content was ``known``,
+    ``deleted`` or still ``unknown``.
+    """
     job = LiveEnrichmentJob(spark, output, options)
     job.run(USER_EVENTS.follow(spark, logs), CONTENT_METADATA.follow(spark, logs))
     return job.results.read()

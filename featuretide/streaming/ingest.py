@@ -9,7 +9,13 @@ from featuretide.operators.decode import OK, decode_events, decode_metadata, is_
 from featuretide.operators.events import timed_events
 from featuretide.operators.metadata import ATTRIBUTES
 from featuretide.operators.rows import latest_by_key
-from featuretide.sources.logs import CONTENT_METADATA, TOPIC_MESSAGES, USER_EVENTS, LogSource
+from featuretide.sources.logs import (
+    CONTENT_METADATA,
+    EVENT_MESSAGES,
+    METADATA_MESSAGES,
+    USER_EVENTS,
+    LogSource,
+)
 from featuretide.sources.tables import KeyedTable, Load
 from featuretide.sources.unseen import DistinctTable, message_table, quarantine_table
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
@@ -117,25 +123,36 @@ class ResendFilterJob(StreamJob):
 def ingest_event_messages(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The raw event topic decoded, with each message once and its status."""
+    """Decode the raw event topic into a typed event table, and quarantine what cannot be used.
+
+    The result has every message once, with the ``status`` ``ok``, ``bad_time`` or ``malformed``.
+    """
     job = EventIngestJob(spark, output, options)
-    job.run(TOPIC_MESSAGES.follow(spark, logs))
+    job.run(EVENT_MESSAGES.follow(spark, logs))
     return job.outcomes()
 
 
 def ingest_metadata_messages(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The current contents after applying the raw metadata topic."""
+    """Apply the raw metadata topic to a table of the current contents.
+
+    A message replaces its key's whole row, and one without a value deletes it. An unreadable
+    message changes nothing and is quarantined.
+    """
     job = MetadataIngestJob(spark, output, options)
-    job.run(TOPIC_MESSAGES.follow(spark, logs))
+    job.run(METADATA_MESSAGES.follow(spark, logs))
     return job.current()
 
 
 def stream_drop_resent_events(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The event stream without the copies that producers resend."""
+    """Remove the copies that producers resend from the event stream.
+
+    A resent event has a new offset, so it would count twice in the features. Events without a valid
+    time are left out.
+    """
     job = ResendFilterJob(spark, output, options)
     job.run(USER_EVENTS.follow(spark, logs))
     return job.events.read()

@@ -234,7 +234,11 @@ class SkewMonitorJob(StreamJob):
 def stream_event_clock(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The events seen and the latest event time, which watermark lag is measured from."""
+    """Follow the event log and keep the latest event time, which watermark lag is measured from.
+
+    The result is one row. It also counts the events seen, and those skipped for want of a valid
+    time.
+    """
     job = EventClockJob(spark, output, options)
     job.run(USER_EVENTS.follow(spark, logs))
     return job.figures()
@@ -243,7 +247,11 @@ def stream_event_clock(
 def stream_health_monitor(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Freshness, late drops and watermark lag, kept current while the logs grow."""
+    """Keep freshness, late drops and watermark lag current while the logs grow.
+
+    The result is the one row of the health overview, but each log row is read only once however
+    often the figures are asked for.
+    """
     job = HealthMonitorJob(spark, output, options)
     job.run(*(log.follow(spark, logs) for log in HEALTH_LOGS))
     return job.figures()
@@ -252,7 +260,11 @@ def stream_health_monitor(
 def stream_late_event_counter(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Exact counts of late and dropped events per log partition, with its watermark."""
+    """Count late and dropped events exactly as they stream in, and keep the dropped ones.
+
+    There is a row per log partition, with its watermark. ``sliding_drops`` counts an event once for
+    each sliding window that it missed.
+    """
     job = LateEventJob(spark, output, options)
     job.run(USER_EVENTS.follow(spark, logs))
     return job.counters.read().drop("last_offset")
@@ -261,7 +273,11 @@ def stream_late_event_counter(
 def stream_skew_monitor(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """Hourly counts of the feature updates that match the batch values, differ or are pending."""
+    """Judge each feature update against the batch values as it arrives.
+
+    The verdicts are counted per feature and hour of arrival, so that an alarm need not wait for the
+    next skew report. Rewrites of a window are judged too.
+    """
     job = SkewMonitorJob(spark, output, options)
     job.fix_baseline(USER_EVENTS.read(spark, logs), CONTENT_METADATA.read(spark, logs))
     job.run(FEATURE_UPDATES.follow(spark, logs))

@@ -82,14 +82,22 @@ def replay_hours(
 def stream_user_features_with_drops(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The hourly click rate of a live stream, in which events that come too late are dropped."""
+    """Replay the hourly click rate as a live stream, in which late events are really dropped.
+
+    A backlog is read in one piece, so nothing in it is late. Feeding the log a day at a time shows
+    what Spark's own watermark does to it.
+    """
     return replay_hours(USER_EVENTS.read(spark, logs), output, options).drop("avg_dwell_time")
 
 
 def stream_sliding_user_features(
     spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
 ) -> DataFrame:
-    """The user features over hours that slide every 5 minutes, so values do not jump."""
+    """Stream the user features over hours that slide every 5 minutes.
+
+    Served values then move smoothly and do not jump on the hour. The price is twelve times as many
+    windows.
+    """
     job = UserWindowJob(spark, output, options, shape=SLIDING_HOUR)
     job.run(USER_EVENTS.follow(spark, logs))
     return job.windows.read().drop("clicks")

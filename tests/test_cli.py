@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,11 +16,13 @@ from featuretide.session import session_settings
 from featuretide.sources.kafka import KafkaTopics
 from featuretide.sources.logs import (
     CONTENT_METADATA,
+    EVENT_MESSAGES,
     EVENT_TOPIC,
     FEATURE_TOPIC,
     FEATURE_UPDATES,
     LOOKUP_REQUESTS,
     METADATA_TOPIC,
+    TOPIC_MESSAGES,
     USER_EVENTS,
     LogFiles,
 )
@@ -61,9 +64,9 @@ def test_features_are_streamed_served_and_audited(run, logs, tmp_path):
     assert [report.count(f"|{status}|") for status in ("YES", "NO", "PENDING")] == [10, 0, 2]
 
 
-def test_a_report_reads_json_and_never_overwrites_its_output(run, tmp_path, output):
+def test_a_report_reads_json_and_never_overwrites_an_export(run, tmp_path, output):
     (tmp_path / "user_events.json").write_text(json.dumps(event("10:00:00", "click"), default=str))
-    arguments = "click_rate_hourly", "--data", tmp_path, "--format", "json", "--output", output
+    arguments = "click_rate_hourly", "--data", tmp_path, "--format", "json", "--export", output
     run(*arguments)
     with pytest.raises(Exception, match="already exists"):
         run(*arguments)
@@ -131,6 +134,26 @@ def test_typed_logs_are_decoded_from_their_topics(spark, topics, logs):
         assert rows_of(stream_event_clock(spark, topics)) == bag((2, 1, millis("10:00:00")))
 
 
+@pytest.mark.parametrize(
+    ("log", "subscribed", "limit"),
+    [
+        (EVENT_MESSAGES, "user-events", "9"),
+        (CONTENT_METADATA, "content-metadata", None),
+        (TOPIC_MESSAGES, "user-events,content-metadata,feature-store", "9"),
+    ],
+)
+def test_a_stream_subscribes_to_its_own_topics_from_the_start(spark, log, subscribed, limit):
+    session = mock.MagicMock()
+    log.follow(session, KafkaTopics("broker", {"maxOffsetsPerTrigger": "9"}))
+    options = session.readStream.options.call_args.kwargs
+    assert options.pop("maxOffsetsPerTrigger", None) == limit
+    assert options == {
+        "kafka.bootstrap.servers": "broker",
+        "subscribe": subscribed,
+        "startingOffsets": "earliest",
+    }
+
+
 def test_logs_without_a_topic_come_from_files(spark, topics, logs):
     deliver(logs, LOOKUP_REQUESTS, [request(1)])
     assert LOOKUP_REQUESTS.read(spark, topics).count() == 1
