@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from featuretide.functions.columns import or_zero
 from featuretide.operators.joins import lookup_join
 from featuretide.plans.rankings import taste_profiles
-from featuretide.session import new_work_folder
+from featuretide.session import new_work_folder, session_settings
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
 # Means are cut to this many decimals, so that the order of a sum cannot change a rerun's segments.
 _MEAN_DECIMALS = 9
 
+# Every iteration runs a task per cached partition. So Spark may merge small partitions, but not so
+# far that cores stand idle.
+_COMPACT_CACHE = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 @dataclass(frozen=True)
 class _Means:
@@ -50,18 +57,19 @@ def segment_users(
     folder = new_work_folder(profiles.sparkSession, "segments")
     by_taste = Window.partitionBy("user_id").orderBy(F.desc("affinity"), "category")
     top = F.first("category").over(by_taste).alias("top_category")
-    shares = profiles.select("user_id", "events", "category", "share", top).persist()
+    with session_settings(profiles.sparkSession, _COMPACT_CACHE):
+        shares = profiles.select("user_id", "events", "category", "share", top).persist()
+    nearest, was_nearest = _nearest("costs", segments), _nearest("prior_costs", segments)
     try:
         assignment = _seed_segment(shares, segments)
         seeded = shares.withColumn("costs", F.lit(None).cast("array<double>"))
         means = _measure(seeded, assignment, assignment, segments, f"{folder}/means-0")
         for iteration in range(1, max_iterations + 1):
             priced = lookup_join(shares, means.table, ["category"])
-            nearest = _nearest("costs", segments)
             means = _measure(priced, nearest, assignment, segments, f"{folder}/means-{iteration}")
             if means.movers <= unsettled_share * means.users:
                 return _written(_members(priced, assignment), f"{folder}/members")
-            assignment = _nearest("prior_costs", segments)
+            assignment = was_nearest
         raise RuntimeError(f"The segments did not settle in {max_iterations} iterations.")
     finally:
         shares.unpersist()

@@ -89,9 +89,9 @@ class Table:
         if not _COMMIT_NAME.fullmatch(name):
             raise ValueError(f"A writer's name takes only letters, digits and _, not {writer!r}.")
 
-        writer = rows.select(*self.schema.names).write
+        write = rows.select(*self.schema.names).write.parquet
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self._folder.create(name, partial(writer.parquet, partitionBy=self.partition_by))
+            self._folder.create(name, partial(write, partitionBy=self.partition_by))
         return name
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
