@@ -26,7 +26,6 @@ from featuretide.sources.logs import (
     USER_EVENTS,
     Log,
     LogFiles,
-    declared_columns,
 )
 
 _ALL_TOPICS = f"{EVENT_TOPIC},{METADATA_TOPIC},{FEATURE_TOPIC}"
@@ -90,7 +89,7 @@ class KafkaTopics:
         )
         if log not in _DECODERS:
             return messages
-        return declared_columns(_DECODERS[log](messages).where(is_readable()), log)
+        return _DECODERS[log](messages).where(is_readable()).select(*log.columns)
 
 
 def _is_on_kafka(log: Log) -> bool:

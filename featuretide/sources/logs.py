@@ -8,6 +8,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuretide.sources.folders import Folder
+
 # The names of the three topics.
 EVENT_TOPIC = "user-events"
 METADATA_TOPIC = "content-metadata"
@@ -22,6 +24,11 @@ class Log:
     schema: str
     topic: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return [column.split()[0] for column in self.schema.split(",")]
+
     def read(self, spark: SparkSession, logs: "LogSource") -> DataFrame:
         """All that this log holds now."""
         return _reader(logs).read(spark, self)
@@ -100,9 +107,12 @@ class MissingLogError(LookupError):
 class LogFiles:
     """Logs in files. Each is ``<folder>/<name>.<file_format>`` unless ``paths`` has its name.
 
-    A log may be a file, a folder or a glob. As a stream, all files that are waiting form one
-    delivery, so no row of a backlog is late. With ``max_files``, deliveries take that many in order
-    of modification time. The metadata changelog is never held back, since events are joined to it.
+    A log may be a file, a glob or a folder with any subfolders. If those partition it by its own
+    columns, one of them has to exist when a stream starts.
+
+    As a stream, all files that are waiting form one delivery, so no row of a backlog is late. With
+    ``max_files``, deliveries take that many in order of modification time. The metadata changelog
+    is never held back, since events are joined to it.
     """
 
     folder: str | os.PathLike | None = None
@@ -120,20 +130,26 @@ class LogFiles:
 
     def read(self, spark: SparkSession, log: Log) -> DataFrame:
         """All rows of the log."""
-        rows = spark.read.load(self.path_of(log), self.file_format, log.schema)
-        return declared_columns(rows, log)
+        reader = spark.read.option("recursiveFileLookup", not self._is_partitioned(spark, log))
+        return reader.load(self.path_of(log), self.file_format, log.schema).select(*log.columns)
 
     def follow(self, spark: SparkSession, log: Log) -> DataFrame:
         """The rows of the log, and those of files that are added later."""
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        reader, path = spark.readStream, self.path_of(log)
+        if not self._is_partitioned(spark, log):
+            reader, path = reader.option("recursiveFileLookup", True), _as_glob(path)
         if self.max_files is not None and log.topic != METADATA_TOPIC:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.load(_as_glob(self.path_of(log)), self.file_format, log.schema)
-
-
-def declared_columns(rows: DataFrame, log: Log) -> DataFrame:
-    """The log's own columns, without any others such as those of partition folders."""
-    return rows.select(*(column.split()[0] for column in log.schema.split(",")))
+        return reader.load(path, self.file_format, log.schema).select(*log.columns)
+
+    def _is_partitioned(self, spark: SparkSession, log: Log) -> bool:
+        """Whether some of the log's columns are in folder names, and so not in its files."""
+        folder = Folder(spark, self.path_of(log))
+        while name := next((name for name in folder.names() if "=" in name), None):
+            if name.partition("=")[0] in log.columns:
+                return True
+            folder = Folder(spark, folder.path_of(name))
+        return False
 
 
 def _reader(logs: LogSource) -> LogReader:

@@ -23,7 +23,6 @@ from featuretide.sources.logs import (
     FEATURE_UPDATES,
     TOPIC_MESSAGES,
     USER_EVENTS,
-    declared_columns,
 )
 from tests.support.results import assert_matches_sql, bag, rows_of
 from tests.support.rows import deliver, event, frame, message, text, update
@@ -157,7 +156,7 @@ def test_validation_quarantines_each_row_with_its_first_problem(spark, output):
 def test_compacting_the_survivors_leaves_them_as_they_are(spark, awkward_logs, output):
     job = CompactionJob(spark, output)
     job.run(FEATURE_UPDATES.read(spark, awkward_logs))
-    survivors = declared_columns(job.compacted.read(), FEATURE_UPDATES)
+    survivors = job.compacted.read().select(*FEATURE_UPDATES.columns)
     assert rows_of(compact(survivors)) == bag(*((*row, 0, 0) for row in rows_of(survivors)))
 
 
