@@ -1,6 +1,6 @@
 """UTC time arithmetic on epoch seconds, which is the same in every session time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
+_EPOCH_DATE = date(1970, 1, 1)
 _STRICT_SHAPE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _LENIENT_SHAPE = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,3})?\z"
 
@@ -58,14 +59,14 @@ def utc_date_of(instant: ColumnOrName) -> Column:
     return utc_date(F.unix_seconds(instant))
 
 
-def day_number(day: date) -> int:
-    """The days from 1970 to a date."""
-    return (day - date(1970, 1, 1)).days
+def date_of_micro(micros: int) -> date:
+    """The UTC date of a number of epoch microseconds."""
+    return _EPOCH_DATE + timedelta(days=micros // (DAY * MICROS))
 
 
-def start_of_day(number: int) -> Column:
-    """The first instant of the UTC day with that number, as a constant that scans can prune by."""
-    return F.timestamp_seconds(F.lit(number * DAY))
+def last_micro_of(day: date) -> int:
+    """The last instant of a UTC date, in epoch microseconds."""
+    return ((day - _EPOCH_DATE).days + 1) * DAY * MICROS - 1
 
 
 def time_text(seconds: ColumnOrName) -> Column:

@@ -25,7 +25,7 @@ from featuretide.session import checkpointed, new_work_folder
 from featuretide.sources.logs import USER_EVENTS, LogSource
 from featuretide.sources.tables import SnapshotTable
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 SCORES_SCHEMA = (
     "log_partition bigint, log_offset bigint, is_click boolean, "
@@ -174,7 +174,7 @@ class ClickModelJob:
         )
         self.quality.replace(score_quality(self.scores.read()))
         for row in self.quality.read().collect():
-            log.info("Held-out quality: %s", row.asDict())
+            logger.info("Held-out quality: %s", row.asDict())
         return model
 
 

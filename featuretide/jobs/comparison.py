@@ -17,7 +17,7 @@ from featuretide.session import new_work_folder
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import SnapshotTable
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 BASELINE_SCHEMA = "entity_id string, feature_name string, feature_value double, computed_at string"
 REPORT_SCHEMA = (
@@ -56,13 +56,13 @@ class SkewReportJob:
         Without events, nothing is written and the result is ``None``.
         """
         if events.isEmpty():
-            log.warning("The event log is empty, so there is nothing to compare.")
+            logger.warning("The event log is empty, so there is nothing to compare.")
             return None
         judged = judge(published_windows(updates), baseline_features(events, changes))
         observation = Observation()
         self.report.replace(judged.observe(observation, *verdict_counters()))
         totals = observation.get
-        log.info("%(matches)d match, %(mismatches)d differ and %(pending)d are pending.", totals)
+        logger.info("%(matches)d match, %(mismatches)d differ and %(pending)d are pending.", totals)
         return totals
 
 

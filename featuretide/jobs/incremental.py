@@ -1,13 +1,18 @@
-"""Keep stored hourly features current without recomputing them: daily loads and refreshes."""
+"""Keep stored hourly features current without recomputing them: daily loads and refreshes.
 
-from datetime import date
+Both jobs number a load by the last arrival that it took in, in epoch microseconds. They can so run
+at any time of day, as long as a log shows its rows in order of arrival. If it may still gain rows
+that arrived earlier, stop at the last complete day with ``through``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions import measures
 from featuretide.functions.columns import or_zero, sums
-from featuretide.functions.times import day_number, start_of_day, utc_date_of
+from featuretide.functions.times import date_of_micro, last_micro_of, utc_date_of
 from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_KEY, AFFINITY_SCHEMA, hourly_affinity
 from featuretide.operators.joins import lookup_join
@@ -25,12 +30,27 @@ AFFINITY_CHANGES_SCHEMA = (
     "old_affinity bigint, new_affinity bigint, action string"
 )
 
-# Both jobs number their loads by the day of arrival, counted from 1970.
-_WRITER = "day"
+_HOUR_KEY = ["user_id", "window_start"]
+_EVENTS, _METADATA = "events", "metadata"
+
+
+def _arrived(after_us: int | None = None, until_us: int | None = None) -> Column:
+    """Whether a row arrived after one instant and by another, in a form that scans can prune by."""
+    arrived, inside = F.col("arrived_at"), F.lit(True)
+    if after_us is not None:
+        inside &= arrived > F.timestamp_micros(F.lit(after_us))
+    if until_us is not None:
+        inside &= arrived <= F.timestamp_micros(F.lit(until_us))
+    return inside
+
+
+def _last_arrival_us(log: DataFrame, through: date | None) -> int | None:
+    taken = log.where(_arrived(until_us=through and last_micro_of(through)))
+    return taken.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
 
 
 def _add_user_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "window_start").agg(
+    return rows.groupBy(*_HOUR_KEY).agg(
         *sums(*measures.USER_COUNTERS, "loads"), F.max("last_load").alias("last_load")
     )
 
@@ -44,31 +64,27 @@ class DailyLoadJob:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.hours = KeyedTable(spark, f"{output}/hours", USER_HOURS_SCHEMA, _add_user_hours)
 
-    def load_day(self, events: DataFrame, day: date) -> None:
-        """Merge the events that arrived on a finished UTC day.
-
-        Days are loaded oldest first. One that is not newer than the last changes nothing.
-        """
-        number, arrived = day_number(day), F.col("arrived_at")
-        on_day = (arrived >= start_of_day(number)) & (arrived < start_of_day(number + 1))
-        counters = user_windows(events.where(on_day)).withColumns(
-            {"loads": F.lit(1).cast("long"), "last_load": F.date_from_unix_date(F.lit(number))}
-        )
-        self.hours.upsert(counters, Load(_WRITER, number))
-
     def run(self, events: DataFrame, through: date | None = None) -> list[date]:
-        """Load the days of arrival after the last finished load, and return them.
-
-        On a log that is still growing, set ``through`` to the last day that is complete.
-        """
-        last = self.hours.last_load(_WRITER)
-        if last is not None:
-            events = events.where(F.col("arrived_at") >= start_of_day(last + 1))
-        dates = events.select(utc_date_of("arrived_at")).distinct().collect()
-        days = sorted(day for (day,) in dates if through is None or day <= through)
-        for day in days:
-            self.load_day(events, day)
-        return days
+        """Load what has arrived since the last finished load, day by day, and return the days."""
+        loaded_us = self.hours.last_load(_EVENTS)
+        waiting = events.where(_arrived(loaded_us, through and last_micro_of(through)))
+        by_day = waiting.groupBy(utc_date_of("arrived_at")).agg(F.unix_micros(F.max("arrived_at")))
+        days = sorted(by_day.collect())
+        for _, until_us in days:
+            self._load(events, loaded_us, until_us)
+            loaded_us = until_us
+        return [day for day, _ in days]
+
+    def _load(self, events: DataFrame, after_us: int | None, until_us: int) -> None:
+        day = utc_date_of(F.timestamp_micros(F.lit(until_us)))
+        counters, is_new_day = user_windows(events.where(_arrived(after_us, until_us))), F.lit(True)
+        if after_us is not None and date_of_micro(after_us) == date_of_micro(until_us):
+            # The rest of a day must not count it again for the hours that its first part touched.
+            touched = self.hours.read().where(F.col("last_load") == day)
+            counters = counters.join(touched.select(*_HOUR_KEY, "last_load"), _HOUR_KEY, "left")
+            is_new_day = F.col("last_load").isNull()
+        counted = counters.withColumns({"loads": is_new_day.cast("long"), "last_load": day})
+        self.hours.upsert(counted, Load(_EVENTS, until_us))
 
     def features(self) -> DataFrame:
         """The stored hours with their features, and the loads that contributed to each."""
@@ -88,13 +104,13 @@ def _add_affinities(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*AFFINITY_KEY).agg(*sums("affinity")).where(F.col("affinity") != 0)
 
 
-def category_moves(changes: DataFrame, known_through: int) -> DataFrame:
-    """The contents whose current category changed after the day numbered ``known_through``.
+def category_moves(changes: DataFrame, known_us: int) -> DataFrame:
+    """The contents whose current category changed with the arrivals after ``known_us``.
 
     Each has a row with ``weight`` -1 for the category that it left and +1 for the one it joined.
     """
     category = F.when(~F.col("is_tombstone"), F.col("category"))
-    old_offset = F.when(F.col("arrived_at") < start_of_day(known_through + 1), F.col("log_offset"))
+    old_offset = F.when(_arrived(until_us=known_us), F.col("log_offset"))
     sides = [
         F.struct(F.col(side).alias("category"), F.lit(weight).alias("weight"))
         for side, weight in (("old", -1), ("new", 1))
@@ -127,7 +143,7 @@ def affinity_changes(events: DataFrame, moves: DataFrame, stored: DataFrame) ->
 
 
 class AffinityRefreshJob:
-    """Keeps the stored affinities of a fixed set of events in line with changing metadata.
+    """Keeps stored affinities in line with changing metadata.
 
     ``output/affinities`` holds the counts, and ``output/changes`` the last refresh's changes.
     """
@@ -139,25 +155,30 @@ class AffinityRefreshJob:
         self.changes = SnapshotTable(spark, f"{output}/changes", AFFINITY_CHANGES_SCHEMA)
 
     def run(self, events: DataFrame, changes: DataFrame, through: date | None = None) -> None:
-        """Apply the metadata that arrived since the last refresh, up to the end of ``through``.
+        """Count new events under the metadata known so far, and then apply the new metadata.
 
-        ``through`` is by default the day of the last change. A first run begins by backfilling the
-        table as it stood the day before.
+        For a first run, the new metadata is that of the changelog's last day.
         """
-        through = through or changes.agg(utc_date_of(F.max("arrived_at"))).first()[0]
-        if through is None:
+        events_us, changes_us = (_last_arrival_us(log, through) for log in (events, changes))
+        if events_us is None or changes_us is None:
             return
-        load = Load(_WRITER, day_number(through))
-        if not self.affinities.exists():
-            before = changes.where(F.col("arrived_at") < start_of_day(load.number))
-            day_before = Load(_WRITER, load.number - 1)
-            self.affinities.replace(current_affinity(events, before), day_before)
-
-        known = changes.where(F.col("arrived_at") < start_of_day(load.number + 1))
-        moves = category_moves(known, self.affinities.last_load(_WRITER))
-        self.changes.replace(affinity_changes(events, moves, self.affinities.read()), load)
-        shift = F.col("new_affinity") - F.col("old_affinity")
-        self.affinities.upsert(self.changes.read().withColumn("affinity", shift), load)
+        table = self.affinities
+        if not table.exists():
+            day_before = date_of_micro(changes_us) - timedelta(days=1)
+            table.upsert(table.empty(), Load(_METADATA, last_micro_of(day_before)))
+        known_us = table.last_load(_METADATA)
+
+        new_events = events.where(_arrived(table.last_load(_EVENTS), events_us))
+        known = changes.where(_arrived(until_us=known_us))
+        table.upsert(current_affinity(new_events, known), Load(_EVENTS, events_us))
+
+        if changes_us > known_us:
+            counted = events.where(_arrived(until_us=table.last_load(_EVENTS)))
+            moves = category_moves(changes.where(_arrived(until_us=changes_us)), known_us)
+            self.changes.replace(affinity_changes(counted, moves, table.read()))
+            shift = F.col("new_affinity") - F.col("old_affinity")
+            shifts = self.changes.read().withColumn("affinity", shift)
+            table.upsert(shifts, Load(_METADATA, changes_us))
 
 
 def incremental_feature_merge(

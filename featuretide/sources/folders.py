@@ -21,9 +21,13 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the entries, sorted."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         apache = self._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._root))

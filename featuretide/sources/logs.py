@@ -1,5 +1,6 @@
 """The logs around the feature store, with their declared schemas, and how to read them."""
 
+import logging
 import os
 import re
 from collections.abc import Mapping
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featuretide.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
+_GLOB_SYNTAX = re.compile(r"[*?\[{]")
+
 # The names of the three topics.
 EVENT_TOPIC = "user-events"
 METADATA_TOPIC = "content-metadata"
@@ -136,6 +141,8 @@ class LogFiles:
     def follow(self, spark: SparkSession, log: Log) -> DataFrame:
         """The rows of the log, and those of files that are added later."""
         reader, path = spark.readStream, self.path_of(log)
+        if not _GLOB_SYNTAX.search(path) and not Folder(spark, path).exists():
+            logger.warning("%s does not exist yet, so its stream starts out empty.", path)
         if not self._is_partitioned(spark, log):
             reader, path = reader.option("recursiveFileLookup", True), _as_glob(path)
         if self.max_files is not None and log.topic != METADATA_TOPIC:
@@ -158,7 +165,7 @@ def _reader(logs: LogSource) -> LogReader:
 
 def _as_glob(path: str) -> str:
     """The path as a pattern. A file stream refuses a single file unless a pattern matches it."""
-    if re.search(r"[*?\[{]", path):
+    if _GLOB_SYNTAX.search(path):
         return path
     parent, slash, name = path.rstrip("/").rpartition("/")
     escaped = name.replace(",", "\\,")

@@ -19,7 +19,7 @@ class DailyReplay:
     def __init__(self, spark: SparkSession, path: str, log: Log) -> None:
         self._folder = Folder(spark, path)
         self._waiting = Folder(spark, self._folder.path_of("waiting"))
-        self.stream = log.follow(spark, LogFiles(paths={log.name: self._folder.path_of("inbox")}))
+        self.stream = log.follow(spark, LogFiles(paths={log.name: self._folder.path_of("inbox/*")}))
 
     def prepare(self, rows: DataFrame) -> None:
         """Cut the rows into deliveries, unless an earlier run has done so.

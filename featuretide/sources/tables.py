@@ -136,14 +136,14 @@ class SnapshotTable(Table):
         return self._paths(_live(self._commits()))
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need."""
+        """The folders that neither new readers nor writers need any more."""
         commits = self._commits()
-        live = _live(commits)
-        return self._paths([commit for commit in commits if commit not in live])
+        needed = _needed(commits)
+        return self._paths([commit for commit in commits if commit.name not in needed])
 
     def _supersede(self, rows: DataFrame, load: Load | None, first: int) -> None:
         # What was live until now stays, for readers that are still on it.
-        in_use = [commit.name for commit in _live(self._commits())]
+        in_use = _needed(self._commits())
         name = self._commit(rows, load, first)
         self._folder.remove_created(keep=[*in_use, name])
 
@@ -195,6 +195,12 @@ class KeyedTable(SnapshotTable):
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
 
+def _needed(commits: Sequence[_Commit]) -> set[str]:
+    """The names of the live commits, and of each writer's last, by which it resumes."""
+    last_of_writer = {commit.load.writer: commit for commit in commits}
+    return {commit.name for commit in (*_live(commits), *last_of_writer.values())}
+
+
 def _live(commits: Sequence[_Commit]) -> list[_Commit]:
     """The commits whose place no later one has taken."""
     live: list[_Commit] = []

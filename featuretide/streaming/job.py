@@ -101,7 +101,7 @@ class StreamJob(ABC):
 
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait until it ends."""
-        await_all([self.start(*streams)])
+        run_together({self: streams})
 
     def _deliver_once(self, batch: DataFrame, batch_id: int) -> None:
         load = Load(self.name, batch_id)
@@ -129,10 +129,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+def run_together(jobs: Mapping[StreamJob, Sequence[DataFrame]]) -> None:
+    """Run jobs on their streams until all have ended. If one fails, stop the others and raise."""
+    queries: list[StreamingQuery] = []
     try:
-        running = list(queries)
+        for job, streams in jobs.items():
+            queries.append(job.start(*streams))
+        running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from bisect import bisect
 from datetime import date
 
 from featuretide.jobs.comparison import SkewReportJob, batch_feature_baseline, skew_report
@@ -12,7 +13,12 @@ from featuretide.jobs.feature_log import (
     compact,
     feature_message_encode,
 )
-from featuretide.jobs.incremental import AffinityRefreshJob, DailyLoadJob
+from featuretide.jobs.incremental import (
+    AffinityRefreshJob,
+    DailyLoadJob,
+    incremental_feature_merge,
+    recategorized_affinity_refresh,
+)
 from featuretide.jobs.incremental_sql import INCREMENTAL_FEATURE_MERGE
 from featuretide.jobs.repair import RepairJob, feature_repair
 from featuretide.plans.backfill_sql import CATEGORY_AFFINITY_CURRENT
@@ -24,8 +30,9 @@ from featuretide.sources.logs import (
     TOPIC_MESSAGES,
     USER_EVENTS,
 )
+from tests.support.awkward import awkward_rows
 from tests.support.results import assert_matches_sql, bag, rows_of
-from tests.support.rows import deliver, event, frame, message, text, update
+from tests.support.rows import at, deliver, event, frame, message, text, update
 
 
 def test_a_rerun_replaces_the_baseline_and_needs_no_metadata(spark, logs, output):
@@ -102,7 +109,7 @@ def test_daily_loads_resume_and_need_no_earlier_events(spark, awkward_logs, outp
     assert DailyLoadJob(spark, output).run(events, through=first) == [first]
 
     job = DailyLoadJob(spark, output)
-    job.load_day(events, first)
+    assert job.run(events, through=first) == []
     later = events.where("arrived_at >= TIMESTAMP '2025-03-09 00:00:00Z'")
     assert job.run(later) == [second, date(2025, 3, 10)]
     assert job.run(events) == []
@@ -118,6 +125,30 @@ def test_refreshes_bring_the_stored_affinities_to_the_current_ones(spark, awkwar
     assert_matches_sql(job.affinities.read(), CATEGORY_AFFINITY_CURRENT, awkward_logs)
 
 
+def growing(folder, *logs):
+    """Let the logs arrive in three parts, which are cut in the middle of a day."""
+    rows = awkward_rows(seed=3)
+    cuts = [at("2025-03-09T06:00:00Z"), at("2025-03-09T14:00:00Z")]
+    for part in range(3):
+        for log in logs:
+            arrived = [row for row in rows[log] if bisect(cuts, row["arrived_at"]) == part]
+            deliver(folder, log, arrived)
+        yield
+
+
+def test_loads_may_run_in_the_middle_of_a_day(spark, logs, output):
+    for _ in growing(logs, USER_EVENTS):
+        hours = incremental_feature_merge(spark, logs, output)
+        assert_matches_sql(hours, INCREMENTAL_FEATURE_MERGE, logs)
+
+
+def test_refreshes_keep_up_while_both_logs_grow(spark, logs, output):
+    for _ in growing(logs, USER_EVENTS, CONTENT_METADATA):
+        recategorized_affinity_refresh(spark, logs, output)
+        stored = AffinityRefreshJob(spark, output).affinities.read()
+        assert_matches_sql(stored, CATEGORY_AFFINITY_CURRENT, logs)
+
+
 def test_draining_again_changes_nothing(spark, output):
     fields = {"entity_id": "u", "feature_name": "click_rate", "computed_at": "noon"}
     values = [{**fields, "feature_value": "0.1"}, {**fields, "feature_value": 2}, '{"cut', "{}"]

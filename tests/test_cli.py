@@ -89,6 +89,7 @@ def test_the_watermark_delay_can_be_chosen(run, logs, output):
     ("arguments", "complaint"),
     [
         (["late_events"], "No location was given for user_events"),
+        (["stream_feature_job", "--output", "unused", "--user-events", "x"], "content_metadata."),
         (["wire_feature_job", "--output", "unused", "--publish"], "--publish needs --kafka"),
     ],
 )

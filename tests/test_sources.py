@@ -29,6 +29,11 @@ def test_a_log_may_be_a_folder_a_glob_or_a_file(spark, tmp_path, pattern):
     assert rows_of(stream_event_clock(spark, logs)) == CLOCK
 
 
+def test_a_stream_warns_of_a_log_that_is_not_there_yet(spark, tmp_path, caplog):
+    assert rows_of(stream_event_clock(spark, tmp_path)) == bag((0, 0, 0))
+    assert "user_events.parquet does not exist yet" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("subfolder", "columns"), [("2025/03", []), ("", ["day"]), ("", ["day", "log_partition"])]
 )

@@ -78,6 +78,16 @@ def test_folding_takes_in_the_oldest_folder_once_it_is_outgrown(spark, output):
     assert rows_of(table.read()) == bag((0, 4), (1, 4))
 
 
+def test_retention_spares_the_commit_by_which_a_writer_resumes(spark, output):
+    table = SnapshotTable(spark, output, SCHEMA)
+    table.replace(ones(spark, 1), Load("a", 5))
+    (marker,) = table.live_folders()
+    for number in range(3):
+        table.replace(ones(spark, 1), Load("b", number))
+    assert table.last_load("a") == 5
+    assert marker not in table.superseded()
+
+
 def test_folder_names_may_hold_spaces_and_commas(spark, output):
     table = AppendTable(spark, str(Path(output) / "a, b"), SCHEMA)
     table.append(ones(spark, 1), Load("a", 7))
