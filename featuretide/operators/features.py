@@ -1,4 +1,4 @@
-"""All four features from one scan of the events and one shuffle.
+"""All four features from a single aggregate over the events.
 
 Every feature is a function of two sums. So an event is expanded into *terms*, one for each feature
 window that it falls in, holding what it adds to that window's numerator and denominator. A single

@@ -84,7 +84,7 @@ ALL_LOGS = (
     LOOKUP_REQUESTS,
 )
 
-# The raw log as a job asks for it that decodes one topic. A source may leave the others out.
+# The raw log for a job that decodes just one topic. A source may leave the other topics out.
 EVENT_MESSAGES = replace(TOPIC_MESSAGES, topic=EVENT_TOPIC)
 METADATA_MESSAGES = replace(TOPIC_MESSAGES, topic=METADATA_TOPIC)
 FEATURE_MESSAGES = replace(TOPIC_MESSAGES, topic=FEATURE_TOPIC)
