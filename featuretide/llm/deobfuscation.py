@@ -10,6 +10,7 @@ import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -72,7 +73,7 @@ class CharacterModel:
         self._probabilities = Memo(self._probability, _CACHED)
 
     def __reduce__(self) -> tuple:
-        return CharacterModel, (self._grams.obj, self._totals.obj)
+        return _worker_model, (self._grams.tobytes(), self._totals.tobytes())
 
     def cost(self, context: str, character: str) -> float:
         """The cost of a letter, or of a space for the word's end, after up to four characters."""
@@ -122,7 +123,7 @@ def restore_documents(docs: DataFrame, model: CharacterModel) -> DataFrame:
 
 
 class Restorer:
-    """Decodes texts under a model. Broadcast, its caches last as long as a worker does."""
+    """Decodes texts under a model. All copies that reach a worker share their caches."""
 
     def __init__(self, model: CharacterModel) -> None:
         self._model = model
@@ -130,7 +131,7 @@ class Restorer:
         self._decoded = Memo(self._decode, _CACHED)
 
     def __reduce__(self) -> tuple:
-        return Restorer, (self._model,)
+        return _worker_restorer, (self._model,)
 
     def restore(self, text: str) -> str:
         """The likeliest plain form of a text in lower case."""
@@ -185,10 +186,20 @@ class Restorer:
         return cost, state
 
 
+@lru_cache(maxsize=1)
+def _worker_model(grams: bytes, totals: bytes) -> CharacterModel:
+    return CharacterModel(np.frombuffer(grams, np.int64), np.frombuffer(totals, np.int64))
+
+
+@lru_cache(maxsize=1)
+def _worker_restorer(model: CharacterModel) -> Restorer:
+    return Restorer(model)
+
+
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of equal characters, its possible readings with their channel costs."""
     word_end = len(stretch.rstrip("".join(symbol for symbol in LEET if not symbol.isdigit())))
-    position = 0
+    padded, position = f" {stretch} ", 0
     for character, run in groupby(stretch):
         size = sum(1 for _ in run)
         arcs = []
@@ -196,7 +207,8 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
             letters, substitution = character, 0.0
         else:
             letters, substitution = LEET.get(character, ""), _SUBSTITUTION_COST
-            innocent = character in " .-_" or position >= word_end
+            alone = padded[position] == padded[position + size + 1] == " "
+            innocent = character in " .-_" or alone or position >= word_end
             arcs.append((character * size, 0.0 if innocent else _STRAY_SYMBOL_COST))
             if character in SEPARATORS:
                 arcs.append(("", _SEPARATION_COST))

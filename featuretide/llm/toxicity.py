@@ -18,16 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.llm.batches import Batches, map_batches, text_batches, text_function
-from featuretide.llm.corpus import uniform_draw, whole_text
+from featuretide.llm.corpus import materialised, uniform_draw, whole_text
 from featuretide.llm.deobfuscation import Restorer, fit_character_model
 from featuretide.llm.words import letter_runs
+from featuretide.operators.rows import table_wide
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 # The weight that every text has, which stands for toxicity that no term explains.
 _LEAK = 0.01
-_SWEEPS = 30
+# One term alone scores at most 0.78, so insults that mostly come together each get a weight.
+_MAX_WEIGHT = 1.5
+# A stem also matches words that no example has, and so costs as much as this many whole words.
+_STEM_PENALTY = 5
+# It is considered only if this many different words of toxic examples begin with it.
+_STEM_WORDS = 3
+_SWEEPS = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,13 +57,15 @@ def fit_toxicity_model(
     *,
     max_examples: int = 40_000,
     max_terms: int = 5_000,
-    penalty: float = 0.25,
+    min_evidence: float = 8.0,
+    penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn the language from all texts, and the weights from ``labels`` (``doc_id``, ``toxic``).
 
-    The weights are fitted on at most ``max_examples`` labelled ids, drawn by a hash, and for the
-    ``max_terms`` terms that lean most towards toxic texts. Null labels and labels without a
-    document are ignored, and an id that is labelled both ways is toxic. Without toxic examples the
+    The weights are fitted on at most ``max_examples`` labelled ids, drawn by a hash. They go to the
+    ``max_terms`` terms that lean most towards toxic texts, of those for which the log likelihood
+    ratio against chance is ``min_evidence``. Null labels and labels without a document are ignored,
+    and an id that is labelled both ways is toxic. Unless there are examples of both kinds, the
     model finds every text clean.
     """
     restorer = Restorer(fit_character_model(docs))
@@ -70,7 +79,7 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
     examples = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    candidates = _candidate_terms(examples, shared, max_terms)
+    candidates = _candidate_terms(examples, shared, max_terms, min_evidence)
     terms = candidates["term"].combine_chunks()
 
     def list_terms(batches: Batches) -> Iterator[list]:
@@ -82,7 +91,8 @@ def fit_toxicity_model(
     uses = uses.distinct().toArrow().sort_by([("term", "ascending"), ("doc_id", "ascending")])
     _, rows = np.unique(uses["doc_id"].to_numpy(), return_inverse=True)
     users = np.split(rows, np.searchsorted(uses["term"].to_numpy(), np.arange(1, len(terms))))
-    weights = _fit_weights(users[: len(terms)], candidates["clean"].to_numpy() + penalty)
+    penalties = penalty * np.where(pc.ends_with(terms, " "), 1, _STEM_PENALTY)
+    weights = _fit_weights(users[: len(terms)], candidates["clean"].to_numpy() + penalties)
     return ToxicityModel(restorer, terms.filter(pa.array(weights > 0)), weights[weights > 0])
 
 
@@ -124,21 +134,35 @@ def _occurrences(
     return pairs >> 32, pairs & 0xFFFFFFFF, terms
 
 
-def _candidate_terms(examples: DataFrame, restorer: Broadcast, max_terms: int) -> pa.Table:
+def _candidate_terms(
+    examples: DataFrame, restorer: Broadcast, max_terms: int, min_evidence: float
+) -> pa.Table:
     """The terms that several toxic examples use, best first, with their ``clean`` examples."""
 
     def tally(batches: Batches) -> Iterator[list]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, 2 << 20):
             rows, found, terms = _occurrences(restorer.value.restore_all(batch["text"]))
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             yield [terms, *(np.bincount(found[side], None, len(terms)) for side in (toxic, ~toxic))]
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    return (
+    counts = materialised(
         map_batches(examples, tally, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= 2) & (toxic > clean))
+    )
+    chance = table_wide(counts, (F.sum(toxic) + 1) / (F.sum(toxic + clean) + 2))
+    evidence = sum(
+        uses * F.log(F.greatest(uses, F.lit(1)) / (toxic + clean) / share)
+        for uses, share in ((toxic, chance), (clean, 1 - chance))
+    )
+    is_word = F.col("term").endswith(" ")
+    stems = F.array(*(F.substring("term", 1, length) for length in _STEM_LENGTHS))
+    families = counts.where(is_word & (toxic > clean)).select(F.explode(stems).alias("term"))
+    return (
+        counts.where((toxic > F.greatest(clean, F.lit(1))) & (evidence >= min_evidence))
+        .join(families.groupBy("term").count(), "term", "left")
+        .where(is_word | (F.col("count") >= _STEM_WORDS))
         .orderBy(F.desc(toxic / (clean + 1)), F.length("term"), "term")
         .limit(max_terms)
         .toArrow()
@@ -157,7 +181,7 @@ def _fit_weights(users: list[np.ndarray], costs: np.ndarray) -> np.ndarray:
         before = weights.copy()
         for term, rows in enumerate(users):
             others = sums[rows] - weights[term]
-            weights[term] = _best_weight(np.exp(-others), costs[term])
+            weights[term] = min(_best_weight(np.exp(-others), costs[term]), _MAX_WEIGHT)
             sums[rows] = others + weights[term]
         if np.allclose(weights, before, atol=0.01):
             break
