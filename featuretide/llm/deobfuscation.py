@@ -43,7 +43,9 @@ SEPARATORS = " .-_*"
 _SUBSTITUTION_COST = 2.0
 _REPETITION_COST = 2.0
 _SEPARATION_COST = 1.0
+# A digit or symbol that is meant as itself is rare inside a word, and less so between spaces.
 _STRAY_SYMBOL_COST = 7.0
+_LONE_SYMBOL_COST = 3.0
 
 _BACK_OFF = 0.2
 _UNSEEN_PROBABILITY = 1e-3
@@ -199,7 +201,7 @@ def _worker_restorer(model: CharacterModel) -> Restorer:
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of equal characters, its possible readings with their channel costs."""
     word_end = len(stretch.rstrip("".join(symbol for symbol in LEET if not symbol.isdigit())))
-    padded, position = f" {stretch} ", 0
+    padded, is_spaced, position = f" {stretch} ", " " in stretch, 0
     for character, run in groupby(stretch):
         size = sum(1 for _ in run)
         arcs = []
@@ -207,9 +209,10 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
             letters, substitution = character, 0.0
         else:
             letters, substitution = LEET.get(character, ""), _SUBSTITUTION_COST
-            alone = padded[position] == padded[position + size + 1] == " "
-            innocent = character in " .-_" or alone or position >= word_end
-            arcs.append((character * size, 0.0 if innocent else _STRAY_SYMBOL_COST))
+            alone = is_spaced and padded[position] == padded[position + size + 1] == " "
+            is_punctuation = character in " .-_" or position >= word_end
+            oddity = _LONE_SYMBOL_COST if alone else _STRAY_SYMBOL_COST
+            arcs.append((character * size, 0.0 if is_punctuation else oddity))
             if character in SEPARATORS:
                 arcs.append(("", _SEPARATION_COST))
         for letter in letters:
