@@ -27,6 +27,7 @@ def as_of_join(
     value: Column,
     name: str,
     max_ranges: int = MAX_RANGES,
+    questions: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the key's versions with ``since <= at``.
 
@@ -36,6 +37,8 @@ def as_of_join(
     A key's versions become disjoint validity ranges, so ``rows`` is joined once and never sorted by
     key and time. For a crowded key that would pair too many rows with too many ranges. It gets an
     answer for each instant that is asked about instead, and its rows are joined on that instant.
+    Those instants are read off ``questions``, a cheaper frame with all the keys and times of
+    ``rows``, if there is one.
     """
     asked = rows.withColumn("_at", at)
     history = versions.select(*keys, since.alias("_from"), value.alias(name))
@@ -43,16 +46,19 @@ def as_of_join(
 
     key_hash = F.xxhash64(*keys)
     sizes = history.groupBy(key_hash.alias("_crowded")).count()
-    crowded = checkpointed(sizes.where(F.col("count") > max_ranges).drop("count"))
+    crowded = sizes.where(F.col("count") > max_ranges).drop("count")
     crowded_keys = crowded.count()
     if crowded_keys == 0:
         return _join_ranges(asked, _ranges(history, keys, name), keys).select(*rows.columns, name)
 
-    crowded, is_crowded = broadcast_if_few(crowded, crowded_keys), F.col("_crowded").isNotNull()
+    crowded = broadcast_if_few(checkpointed(crowded), crowded_keys)
+    is_crowded = F.col("_crowded").isNotNull()
+    questions = asked if questions is None else questions.withColumn("_at", at)
+    questions = questions.join(crowded, key_hash == F.col("_crowded"), "left_semi")
     asked = asked.join(crowded, key_hash == F.col("_crowded"), "left")
     history = history.join(crowded, key_hash == F.col("_crowded"), "left")
     ranges = _ranges(history.where(~is_crowded), keys, name)
-    answers = _answers(history.where(is_crowded), asked.where(is_crowded), keys, name)
+    answers = _answers(history.where(is_crowded), questions, keys, name)
     return _join_ranges(
         asked.withColumn("_instant", F.when(is_crowded, F.col("_at")).otherwise(0)),
         stacked(ranges.withColumn("_instant", F.lit(0)), answers),

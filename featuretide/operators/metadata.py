@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from featuretide.functions.times import epoch_seconds
 from featuretide.operators.as_of import as_of_join
 from featuretide.operators.joins import lookup_join
-from featuretide.operators.rows import latest_by_key, with_column_once
+from featuretide.operators.rows import latest_by_key, stacked, with_column_once
+from featuretide.session import checkpointed
 
 ATTRIBUTES = ("category", "creator_id", "publish_timestamp")
 
+_BEFORE_ALL_TIMES_S = -(2**50)
+
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """Each content's highest-offset row, a tombstone too, and its number of ``changes``."""
@@ -69,3 +72,34 @@ def with_version(timed: DataFrame, changes: DataFrame) -> DataFrame:
         value=F.struct("version_s", "log_offset", "category", "creator_id"),
         name="version",
     )
+
+
+def with_both_categories(
+    timed: DataFrame, changes: DataFrame, questions: DataFrame | None = None
+) -> DataFrame:
+    """Add the last published ``latest_category``, and the ``then_category`` at ``event_s``.
+
+    Every version carries its content's latest category, as does a blank one from before all others,
+    so the events are joined only once. ``questions`` is passed on to :func:`as_of_join`.
+    """
+    latest = published_metadata(changes).select("content_id", F.col("category").alias("latest"))
+    latest = latest.where(F.col("latest").isNotNull())
+    versions = stacked(
+        lookup_join(dated_versions(changes), latest, ["content_id"]),
+        latest.withColumn("version_s", F.lit(_BEFORE_ALL_TIMES_S)),
+    )
+    fields = ["version_s", "log_offset", "category", "latest"]
+    return as_of_join(
+        timed,
+        checkpointed(versions.select("content_id", *fields)),
+        ["content_id"],
+        at=F.col("event_s"),
+        since=F.col("version_s"),
+        value=F.struct(*fields),
+        name="version",
+        questions=questions,
+    ).select(
+        *timed.columns,
+        F.col("version.latest").alias("latest_category"),
+        F.col("version.category").alias("then_category"),
+    )

@@ -18,7 +18,7 @@ from featuretide.operators.features import (
     expand_terms,
     feature_value,
 )
-from featuretide.operators.metadata import published_metadata, with_category, with_version
+from featuretide.operators.metadata import with_both_categories
 from featuretide.operators.watermarks import is_on_time, with_missed_end
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 
@@ -59,7 +59,7 @@ def _without(terms: DataFrame, is_lost: Column, count_name: str, value_name: str
 
 def skew_from_versions(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The hourly affinities that differ between the latest category and that of the time."""
-    categorized = _with_both_categories(timed_events(events, "user_id", "content_id"), changes)
+    categorized = with_both_categories(timed_events(events, "user_id", "content_id"), changes)
     category, latest, then = F.col("category"), F.col("latest_category"), F.col("then_category")
     return (
         categorized.withColumn("category", F.explode(F.array(latest, F.nullif(then, latest))))
@@ -81,7 +81,8 @@ def attribute_causes(
     From *batch* (all events, latest category) to *temporal* (all events, category of the time)
     only the metadata changes. From there to *streamed* only the late events go.
     """
-    categorized = _with_both_categories(with_missed_end(timed_events(events), delay_s), changes)
+    timed = timed_events(events)
+    categorized = with_both_categories(with_missed_end(timed, delay_s), changes, questions=timed)
     latest, then = F.col("latest_category"), F.col("then_category")
     terms = expand_terms(
         categorized,
@@ -112,15 +113,6 @@ def attribute_causes(
     )
 
 
-def _with_both_categories(timed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the content's ``latest_category`` and its ``then_category`` at the event's time."""
-    return (
-        with_version(with_category(timed, published_metadata(changes)), changes)
-        .withColumnRenamed("category", "latest_category")
-        .withColumn("then_category", F.col("version.category"))
-    )
-
-
 def archive_boundary_skew(spark: SparkSession, logs: LogSource) -> DataFrame:
     """Measure the skew that a batch job causes by reading the log one day of arrival at a time.
 
