@@ -38,12 +38,22 @@ QUALITY_SCHEMA = (
 
 HOLD_OUT_S = 48 * HOUR
 
-# Examples are pooled on a grid of inputs for learning, and on a grid of scores for the ROC curve.
-_INPUT_DECIMALS = 2
-_SCORE_STEPS = 10_000
 _MAX_LOGIT = 30.0
 
 
+@dataclass(frozen=True)
+class Resolution:
+    """How finely the job tells values apart. Every example counts, whatever these are.
+
+    Dwell times are scaled to 0 to 1 and clamped at ``max_dwell_ms``. Inputs are rounded to
+    ``input_decimals`` for learning, and the ROC curve has ``score_steps`` steps.
+    """
+
+    max_dwell_ms: int = VIEW_DWELL_MS[1]
+    input_decimals: int = 2
+    score_steps: int = 10_000
+
+
 @dataclass(frozen=True)
 class ClickModel:
     """A logistic regression on the click rate and the scaled average dwell time."""
@@ -57,14 +67,14 @@ class ClickModel:
         return 1 / (1 + F.exp(-logit))
 
 
-def hourly_inputs(events: DataFrame) -> DataFrame:
+def hourly_inputs(events: DataFrame, max_dwell_ms: int = Resolution.max_dwell_ms) -> DataFrame:
     """Per user and hour, the model's inputs from all events and from those that came on time."""
     hour_end = HOURLY.first_end("event_s")
 
     def inputs(counted: Column) -> Column:
         total = {name: F.sum(F.when(counted, F.col(name))) for name in measures.USER_COUNTERS}
         dwell = measures.avg_dwell_time(total["dwell_sum"], total["dwell_count"])
-        scaled_dwell = F.least(F.greatest(dwell / VIEW_DWELL_MS[1], F.lit(0.0)), F.lit(1.0))
+        scaled_dwell = F.least(F.greatest(dwell / max_dwell_ms, F.lit(0.0)), F.lit(1.0))
         rate = measures.click_rate(total["clicks"], total["events"])
         return F.when(total["events"] > 0, F.array(rate, scaled_dwell))
 
@@ -81,7 +91,9 @@ def hourly_inputs(events: DataFrame) -> DataFrame:
     )
 
 
-def labelled_examples(events: DataFrame, hold_out_s: int = HOLD_OUT_S) -> DataFrame:
+def labelled_examples(
+    events: DataFrame, hold_out_s: int = HOLD_OUT_S, max_dwell_ms: int = Resolution.max_dwell_ms
+) -> DataFrame:
     """The events whose user was active in the hour before, with that hour's inputs.
 
     Those that arrived in the last ``hold_out_s`` seconds of the log are ``held_out``.
@@ -94,16 +106,17 @@ def labelled_examples(events: DataFrame, hold_out_s: int = HOLD_OUT_S) -> DataFr
             "held_out": F.col("arrived_at") > table_wide(events, split),
         }
     )
-    return lookup_join(candidates, checkpointed(hourly_inputs(events)), ["user_id", "hour_end"])
+    inputs = checkpointed(hourly_inputs(events, max_dwell_ms))
+    return lookup_join(candidates, inputs, ["user_id", "hour_end"])
 
 
-def learn(examples: DataFrame) -> ClickModel:
+def learn(examples: DataFrame, input_decimals: int = Resolution.input_decimals) -> ClickModel:
     """Fit the model to the batch inputs of all the examples.
 
     They are first pooled into weighted grid cells, so the log is read once however long the fit
     iterates. An L1 penalty that fades with their number drops an input that shows only noise.
     """
-    cell = F.array(*(F.round(F.col("batch_inputs")[i], _INPUT_DECIMALS) for i in range(2)))
+    cell = F.array(*(F.round(F.col("batch_inputs")[i], input_decimals) for i in range(2)))
     cells = checkpointed(
         examples.groupBy(cell.alias("cell"), F.col("is_click").cast("double").alias("label")).agg(
             F.count("*").alias("weight")
@@ -121,14 +134,14 @@ def learn(examples: DataFrame) -> ClickModel:
     return ClickModel(intercept, tuple(map(float, fitted.coefficients)))
 
 
-def score_quality(scores: DataFrame) -> DataFrame:
+def score_quality(scores: DataFrame, score_steps: int = Resolution.score_steps) -> DataFrame:
     """Log loss and area under the ROC curve, once for batch and once for streamed features."""
     score, is_click = F.col("score"), F.col("is_click")
     steps = (
         scores.withColumnsRenamed({"batch_score": "batch", "stream_score": "stream"})
         .unpivot("is_click", ["batch", "stream"], "features", "score")
         .where(score.isNotNull())
-        .groupBy("features", F.floor(score * _SCORE_STEPS).alias("step"))
+        .groupBy("features", F.floor(score * score_steps).alias("step"))
         .agg(
             F.count_if(is_click).alias("hits"),
             F.count_if(~is_click).alias("misses"),
@@ -156,14 +169,17 @@ def score_quality(scores: DataFrame) -> DataFrame:
 class ClickModelJob:
     """Writes the held-out scores to ``output/scores`` and their quality to ``output/quality``."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, resolution: Resolution = Resolution()
+    ) -> None:
+        self._resolution = resolution
         self.scores = SnapshotTable(spark, f"{output}/scores", SCORES_SCHEMA)
         self.quality = SnapshotTable(spark, f"{output}/quality", QUALITY_SCHEMA)
 
     def run(self, events: DataFrame) -> ClickModel:
         """Learn, score and report. A rerun replaces both tables."""
-        examples = labelled_examples(events)
-        model = learn(examples.where(~F.col("held_out")))
+        examples = labelled_examples(events, max_dwell_ms=self._resolution.max_dwell_ms)
+        model = learn(examples.where(~F.col("held_out")), self._resolution.input_decimals)
         self.scores.replace(
             examples.where("held_out").withColumns(
                 {
@@ -172,7 +188,7 @@ class ClickModelJob:
                 }
             )
         )
-        self.quality.replace(score_quality(self.scores.read()))
+        self.quality.replace(score_quality(self.scores.read(), self._resolution.score_steps))
         for row in self.quality.read().collect():
             logger.info("Held-out quality: %s", row.asDict())
         return model

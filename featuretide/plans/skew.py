@@ -130,14 +130,16 @@ def estimate_skew(
     """Each feature's mismatch rate among a random share of its published windows.
 
     A window is drawn by a hash of its key. The batch side can therefore draw the same windows
-    before its shuffle, and aggregates only that share of the terms.
+    before its shuffle, and aggregates only that share of the terms. Only drawn windows are joined.
     """
     drawn = window_values(batch_terms(events, changes).where(_is_drawn(rate, seed)))
     compared = F.col("matches") + F.col("mismatches")
+    keys = published_windows(updates).select("feature_name")
+    sample = published_windows(with_window_end(updates).where(_is_drawn(rate, seed)))
     return (
-        judge(published_windows(updates), drawn)
+        stacked(keys, judge(sample, drawn).select("feature_name", "status"))
         .groupBy("feature_name")
-        .agg(F.count("*").alias("published_keys"), *verdict_counters())
+        .agg(F.count_if(F.col("status").isNull()).alias("published_keys"), *verdict_counters())
         .select(
             "feature_name",
             "published_keys",
