@@ -1,5 +1,7 @@
 """Spark sessions, temporary settings and the shared folder for intermediate data."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -52,7 +54,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, may do without the setting.
+    Only a local session, whose executors share one disk, may do without the setting. It gets a
+    temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -60,7 +63,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="featuretide-"))
+    own = tempfile.mkdtemp(prefix="featuretide-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
