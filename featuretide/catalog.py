@@ -77,7 +77,11 @@ from featuretide.plans.skew_causes import (
     skew_cause_attribution,
 )
 from featuretide.streaming.enrich import stream_affinity_temporal, stream_enrich_live_metadata
-from featuretide.streaming.features import stream_batch_parity, stream_feature_job
+from featuretide.streaming.features import (
+    stream_batch_parity,
+    stream_feature_job,
+    stream_progress_metrics,
+)
 from featuretide.streaming.ingest import (
     ingest_event_messages,
     ingest_metadata_messages,
@@ -89,13 +93,12 @@ from featuretide.streaming.monitors import (
     stream_late_event_counter,
     stream_skew_monitor,
 )
-from featuretide.streaming.progress import stream_progress_metrics
 from featuretide.streaming.serving import stream_current_engagement, stream_feature_snapshot
 from featuretide.streaming.user_windows import (
     stream_sliding_user_features,
     stream_user_features_with_drops,
 )
-from featuretide.streaming.wire import wire_feature_job
+from featuretide.streaming.wire import stream_publish_and_serve, wire_feature_job, wire_job_health
 
 REPORTS = (
     click_rate_hourly,
@@ -164,7 +167,9 @@ BATCH_JOBS = (
 
 STREAMING_JOBS = (
     stream_feature_job,
+    stream_publish_and_serve,
     wire_feature_job,
+    wire_job_health,
     stream_batch_parity,
     stream_user_features_with_drops,
     stream_sliding_user_features,
@@ -182,6 +187,4 @@ STREAMING_JOBS = (
     stream_progress_metrics,
 )
 
-PUBLISHERS = (wire_feature_job, feature_message_encode)
-
 QUERIES = {query.__name__: query for query in (*REPORTS, *BATCH_JOBS, *STREAMING_JOBS)}

@@ -3,18 +3,40 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuretide.catalog import BATCH_JOBS, PUBLISHERS, REPORTS, STREAMING_JOBS
+from featuretide.catalog import BATCH_JOBS, REPORTS, STREAMING_JOBS
 from featuretide.session import build_session
 from featuretide.sources.kafka import KafkaTopics
 from featuretide.sources.logs import ALL_LOGS, LogFiles, MissingLogError
+from featuretide.sources.tables import superseded_folders
+from featuretide.streaming.enrich import METADATA_IDLE_S
 from featuretide.streaming.job import RunOptions
+from featuretide.streaming.monitors import current_health
 from featuretide.streaming.serving import look_up
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+# A query that has a parameter of one of these names gets the option of that name.
+_OWN_OPTIONS = {
+    "now": {"type": _instant, "metavar": "TIME", "help": "measure freshness up to this UTC time"},
+    "more_to_come": {"action": "store_true", "help": "hold events until the metadata catches up"},
+    "metadata_idle_s": {
+        "type": float,
+        "default": METADATA_IDLE_S,
+        "metavar": "SECONDS",
+        "help": "how long events wait for metadata that is silent (%(default)s)",
+    },
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     parser = build_parser()
@@ -36,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command for each query of the catalog, and ``lookup``."""
+    """One command for each query of the catalog, and those that look at the tables of jobs."""
     parser = argparse.ArgumentParser(prog="featuretide", description=__doc__)
     parser.set_defaults(publish=False)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -59,7 +81,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--output", metavar="DIR", required=True, help="the job's folder")
         if query in STREAMING_JOBS:
             _add_run_options(command)
-        if query in PUBLISHERS:
+        for name in _own_options(query):
+            command.add_argument(f"--{name.replace('_', '-')}", **_OWN_OPTIONS[name])
+        if "send" in inspect.signature(query).parameters:
             command.add_argument(
                 "--publish", action="store_true", help="also send the messages to the feature topic"
             )
@@ -68,9 +92,21 @@ def build_parser() -> argparse.ArgumentParser:
     lookup.add_argument("entity_id", help="a user or content id")
     lookup.add_argument("--store", metavar="DIR", required=True, help="the snapshot job's folder")
     lookup.set_defaults(run=lambda spark, args: look_up(spark, args.store, args.entity_id))
+
+    health = add_command("health", current_health)
+    health.add_argument("--store", metavar="DIR", required=True, help="the monitor's folder")
+    health.set_defaults(run=lambda spark, args: current_health(spark, args.store))
+
+    superseded = add_command("superseded", superseded_folders)
+    superseded.add_argument("table", metavar="DIR", help="a table in a job's folder")
+    superseded.set_defaults(run=lambda spark, args: superseded_folders(spark, args.table))
     return parser
 
 
+def _own_options(query: Callable) -> list[str]:
+    return [name for name in inspect.signature(query).parameters if name in _OWN_OPTIONS]
+
+
 def _add_sources(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("sources", "A command reads only the logs that it needs.")
     group.add_argument("--data", metavar="DIR", help="a folder with each log as NAME.FORMAT")
@@ -78,7 +114,13 @@ def _add_sources(command: argparse.ArgumentParser) -> None:
         flag = f"--{log.name.replace('_', '-')}"
         group.add_argument(flag, metavar="PATH", help="this log's own file, folder or glob")
     group.add_argument("--format", default="parquet", help="the format of the files (parquet)")
-    group.add_argument("--max-files", type=int, metavar="N", help="files per delivery of a stream")
+    group.add_argument(
+        "--max-files",
+        type=int,
+        metavar="N",
+        help="files per delivery of a stream, by modification time; unless that is also the order "
+        "of event time, windowed jobs drop rows of a backlog as late",
+    )
     group.add_argument("--kafka", metavar="SERVERS", help="read the topics from these brokers")
     group.add_argument(
         "--kafka-option",
@@ -110,7 +152,7 @@ def _logs(args: argparse.Namespace) -> LogFiles | KafkaTopics:
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    logs, extras = _logs(args), {}
+    logs, extras = _logs(args), {name: getattr(args, name) for name in _own_options(args.query)}
     if args.query not in REPORTS:
         extras["output"] = args.output
     if args.query in STREAMING_JOBS:

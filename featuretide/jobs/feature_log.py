@@ -11,8 +11,8 @@ from featuretide.functions.messages import feature_key, feature_message
 from featuretide.functions.text import all_present, as_number
 from featuretide.functions.windows import HOURLY, SLIDING, window_end_of
 from featuretide.operators.decode import decode_features, is_accepted
-from featuretide.operators.rows import latest_by_key, with_column_once
-from featuretide.operators.store import PUBLISHED_KEY
+from featuretide.operators.rows import latest_by_key, newer_than, with_column_once
+from featuretide.operators.store import PUBLISHED_KEY, in_key_order
 from featuretide.session import new_work_folder
 from featuretide.sources.logs import FEATURE_MESSAGES, FEATURE_UPDATES, LogSource
 from featuretide.sources.tables import KeyedTable, SnapshotTable
@@ -29,14 +29,14 @@ COMPACTED_SCHEMA = (
 )
 ENCODED_SCHEMA = "log_offset bigint, message_key string, message_value string"
 
+_WRITE_ORDER = ("log_offset", "log_partition")
+
 
 class DrainJob:
     """Drains the raw feature topic into an offline table with one value per window."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        last_write = partial(
-            latest_by_key, keys=PUBLISHED_KEY, order=["log_offset", "log_partition"]
-        )
+        last_write = partial(latest_by_key, keys=PUBLISHED_KEY, order=_WRITE_ORDER)
         self.features = KeyedTable(spark, f"{output}/features", OFFLINE_SCHEMA, last_write)
         self.quarantine = quarantine_table(spark, f"{output}/quarantine")
 
@@ -44,7 +44,9 @@ class DrainJob:
         """Upsert the usable messages and set the others aside. Known ones change nothing."""
         decoded = decode_features(messages).withColumn("received_at", F.col("arrived_at")).persist()
         try:
-            self.features.upsert(decoded.where(is_accepted()))
+            table = self.features
+            usable = decoded.where(is_accepted()).select(*table.schema.names)
+            table.upsert(newer_than(usable, table.read(), PUBLISHED_KEY, _WRITE_ORDER))
             self.quarantine.append(decoded.where(~is_accepted()))
         finally:
             decoded.unpersist()
@@ -177,10 +179,10 @@ def feature_message_encode(
     """Encode the feature log as the keyed JSON messages that consumers read.
 
     This republishes the store, for instance to a new topic. Every field stays text, and a missing
-    value is an explicit null.
+    value is an explicit null. Each key's messages are sent in the order of their offsets.
     """
     job = EncodeJob(spark, output or new_work_folder(spark, "encode"))
     job.run(FEATURE_UPDATES.read(spark, logs))
     if send is not None:
-        send(job.messages.read())
+        send(in_key_order(job.messages.read(), "log_offset"))
     return job.messages.read()

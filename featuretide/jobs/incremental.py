@@ -1,29 +1,29 @@
 """Keep stored hourly features current without recomputing them: daily loads and refreshes.
 
-Both jobs number a load by the last arrival that it took in, in epoch microseconds. They can so run
-at any time of day, as long as a log shows its rows in order of arrival. If it may still gain rows
-that arrived earlier, stop at the last complete day with ``through``.
+Both jobs keep a ledger of the rows that they have taken in. They can so run at any time of day, and
+rows that land late, such as those of a lagging partition, simply come with the next run.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions import measures
 from featuretide.functions.columns import or_zero, sums
-from featuretide.functions.times import date_of_micro, last_micro_of, utc_date_of
 from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_KEY, AFFINITY_SCHEMA, hourly_affinity
 from featuretide.operators.joins import lookup_join
+from featuretide.operators.rows import stacked
 from featuretide.plans.backfill import current_affinity, user_windows
 from featuretide.session import new_work_folder
+from featuretide.sources.ledger import Ledger, split_loads
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import KeyedTable, Load, SnapshotTable
 
 USER_HOURS_SCHEMA = (
     "user_id string, window_start timestamp, events bigint, clicks bigint, dwell_sum bigint, "
-    "dwell_count bigint, loads bigint, last_load date"
+    "dwell_count bigint, arrived_on date"
 )
 AFFINITY_CHANGES_SCHEMA = (
     "user_id string, category string, window_start timestamp, "
@@ -31,71 +31,46 @@ AFFINITY_CHANGES_SCHEMA = (
 )
 
 _HOUR_KEY = ["user_id", "window_start"]
+_DWELL = ["dwell_sum", "dwell_count"]
 _EVENTS, _METADATA = "events", "metadata"
 
 
-def _arrived(after_us: int | None = None, until_us: int | None = None) -> Column:
-    """Whether a row arrived after one instant and by another, in a form that scans can prune by."""
-    arrived, inside = F.col("arrived_at"), F.lit(True)
-    if after_us is not None:
-        inside &= arrived > F.timestamp_micros(F.lit(after_us))
-    if until_us is not None:
-        inside &= arrived <= F.timestamp_micros(F.lit(until_us))
-    return inside
-
-
-def _last_arrival_us(log: DataFrame, through: date | None) -> int | None:
-    taken = log.where(_arrived(until_us=through and last_micro_of(through)))
-    return taken.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-
-
 def _add_user_hours(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_HOUR_KEY).agg(
-        *sums(*measures.USER_COUNTERS, "loads"), F.max("last_load").alias("last_load")
-    )
+    return rows.groupBy(*_HOUR_KEY, "arrived_on").agg(*sums(*measures.USER_COUNTERS))
 
 
 class DailyLoadJob:
     """Folds each day's arrivals into stored hourly user features, however late they are.
 
-    The table holds counters and not rates, so a load needs no events but its own.
+    The table holds counters per hour and day of arrival, and not rates, so a load needs no events
+    but its own.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.hours = KeyedTable(spark, f"{output}/hours", USER_HOURS_SCHEMA, _add_user_hours)
+        self._ledger = Ledger(spark, f"{output}/ledger")
 
     def run(self, events: DataFrame, through: date | None = None) -> list[date]:
-        """Load what has arrived since the last finished load, day by day, and return the days."""
-        loaded_us = self.hours.last_load(_EVENTS)
-        waiting = events.where(_arrived(loaded_us, through and last_micro_of(through)))
-        by_day = waiting.groupBy(utc_date_of("arrived_at")).agg(F.unix_micros(F.max("arrived_at")))
-        days = sorted(by_day.collect())
-        for _, until_us in days:
-            self._load(events, loaded_us, until_us)
-            loaded_us = until_us
-        return [day for day, _ in days]
-
-    def _load(self, events: DataFrame, after_us: int | None, until_us: int) -> None:
-        day = utc_date_of(F.timestamp_micros(F.lit(until_us)))
-        counters, is_new_day = user_windows(events.where(_arrived(after_us, until_us))), F.lit(True)
-        if after_us is not None and date_of_micro(after_us) == date_of_micro(until_us):
-            # The rest of a day must not count it again for the hours that its first part touched.
-            touched = self.hours.read().where(F.col("last_load") == day)
-            counters = counters.join(touched.select(*_HOUR_KEY, "last_load"), _HOUR_KEY, "left")
-            is_new_day = F.col("last_load").isNull()
-        counted = counters.withColumns({"loads": is_new_day.cast("long"), "last_load": day})
-        self.hours.upsert(counted, Load(_EVENTS, until_us))
+        """Load the events that no finished load has, day by day, and return the days."""
+        _, loads = split_loads(self._ledger.admit(events, through), self.hours.last_load(_EVENTS))
+        for load in loads:
+            counters = user_windows(self._ledger.rows_of(events, [load]))
+            counters = counters.withColumn("arrived_on", F.lit(str(load.day)).cast("date"))
+            self.hours.upsert(counters, Load(_EVENTS, load.number))
+        return [load.day for load in loads]
 
     def features(self) -> DataFrame:
-        """The stored hours with their features, and the loads that contributed to each."""
-        return self.hours.read().select(
-            "user_id",
-            "window_start",
-            "events",
-            measures.click_rate().alias("click_rate"),
-            measures.avg_dwell_time().alias("avg_dwell_time"),
-            "loads",
-            "last_load",
+        """The stored hours with their features, and the days that contributed to each."""
+        return (
+            self.hours.read()
+            .groupBy(*_HOUR_KEY)
+            .agg(
+                F.sum("events").alias("events"),
+                measures.click_rate(F.sum("clicks"), F.sum("events")).alias("click_rate"),
+                measures.avg_dwell_time(*map(F.sum, _DWELL)).alias("avg_dwell_time"),
+                F.count("*").alias("loads"),
+                F.max("arrived_on").alias("last_load"),
+            )
         )
 
 
@@ -104,13 +79,13 @@ def _add_affinities(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*AFFINITY_KEY).agg(*sums("affinity")).where(F.col("affinity") != 0)
 
 
-def category_moves(changes: DataFrame, known_us: int) -> DataFrame:
-    """The contents whose current category changed with the arrivals after ``known_us``.
+def category_moves(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The contents whose current category changes when ``new`` rows join the ``known`` ones.
 
     Each has a row with ``weight`` -1 for the category that it left and +1 for the one it joined.
     """
     category = F.when(~F.col("is_tombstone"), F.col("category"))
-    old_offset = F.when(_arrived(until_us=known_us), F.col("log_offset"))
+    changes = stacked(known.withColumn("old_offset", F.col("log_offset")), new)
     sides = [
         F.struct(F.col(side).alias("category"), F.lit(weight).alias("weight"))
         for side, weight in (("old", -1), ("new", 1))
@@ -118,7 +93,7 @@ def category_moves(changes: DataFrame, known_us: int) -> DataFrame:
     return (
         changes.groupBy("content_id")
         .agg(
-            F.max_by(category, old_offset).alias("old"),
+            F.max_by(category, "old_offset").alias("old"),
             F.max_by(category, "log_offset").alias("new"),
         )
         .where(~F.col("old").eqNullSafe(F.col("new")))
@@ -153,32 +128,35 @@ class AffinityRefreshJob:
             spark, f"{output}/affinities", AFFINITY_SCHEMA, _add_affinities
         )
         self.changes = SnapshotTable(spark, f"{output}/changes", AFFINITY_CHANGES_SCHEMA)
+        self._events = Ledger(spark, f"{output}/event_ledger")
+        self._metadata = Ledger(spark, f"{output}/metadata_ledger")
 
     def run(self, events: DataFrame, changes: DataFrame, through: date | None = None) -> None:
         """Count new events under the metadata known so far, and then apply the new metadata.
 
         For a first run, the new metadata is that of the changelog's last day.
         """
-        events_us, changes_us = (_last_arrival_us(log, through) for log in (events, changes))
-        if events_us is None or changes_us is None:
+        event_loads = self._events.admit(events, through)
+        change_loads = event_loads and self._metadata.admit(changes, through)
+        if not change_loads:
             return
         table = self.affinities
         if not table.exists():
-            day_before = date_of_micro(changes_us) - timedelta(days=1)
-            table.upsert(table.empty(), Load(_METADATA, last_micro_of(day_before)))
-        known_us = table.last_load(_METADATA)
+            table.upsert(table.empty(), Load(_METADATA, change_loads[-1].number - 1))
+        applied, unapplied = split_loads(change_loads, table.last_load(_METADATA))
+        known = self._metadata.rows_of(changes, applied)
 
-        new_events = events.where(_arrived(table.last_load(_EVENTS), events_us))
-        known = changes.where(_arrived(until_us=known_us))
-        table.upsert(current_affinity(new_events, known), Load(_EVENTS, events_us))
+        _, uncounted = split_loads(event_loads, table.last_load(_EVENTS))
+        new_events = self._events.rows_of(events, uncounted)
+        table.upsert(current_affinity(new_events, known), Load(_EVENTS, event_loads[-1].number))
 
-        if changes_us > known_us:
-            counted = events.where(_arrived(until_us=table.last_load(_EVENTS)))
-            moves = category_moves(changes.where(_arrived(until_us=changes_us)), known_us)
+        if unapplied:
+            counted = self._events.rows_of(events, event_loads)
+            moves = category_moves(known, self._metadata.rows_of(changes, unapplied))
             self.changes.replace(affinity_changes(counted, moves, table.read()))
             shift = F.col("new_affinity") - F.col("old_affinity")
             shifts = self.changes.read().withColumn("affinity", shift)
-            table.upsert(shifts, Load(_METADATA, changes_us))
+            table.upsert(shifts, Load(_METADATA, unapplied[-1].number))
 
 
 def incremental_feature_merge(

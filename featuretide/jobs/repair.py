@@ -7,6 +7,7 @@ from featuretide.functions.columns import or_zero
 from featuretide.functions.measures import text_matches, value_text
 from featuretide.functions.windows import computed_at, window_end_of
 from featuretide.operators.features import due_features
+from featuretide.operators.rows import newer_than
 from featuretide.operators.store import SERVED_KEY
 from featuretide.plans.skew import read_compared_logs
 from featuretide.session import new_work_folder
@@ -74,9 +75,10 @@ class RepairJob:
     def run(self, events: DataFrame, changes: DataFrame, updates: DataFrame) -> None:
         """Catch the serving table up with the feature log, then repair it.
 
-        A rerun on the same logs finds nothing to repair.
+        A rerun on the same logs finds nothing to repair, and adds nothing to the table.
         """
-        self.serving.upsert(as_serving_rows(updates))
+        published = as_serving_rows(updates)
+        self.serving.upsert(newer_than(published, self.serving.read(), SERVED_KEY, ["log_offset"]))
         self.repairs.replace(plan_repairs(events, changes, self.serving.read()))
         self.serving.upsert(
             self.repairs.read().withColumns(

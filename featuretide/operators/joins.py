@@ -18,6 +18,18 @@ def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``table`` without most of the keys that ``rows`` lack, if their ``count`` is few enough.
+
+    The keys' hashes are broadcast, so the rest of the table never leaves its scan, and what a later
+    join shuffles follows the size of ``rows``. For more rows than that, the table stays whole.
+    """
+    if count > MAX_BROADCAST_ROWS:
+        return table
+    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    return table.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

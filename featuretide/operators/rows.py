@@ -30,6 +30,16 @@ def latest_by_key(
     return latest.select(*keys, "_latest.*", *latest.columns[len(keys) + 1 :])
 
 
+def newer_than(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The latest of ``rows`` for each key, unless ``stored`` has that one or a later one."""
+    held = stored.select(*keys, F.struct(*order).alias("_held"))
+    latest = latest_by_key(rows, keys, order).join(held, list(keys), "left")
+    is_newer = F.col("_held").isNull() | (F.struct(*order) > F.col("_held"))
+    return latest.where(is_newer).drop("_held")
+
+
 def stacked(*frames: DataFrame) -> DataFrame:
     """The rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

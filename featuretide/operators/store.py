@@ -41,6 +41,15 @@ def published_windows(updates: DataFrame) -> DataFrame:
     )
 
 
+def in_key_order(messages: DataFrame, *order: str, parts: int | None = None) -> DataFrame:
+    """Arrange messages so that one task sends all of a key's, sorted by ``order``.
+
+    Consumers and log compaction keep a key's last message, which therefore has to be its newest.
+    """
+    dealt = messages.repartition(*([parts] if parts else []), "message_key")
+    return dealt.sortWithinPartitions("message_key", *order)
+
+
 def with_window_end(published: DataFrame) -> DataFrame:
     """Add ``window_end``; null if ``computed_at`` is no valid time.
 

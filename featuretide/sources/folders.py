@@ -25,6 +25,10 @@ class Folder:
         """Whether there is anything at the path."""
         return self._fs.exists(self._root)
 
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._fs.exists(self._hadoop_path(self.path_of(name)))
+
     def names(self) -> list[str]:
         """The names of the entries, sorted."""
         if not self.exists():
@@ -48,12 +52,24 @@ class Folder:
         if not self._fs.rename(self._hadoop_path(self.path_of(name)), target):
             raise OSError(f"Could not rename {self.path_of(name)} to {new_name}.")
 
-    def create(self, name: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a hidden path, and then give that its name in one step."""
+    def mark(self, name: str) -> None:
+        """Add an empty entry, whose name is all that it says."""
+        self._fs.mkdirs(self._hadoop_path(self.path_of(name)))
+
+    def create(
+        self, name: str, write: Callable[[str], None], is_needless: Callable[[str], bool] | None
+    ) -> None:
+        """Have ``write`` fill a hidden path, and then give that its name in one step.
+
+        If ``is_needless`` says so of what was written, it is discarded instead.
+        """
         staged = f"_staging/{uuid.uuid4().hex}"
         write(self.path_of(staged))
-        self.rename(staged, name)
-        self._created.add(name)
+        if is_needless and is_needless(self.path_of(staged)):
+            self._fs.delete(self._hadoop_path(self.path_of(staged)), True)
+        else:
+            self.rename(staged, name)
+            self._created.add(name)
 
     def remove_created(self, keep: Collection[str]) -> None:
         """Remove the entries that this very object created, except those to ``keep``."""

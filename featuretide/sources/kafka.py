@@ -10,30 +10,17 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from featuretide.operators.decode import (
-    decode_events,
-    decode_features,
-    decode_metadata,
-    is_readable,
-)
+from featuretide.operators.decode import typed_log
 from featuretide.sources.logs import (
-    CONTENT_METADATA,
     EVENT_TOPIC,
     FEATURE_TOPIC,
-    FEATURE_UPDATES,
     METADATA_TOPIC,
     TOPIC_MESSAGES,
-    USER_EVENTS,
     Log,
     LogFiles,
 )
 
 _ALL_TOPICS = f"{EVENT_TOPIC},{METADATA_TOPIC},{FEATURE_TOPIC}"
-_DECODERS = {
-    USER_EVENTS: decode_events,
-    CONTENT_METADATA: decode_metadata,
-    FEATURE_UPDATES: decode_features,
-}
 
 
 @dataclass(frozen=True)
@@ -61,13 +48,15 @@ class KafkaTopics:
         return self._load(spark.readStream, log)
 
     def send(self, messages: DataFrame) -> None:
-        """Write keyed messages to the feature topic, each at least once."""
+        """Write keyed messages to the feature topic, each at least once and in their order."""
         records = messages.select(
             F.lit(FEATURE_TOPIC).alias("topic"),
             F.col("message_key").cast("binary").alias("key"),
             F.col("message_value").cast("binary").alias("value"),
         )
-        records.write.options(**self._connection()).save(format=self.connector, mode="append")
+        # Without idempotence, a request that is retried could overtake the next one.
+        options = {"kafka.enable.idempotence": "true"} | self._connection()
+        records.write.options(**options).save(format=self.connector, mode="append")
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -87,9 +76,7 @@ class KafkaTopics:
             F.col("key").cast("string").alias("message_key"),
             F.col("value").cast("string").alias("message_value"),
         )
-        if log not in _DECODERS:
-            return messages
-        return _DECODERS[log](messages).where(is_readable()).select(*log.columns)
+        return messages if log.name == TOPIC_MESSAGES.name else typed_log(messages, log)
 
 
 def _is_on_kafka(log: Log) -> bool:

@@ -5,45 +5,62 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featuretide.functions.times import utc_date_of
 from featuretide.sources.folders import Folder
+from featuretide.sources.ledger import Ledger, split_loads
 from featuretide.sources.logs import Log, LogFiles
 
 
 class DailyReplay:
     """A stream that gets a log in one delivery per UTC date of arrival, oldest first.
 
-    The log is copied once into a folder per day under ``path``, and each folder is then renamed
-    into the stream's inbox. A delivery can so have any number of files and is read in parallel. A
-    replay that was stopped goes on with the days that are still waiting.
+    New rows are copied, in the columns of ``log``, into a folder per day under ``path``. Each is
+    then renamed into the stream's inbox, so a delivery can have any number of files and is read in
+    parallel. A replay that was stopped goes on with the days that are still waiting.
     """
 
     def __init__(self, spark: SparkSession, path: str, log: Log) -> None:
+        self._spark = spark
+        self._log = log
         self._folder = Folder(spark, path)
         self._waiting = Folder(spark, self._folder.path_of("waiting"))
+        self._ledger = Ledger(spark, self._folder.path_of("ledger"))
         self.stream = log.follow(spark, LogFiles(paths={log.name: self._folder.path_of("inbox/*")}))
 
     def prepare(self, rows: DataFrame) -> None:
-        """Cut the rows into deliveries, unless an earlier run has done so.
+        """Cut the rows that no delivery holds yet into deliveries, after those of earlier runs.
 
         An empty delivery follows the last day, so that windows which that day closed are emitted
         even if the query runs no batches without data.
         """
+        staged = max(map(int, self._runs()), default=None)
+        _, loads = split_loads(self._ledger.admit(rows), staged)
 
         def write_days(path: str) -> None:
-            rows.withColumn("day", utc_date_of("arrived_at")).write.parquet(path, partitionBy="day")
-            rows.limit(0).write.parquet(f"{path}/day=end")
+            day = utc_date_of("arrived_at").alias("day")
+            fresh = self._ledger.rows_of(rows, loads).select(*self._log.columns, day)
+            fresh.write.parquet(path, partitionBy="day")
+            fresh.drop("day").limit(0).write.parquet(f"{path}/day=end")
 
-        if "waiting" not in self._folder.names():
-            self._folder.create("waiting", write_days)
+        if loads:
+            self._waiting.create(str(loads[-1].number), write_days, None)
 
     def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
         """Give a running query the waiting deliveries, or the next few of them, and stop it."""
-        days = [name for name in self._waiting.names() if name.startswith("day=")]
+        days = [
+            (run, name)
+            for run in self._runs()
+            for name in Folder(self._spark, self._waiting.path_of(run)).names()
+            if name.startswith("day=")
+        ]
         try:
             query.processAllAvailable()
-            for day in days[:deliveries]:
-                self._folder.rename(f"waiting/{day}", f"inbox/{day}")
+            for run, day in days[:deliveries]:
+                self._folder.rename(f"waiting/{run}/{day}", f"inbox/{day}-{run}")
                 # The first wait can end on a listing that began before the rename.
                 query.processAllAvailable()
                 query.processAllAvailable()
         finally:
             query.stop()
+
+    def _runs(self) -> list[str]:
+        """The folders that runs have prepared, in order. Each is named after its last load."""
+        return sorted(filter(str.isdigit, self._waiting.names()), key=int)

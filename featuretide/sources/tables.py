@@ -7,8 +7,8 @@ as Spark's own streaming checkpoints do, and one writer per table at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from featuretide.sources.folders import Folder
 
 _COMMIT_NAME = re.compile(r"(?:commit=)?(\d+)-(\d+)-(\w+)-(-?\d+)")
 
+_MARKERS = "_last"
+
 # Spark's default timestamp encoding has no Parquet statistics, so filters on time skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -56,11 +58,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._recent_commits())
 
     def last_load(self, writer: str) -> int | None:
         """The number of the last load that a writer finished here."""
-        loads = (commit.load for commit in self._commits())
+        loads = (commit.load for commit in self._recent_commits())
         return max((load.number for load in loads if load.writer == writer), default=None)
 
     def has(self, load: Load) -> bool:
@@ -74,25 +76,35 @@ class Table:
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _commits(self) -> list[_Commit]:
-        matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))
-        return sorted(
-            _Commit(int(match[1]), int(match[2]), Load(match[3], int(match[4])), match[0])
-            for match in matches
-        )
+        return _parse(self._folder.names())
 
-    def _commit(self, rows: DataFrame, load: Load | None, first: int | None = None) -> str:
-        commits = self._commits()
+    def _recent_commits(self) -> list[_Commit]:
+        """At least the last commit of every writer, in order."""
+        return self._commits()
+
+    def _next_commit(self, load: Load | None, first: int | None = None) -> _Commit:
+        commits = self._recent_commits()
         sequence = commits[-1].sequence + 1 if commits else 0
-        writer, number = load or Load("run", sequence)
+        load = load or Load("run", sequence)
         first = sequence if first is None else first
-        name = f"{self._name_prefix}{sequence:08d}-{first}-{writer}-{number}"
+        name = f"{self._name_prefix}{sequence:08d}-{first}-{load.writer}-{load.number}"
         if not _COMMIT_NAME.fullmatch(name):
-            raise ValueError(f"A writer's name takes only letters, digits and _, not {writer!r}.")
+            raise ValueError(f"{load.writer!r} has other characters than letters, digits and _.")
+        return _Commit(sequence, first, load, name)
 
-        write = rows.select(*self.schema.names).write.parquet
+    def _write(
+        self, rows: DataFrame, commit: _Commit, is_needless: Callable[[str], bool] | None = None
+    ) -> None:
+        writer = rows.select(*self.schema.names).write
+        write = partial(writer.parquet, partitionBy=self.partition_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self._folder.create(name, partial(write, partitionBy=self.partition_by))
-        return name
+            self._folder.create(commit.name, write, is_needless)
+
+    def _is_empty(self, path: str) -> bool:
+        return self._scan([path]).isEmpty()
+
+    def _paths(self, commits: Sequence[_Commit]) -> list[str]:
+        return [self._folder.path_of(commit.name) for commit in commits]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -101,19 +113,49 @@ class Table:
 
 
 class AppendTable(Table):
-    """A table that only grows. Any Parquet reader or file stream can read its folder."""
+    """A table that only grows. Any Parquet reader or file stream can read its folder.
+
+    An append never lists the commits, so its cost does not grow with their number. Each writer has
+    a marker that names the commit it began last and the one before, in case that was not finished.
+    """
 
     _name_prefix = "commit="
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add the rows, unless this load added them before."""
+        """Add the rows, unless there are none or this load added them before."""
         if load is None or not self.has(load):
-            self._commit(rows, load)
+            commit = self._next_commit(load)
+            self._announce(commit)
+            self._write(rows, commit, self._is_empty)
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
         return self._scan([self.path] if self.exists() else [])
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the newest commit."""
+        return self._scan(self._paths(self._recent_commits()[-1:]))
+
+    @cached_property
+    def _markers(self) -> Folder:
+        return Folder(self.spark, self._folder.path_of(_MARKERS))
+
+    def _recent_commits(self) -> list[_Commit]:
+        named = [name for marker in self._markers.names() for name in marker.split("+")]
+        return _parse(filter(self._folder.holds, named)) if named else self._commits()
+
+    def _announce(self, commit: _Commit) -> None:
+        def is_own(other: _Commit) -> bool:
+            return other.load.writer == commit.load.writer
+
+        finished = list(filter(is_own, self._recent_commits()))[-1:]
+        new = "+".join(named.name for named in (*finished, commit))
+        old = [name for name in self._markers.names() if is_own(_parse(name.split("+"))[0])]
+        if not old:
+            self._markers.mark(new)
+        elif old != [new]:
+            self._markers.rename(old[0], new)
+
 
 class SnapshotTable(Table):
     """A table whose content is replaced as a whole. Readers see the old or the new content.
@@ -123,9 +165,14 @@ class SnapshotTable(Table):
     """
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Make the rows the table's whole content, unless this load was applied before."""
-        if load is None or not self.has(load):
-            self._supersede(rows, load, first=0)
+        """Make the rows the table's whole content, unless this load was applied before.
+
+        Without a load, rows that equal the current content leave no second copy of it.
+        """
+        if load is None:
+            self._supersede(rows, self._next_commit(load, first=0), self._is_current)
+        elif not self.has(load):
+            self._supersede(rows, self._next_commit(load, first=0))
 
     def read(self) -> DataFrame:
         """The current content."""
@@ -141,14 +188,16 @@ class SnapshotTable(Table):
         needed = _needed(commits)
         return self._paths([commit for commit in commits if commit.name not in needed])
 
-    def _supersede(self, rows: DataFrame, load: Load | None, first: int) -> None:
+    def _supersede(
+        self, rows: DataFrame, commit: _Commit, is_needless: Callable[[str], bool] | None = None
+    ) -> None:
         # What was live until now stays, for readers that are still on it.
         in_use = _needed(self._commits())
-        name = self._commit(rows, load, first)
-        self._folder.remove_created(keep=[*in_use, name])
+        self._write(rows, commit, is_needless)
+        self._folder.remove_created(keep=[*in_use, commit.name])
 
-    def _paths(self, commits: Sequence[_Commit]) -> list[str]:
-        return [self._folder.path_of(commit.name) for commit in commits]
+    def _is_current(self, path: str) -> bool:
+        return self.exists() and _checksum(self._scan([path])) == _checksum(self.read())
 
 
 class KeyedTable(SnapshotTable):
@@ -159,7 +208,8 @@ class KeyedTable(SnapshotTable):
 
     An upsert writes only its own rows and reads merge them in, so its cost follows the change and
     not the table. Once there are ``fold_after`` folders, the newer ones are folded into one. An old
-    folder is rewritten only when as many bytes have come after it as it holds.
+    folder is rewritten only when as many bytes have come after it as it holds. With ``order_by``,
+    files are sorted by that column, so that filters on it skip most of them.
     """
 
     def __init__(
@@ -169,31 +219,65 @@ class KeyedTable(SnapshotTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         fold_after: int = 16,
+        order_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self._merge = merge
         self._fold_after = fold_after
+        self._order_by = order_by
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Merge the rows into the table, unless this load was applied before."""
+        """Merge the rows into the table, unless this load was applied before.
+
+        A load is recorded even if it has no rows.
+        """
         if load is not None and self.has(load):
             return
         rows = rows.select(*self.schema.names)
         live = _live(self._commits())
         if len(live) < self._fold_after:
-            self._commit(self._merge(rows), load)
+            is_needless = None if load else self._is_empty
+            self._write(self._laid_out(rows), self._next_commit(load), is_needless)
             return
         sizes = [self._folder.size_of(commit.name) for commit in live]
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), -1)
         folded = rows.unionByName(self._scan(self._paths(live[start:])))
-        self._supersede(self._merge(folded), load, live[start].first)
+        self._supersede(self._laid_out(folded), self._next_commit(load, live[start].first))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of those that ``select`` picks before any is merged."""
         live = self.live_folders()
-        rows = self._scan(live)
+        rows = select(self._scan(live))
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        merged = self._merge(rows)
+        if self._order_by is None:
+            return merged
+        return merged.hint("rebalance").sortWithinPartitions(self._order_by)
+
+
+def superseded_folders(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders of a table that later commits have replaced, and that may be deleted.
+
+    No job deletes what an earlier run wrote. Hand this list to whatever looks after retention.
+    """
+    paths = SnapshotTable(spark, table, "folder string").superseded()
+    return spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("folder"))
+
+
+def _parse(names: Iterable[str]) -> list[_Commit]:
+    return sorted(
+        _Commit(int(match[1]), int(match[2]), Load(match[3], int(match[4])), match[0])
+        for match in filter(None, map(_COMMIT_NAME.fullmatch, names))
+    )
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes. A hash skips nulls, so those are flagged."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first())
+
 
 def _needed(commits: Sequence[_Commit]) -> set[str]:
     """The names of the live commits, and of each writer's last, by which it resumes."""

@@ -1,43 +1,65 @@
 """Append tables that store every distinct row once, however late its copies come."""
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featuretide.functions.times import utc_date_of
+from featuretide.functions.columns import quotient
+from featuretide.functions.times import DAY, MICROS, MINUTE, utc_date_of
+from featuretide.operators.joins import narrowed_to
 from featuretide.sources.logs import TOPIC_MESSAGES
-from featuretide.sources.tables import AppendTable, Load
+from featuretide.sources.tables import AppendTable, KeyedTable, Load
 
-# Rows that touch more days than this are checked against the whole table, without pruning.
-_MAX_PRUNED_DAYS = 64
+_BUCKET_US = MINUTE * MICROS
+# Of more gaps than this between the minutes that some rows touch, the narrowest are read as well.
+_MAX_STRETCHES = 100
+_INDEXER = "commit"
 
 
-def covering_filter(rows: DataFrame, time: str, date: str) -> Column:
-    """A filter that keeps whatever lies in the stretches of time that ``rows`` cover.
+def stored_near(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, date: str | None = None
+) -> DataFrame:
+    """A small part of ``stored`` that has every row with the keys and time of one of ``rows``.
 
-    It names each ``date`` of the rows with their range of ``time`` on it, so that a stored table
-    with the same two columns can skip partitions and row groups.
+    The scan is told the stretches of ``time`` that the rows touch, and their ``date`` if the table
+    is partitioned by one, so that it can skip the rest. A straggler adds only its own instant.
     """
-    micros = F.unix_micros(time)
-    days = rows.dropna(subset=time).groupBy(F.unix_date(date)).agg(F.min(micros), F.max(micros))
-    ranges = days.take(_MAX_PRUNED_DAYS + 1)
-    if len(ranges) > _MAX_PRUNED_DAYS:
-        return F.lit(True)
-    stretches = (
-        (F.col(date) == F.date_from_unix_date(F.lit(day)))
-        & F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        for day, first, last in ranges
+    micros, in_order = F.unix_micros(time), Window.orderBy("first")
+    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.col("first") - F.col("before")
+    starts = sorted(
+        rows.dropna(subset=time)
+        .groupBy(quotient(micros, _BUCKET_US))
+        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias("rows"))
+        .select(
+            "first",
+            F.lag("last").over(in_order).alias("before"),
+            F.max("last").over(overall).alias("end"),
+            F.sum("rows").over(overall).alias("rows"),
+        )
+        .where(gap.isNull() | (gap > _BUCKET_US))
+        .orderBy(F.desc_nulls_first(gap))
+        .take(_MAX_STRETCHES)
     )
-    return reduce(operator.or_, stretches, F.lit(False))
+    if not starts:
+        return stored.limit(0)
+
+    def inside(first: int, last: int) -> str:
+        stretch = f"{time} >= timestamp_micros({first}) AND {time} <= timestamp_micros({last})"
+        days = [f"date_from_unix_date({end // (DAY * MICROS)})" for end in (first, last)]
+        return f"{stretch} AND {date} >= {days[0]} AND {date} <= {days[1]}" if date else stretch
+
+    lasts = [*(start.before for start in starts[1:]), starts[0].end]
+    touched = " OR ".join(inside(start.first, last) for start, last in zip(starts, lasts))
+    return narrowed_to(stored.where(touched), rows, keys, starts[0].rows)
 
 
 class DistinctTable(AppendTable):
     """An append table that leaves out rows whose ``key`` it already holds.
 
-    Rows with the same key must be copies, and ``time`` must never be null. The table itself is the
-    memory, so there is no state that grows or expires. It is partitioned by the date of ``time``,
+    Rows with the same key must be copies, and ``time`` must never be null. The keys are also kept
+    in a side table that folds itself into a few folders in order of time. Nothing in it expires,
     and an append reads only the stretches in which a copy could lie.
     """
 
@@ -47,15 +69,26 @@ class DistinctTable(AppendTable):
         super().__init__(spark, path, f"{schema}, utc_date date", partition_by="utc_date")
         self._key = key
         self._time = time
+        fields = (field for field in self.schema if field.name in (*key, time))
+        self._seen = KeyedTable(
+            spark,
+            f"{self.path}/_keys",
+            ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields),
+            lambda keys: keys,
+            order_by=time,
+        )
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add one of each group of copies, unless the table has it already."""
+        """Add one of each group of copies, unless the table has it already.
+
+        The rows are read several times, so cache them if they are costly.
+        """
         if load is not None and self.has(load):
             return
         dated = rows.withColumn("utc_date", utc_date_of(self._time)).select(*self.schema.names)
         unseen = dated.distinct()
         if self.exists():
-            nearby = super().read().where(covering_filter(dated, self._time, "utc_date"))
+            nearby = stored_near(self._stored_keys(), dated, self._key, self._time)
             stored = nearby.select(*(F.col(name).alias(f"_stored_{name}") for name in self._key))
             is_copy = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self._key]
             unseen = unseen.join(stored, is_copy, "left_anti")
@@ -65,6 +98,12 @@ class DistinctTable(AppendTable):
         """All rows committed so far."""
         return super().read().drop("utc_date")
 
+    def _stored_keys(self) -> DataFrame:
+        """Each append first notes the keys of the one before, so that a crash cannot lose any."""
+        last = Load(_INDEXER, self._recent_commits()[-1].sequence)
+        self._seen.upsert(self.last_appended() if self._seen.exists() else self.read(), last)
+        return self._seen.read()
+
 
 def message_table(spark: SparkSession, path: str, schema: str) -> DistinctTable:
     """A table of one topic's messages, in which a redelivered message is stored once."""

@@ -3,26 +3,40 @@
 Spark's stream-to-stream join would pair an event with every version of its content, and keyed state
 would put all events of a hot content in one task. These jobs instead read both logs in one query.
 A delivery first appends its metadata to a stored changelog and then joins its events to that as of
-their time. Only events carry a watermark, so idle metadata holds nothing back.
+their time. Only the versions of the contents that those events name leave the changelog's scan.
 """
 
-from abc import abstractmethod
+import logging
+import threading
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.windows import HOURLY
 from featuretide.operators.as_of import as_of_join
 from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_SCHEMA, hourly_affinity
-from featuretide.operators.joins import MAX_BROADCAST_ROWS
+from featuretide.operators.joins import narrowed_to
 from featuretide.operators.metadata import with_version
 from featuretide.operators.rows import stacked
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
-from featuretide.sources.tables import AppendTable, Load
+from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 from featuretide.streaming.windows import closed_windows, in_windows
 
+logger = logging.getLogger(__name__)
+
+METADATA_IDLE_S = 60
+
+_PLACE = ["log_partition", "log_offset"]
+_EVENT_SCHEMA = "log_partition bigint, log_offset bigint, user_id string, content_id string"
+_FRONTIERS_SCHEMA = "metadata_us bigint, released_us bigint"
+
+
+def _is_change() -> Column:
+    return F.col("is_tombstone").isNotNull()
+
 
 class _MetadataJoinJob(StreamJob):
     """Keeps the changelog in ``output/changelog`` and appends results to ``output/results``."""
@@ -33,77 +47,145 @@ class _MetadataJoinJob(StreamJob):
         self, spark: SparkSession, output: str | None, options: RunOptions = BACKLOG
     ) -> None:
         super().__init__(spark, output, options)
-        self.changelog = AppendTable(spark, f"{self.output}/changelog", CONTENT_METADATA.schema)
+        # No row replaces another, but a keyed table folds its deliveries into a few folders.
+        self.changelog = KeyedTable(
+            spark,
+            f"{self.output}/changelog",
+            CONTENT_METADATA.schema,
+            lambda changes: changes,
+            order_by="content_id",
+        )
         self.results = AppendTable(spark, f"{self.output}/results", self.results_schema)
 
-    @abstractmethod
-    def prepare(self, events: DataFrame) -> DataFrame:
-        """The stream of rows that are ready to be joined."""
-
-    @abstractmethod
-    def join(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The results of one delivery's rows, given their metadata so far."""
-
-    def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
-        return stacked(self.prepare(events), changes)
-
-    def deliver(self, batch: DataFrame, load: Load) -> None:
-        is_change = F.col("is_tombstone").isNotNull()
-        with cached(batch) as mixed:
-            changes, rows = mixed.agg(F.count_if(is_change), F.count_if(~is_change)).first()
-            if changes:
-                self.changelog.append(mixed.where(is_change), load)
-            if rows:
-                ready = mixed.where(~is_change)
-                self.results.append(self.join(ready, self._changes_for(ready, rows)), load)
-
     def _changes_for(self, rows: DataFrame, count: int) -> DataFrame:
-        """The changelog. For few enough rows, only their contents' part of it leaves the scan."""
-        changes = self.changelog.read()
-        if count > MAX_BROADCAST_ROWS:
-            return changes
-        content = F.xxhash64("content_id")
-        wanted = F.broadcast(rows.select(content.alias("wanted")).distinct())
-        return changes.join(wanted, content == F.col("wanted"), "left_semi")
+        return narrowed_to(self.changelog.read(), rows, ["content_id"], count)
 
 
 class TemporalAffinityJob(_MetadataJoinJob):
     """Hourly affinity in which each event counts for the category in force at its own time.
 
     Events wait in window state, counted per user, content and second, until their hour closes. Any
-    version that has come by then is used, also one that was published with an earlier time.
+    version that has come by then is used, also one that was published with an earlier time. Only
+    events carry a watermark, so idle metadata holds nothing back.
     """
 
     name = "temporal_affinity"
     results_schema = AFFINITY_SCHEMA
 
-    def prepare(self, events: DataFrame) -> DataFrame:
+    def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
         keys, count = ["user_id", "content_id", "event_s"], F.count("*").alias("events")
         hours = in_windows(timed_events(events), HOURLY, self.options.delay_s)
-        return closed_windows(hours, keys, [count])
+        return stacked(closed_windows(hours, keys, [count]), changes)
+
+    def deliver(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch) as mixed:
+            changes, count = mixed.agg(F.count_if(_is_change()), F.count_if(~_is_change())).first()
+            if changes:
+                self.changelog.upsert(mixed.where(_is_change()), load)
+            if count:
+                closed = mixed.where(~_is_change())
+                joined = with_version(closed, self._changes_for(closed, count))
+                categorized = joined.withColumn("category", F.col("version.category"))
+                self.results.append(hourly_affinity(categorized, F.col("events")), load)
 
-    def join(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        categorized = with_version(rows, changes).withColumn("category", F.col("version.category"))
-        return hourly_affinity(categorized, F.col("events"))
+
+def _advance(frontiers: DataFrame) -> DataFrame:
+    return frontiers.agg(*(F.max(name).alias(name) for name in frontiers.columns))
 
 
 class LiveEnrichmentJob(_MetadataJoinJob):
     """Gives each event the metadata that was known when it arrived. Later changes revise nothing.
 
-    Metadata may run ahead of the events by any amount, since arrival times decide. It must not lag
-    behind them, so a limit on the size of deliveries belongs on the event stream only.
+    The two logs are merged by arrival time, whichever of them is read ahead. An event waits in
+    ``output/pending`` until metadata that arrived after it has been read, or until it has waited
+    ``idle_s`` seconds in which no metadata came. If the logs are ``complete``, the end of a run
+    releases all that still wait.
+
+    Metadata that still comes behind events that should have seen it goes to ``output/overtaken``.
     """
 
     name = "live_enrichment"
-    results_schema = (
-        "log_partition bigint, log_offset bigint, user_id string, content_id string, "
-        "metadata_state string, category string, creator_id string"
-    )
+    results_schema = f"{_EVENT_SCHEMA}, metadata_state string, category string, creator_id string"
 
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return events.select("log_partition", "log_offset", "arrived_at", "user_id", "content_id")
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None,
+        options: RunOptions = BACKLOG,
+        complete: bool = False,
+        idle_s: float = METADATA_IDLE_S,
+    ) -> None:
+        super().__init__(spark, output, options)
+        pending = f"{_EVENT_SCHEMA}, arrived_at timestamp, held_since_s double"
+        self.pending = SnapshotTable(spark, f"{self.output}/pending", pending)
+        self.overtaken = AppendTable(spark, f"{self.output}/overtaken", CONTENT_METADATA.schema)
+        # The latest arrival among the metadata that was read, and among the events released.
+        self.frontiers = KeyedTable(spark, f"{self.output}/frontiers", _FRONTIERS_SCHEMA, _advance)
+        self._complete = complete
+        self._idle_s = idle_s
+        self._quiet_since_s = time.time()
+        self._may_hold_events = True
+        self._writing = threading.Lock()
+
+    def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
+        return stacked(events.select(*_PLACE, "arrived_at", "user_id", "content_id"), changes)
+
+    def run(self, *streams: DataFrame) -> None:
+        super().run(*streams)
+        if self._complete:
+            self._release_held_before(time.time())
 
-    def join(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def attend(self) -> None:
+        if time.time() >= self._quiet_since_s + self._idle_s:
+            self._quiet_since_s = time.time()
+            self._release_held_before(time.time() - self._idle_s)
+
+    def deliver(self, batch: DataFrame, load: Load) -> None:
+        with self._writing, cached(batch) as mixed:
+            frontier_us = self._take_changes(mixed.where(_is_change()), load)
+            if self.pending.has(load):
+                self.pending.replace(self._waiting())
+            else:
+                events = mixed.where(~_is_change()).withColumn("held_since_s", F.lit(time.time()))
+                self.pending.replace(stacked(events, self._waiting()), load)
+            self._release(F.unix_micros("arrived_at") < F.lit(frontier_us), frontier_us)
+
+    def _take_changes(self, changes: DataFrame, load: Load) -> int | None:
+        """Store a delivery's metadata, and return the latest arrival of all metadata so far."""
+        arrival = F.unix_micros("arrived_at")
+        first_us, last_us = changes.agg(F.min(arrival), F.max(arrival)).first()
+        read_us, released_us = _advance(self.frontiers.read()).first()
+        if last_us is None:
+            return read_us
+        if released_us is not None and first_us <= released_us and not self.changelog.has(load):
+            logger.warning("Metadata came too late for some events: %s", self.overtaken.path)
+            self.overtaken.append(changes.where(arrival <= released_us), load)
+        self.changelog.upsert(changes, load)
+        return last_us if read_us is None else max(read_us, last_us)
+
+    def _waiting(self) -> DataFrame:
+        """The table is rewritten before each release, so it lags by the last one at most."""
+        return self.pending.read().join(self.results.last_appended(), _PLACE, "left_anti")
+
+    def _release_held_before(self, instant_s: float) -> None:
+        with self._writing:
+            if self._may_hold_events:
+                self.pending.replace(self._waiting())
+                self._release(F.col("held_since_s") <= instant_s)
+
+    def _release(self, is_due: Column, frontier_us: int | None = None) -> None:
+        waiting = self.pending.read()
+        latest = F.max(F.when(is_due, F.unix_micros("arrived_at")))
+        held, count, released_us = waiting.agg(F.count("*"), F.count_if(is_due), latest).first()
+        reached = (F.lit(instant).cast("long") for instant in (frontier_us, released_us))
+        row = self.spark.range(0, 1, 1, 1).select(*reached)
+        self.frontiers.upsert(row.toDF(*self.frontiers.schema.names))
+        if count:
+            due = waiting.where(is_due)
+            self.results.append(self._enrich(due, self._changes_for(due, count)))
+        self._may_hold_events = held > count
+
+    def _enrich(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         seen = F.col("seen")
         is_known = ~seen["is_tombstone"]
         state = F.when(seen.isNull(), "unknown").when(is_known, "known").otherwise("deleted")
@@ -138,13 +220,20 @@ def stream_affinity_temporal(
 
 
 def stream_enrich_live_metadata(
-    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+    spark: SparkSession,
+    logs: LogSource,
+    output: str | None = None,
+    options: RunOptions = BACKLOG,
+    more_to_come: bool = False,
+    metadata_idle_s: float = METADATA_IDLE_S,
 ) -> DataFrame:
     """Enrich every event with the metadata that was known on its arrival.
 
-    No event is left out or held back. ``metadata_state`` says whether its content was ``known``,
-    ``deleted`` or still ``unknown``.
+    ``metadata_state`` says whether its content was ``known``, ``deleted`` or still ``unknown``. A
+    backlog is taken to be complete, and no event is held back. With an interval or with
+    ``more_to_come``, events wait for metadata that lags behind them, from one run to the next too.
     """
-    job = LiveEnrichmentJob(spark, output, options)
+    complete = not (more_to_come or options.interval)
+    job = LiveEnrichmentJob(spark, output, options, complete, metadata_idle_s)
     job.run(USER_EVENTS.follow(spark, logs), CONTENT_METADATA.follow(spark, logs))
     return job.results.read()

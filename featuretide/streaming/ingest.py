@@ -117,7 +117,8 @@ class ResendFilterJob(StreamJob):
         return timed.select(*PAYLOAD)
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
-        self.events.append(batch, load)
+        with cached(batch) as events:
+            self.events.append(events, load)
 
 
 def ingest_event_messages(

@@ -1,10 +1,11 @@
 """What all streaming jobs share: starting, restarting and exactly-once delivery to tables."""
 
+import copy
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,6 +52,10 @@ class RunOptions:
     delay_s: int = WATERMARK_DELAY_S
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    def for_stage(self, stage: str) -> "RunOptions":
+        """The options of one stream of several, each of which needs its own restart location."""
+        return replace(self, checkpoint=self.checkpoint and f"{self.checkpoint}/{stage}")
+
 
 BACKLOG = RunOptions()
 
@@ -84,6 +89,12 @@ class StreamJob(ABC):
         """The job's tables, which it keeps as attributes."""
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def for_backlog(self) -> "StreamJob":
+        """The same job, but ending once it has processed what is there."""
+        job = copy.copy(self)
+        job.options = replace(self.options, interval=None)
+        return job
+
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its restart location."""
         checkpoint = self.options.checkpoint or f"{self.output}/checkpoint"
@@ -99,6 +110,18 @@ class StreamJob(ABC):
         with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[StreamingQuery]:
+        """Keep the job running for the length of a block, unless it ends sooner."""
+        query = self.start(*streams)
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    def attend(self) -> None:
+        """Do what is due by the clock and not by new data. A run calls this every few seconds."""
+
     def run(self, *streams: DataFrame) -> None:
         """Start the job and wait until it ends."""
         run_together({self: streams})
@@ -131,16 +154,24 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 
 def run_together(jobs: Mapping[StreamJob, Sequence[DataFrame]]) -> None:
     """Run jobs on their streams until all have ended. If one fails, stop the others and raise."""
-    queries: list[StreamingQuery] = []
-    try:
-        for job, streams in jobs.items():
-            queries.append(job.start(*streams))
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+    with ExitStack() as stack:
+        active = {job: stack.enter_context(job.running(*streams)) for job, streams in jobs.items()}
+        while active := {job: run for job, run in active.items() if not run.awaitTermination(1)}:
+            for job in active:
+                job.attend()
+
+
+def run_in_stages(*stages: Callable[[], Mapping[StreamJob, Sequence[DataFrame]]]) -> None:
+    """Run stages of jobs, each of which follows tables that the stages before it write.
+
+    The stages work off the backlog one after the other. Jobs with an interval then keep running.
+    """
+    live = {}
+    for stage in stages:
+        jobs = stage()
+        run_together({job.for_backlog(): streams for job, streams in jobs.items()})
+        live |= {job: streams for job, streams in jobs.items() if job.options.interval}
+    run_together(live)
 
 
 @contextmanager

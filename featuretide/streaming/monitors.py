@@ -1,6 +1,8 @@
 """Streams that watch the pipeline: its clock, its health, its late events and its skew."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions.columns import or_zero, sums
@@ -20,10 +22,23 @@ from featuretide.operators.store import (
     with_window_end,
 )
 from featuretide.operators.watermarks import lateness_counters, with_high_water
-from featuretide.plans.health import HEALTH_LOGS, MARKS_SCHEMA, latest_marks, merge_marks, overview
-from featuretide.sources.logs import CONTENT_METADATA, FEATURE_UPDATES, USER_EVENTS, LogSource
+from featuretide.plans.health import (
+    HEALTH_LOGS,
+    MARKS_SCHEMA,
+    arrival_marks,
+    merge_marks,
+    overview,
+    telling_readings,
+)
+from featuretide.sources.logs import (
+    CONTENT_METADATA,
+    FEATURE_UPDATES,
+    JOB_METRICS,
+    USER_EVENTS,
+    LogSource,
+)
 from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable
-from featuretide.sources.unseen import covering_filter
+from featuretide.sources.unseen import stored_near
 from featuretide.streaming.job import BACKLOG, RunOptions, StreamJob, cached
 
 CLOCK_SCHEMA = "events_seen bigint, events_skipped bigint, latest_event_ms bigint"
@@ -82,8 +97,8 @@ class EventClockJob(StreamJob):
 class HealthMonitorJob(StreamJob):
     """Follows the feature, metrics and event logs and keeps the monitor's figures current.
 
-    ``output/marks`` is a single row, so a monitoring page can poll :meth:`figures` without reading
-    any log. The readings of one poll have to come in one delivery, for instance in one file.
+    ``output/marks`` is a single row and ``output/readings`` holds the latest polls, so a monitoring
+    page can ask for :meth:`figures` without reading any log. A poll may come in several parts.
     """
 
     name = "health_monitor"
@@ -93,6 +108,9 @@ class HealthMonitorJob(StreamJob):
     ) -> None:
         super().__init__(spark, output, options)
         self.marks = KeyedTable(spark, f"{self.output}/marks", MARKS_SCHEMA, merge_marks)
+        self.readings = KeyedTable(
+            spark, f"{self.output}/readings", JOB_METRICS.schema, telling_readings
+        )
 
     def plan(self, updates: DataFrame, metrics: DataFrame, events: DataFrame) -> DataFrame:
         updates = updates.select("arrived_at", *SERVED_KEY)
@@ -102,12 +120,18 @@ class HealthMonitorJob(StreamJob):
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
         with cached(batch) as mixed:
-            parts = (mixed.where(F.col("log") == log.name) for log in HEALTH_LOGS)
-            self.marks.upsert(latest_marks(*parts), load)
+            updates, metrics, events = (mixed.where(mixed.log == log.name) for log in HEALTH_LOGS)
+            self.readings.upsert(metrics, load)
+            self.marks.upsert(arrival_marks(updates, metrics, events), load)
 
-    def figures(self) -> DataFrame:
+    def figures(self, now: Column | None = None) -> DataFrame:
         """The figures as exactly one row, also before the first delivery."""
-        return overview(self.marks.read())
+        return overview(self.marks.read(), self.readings.read(), now)
+
+
+def current_health(spark: SparkSession, output: str) -> DataFrame:
+    """A health monitor's figures by the wall clock, so that a total outage shows too."""
+    return HealthMonitorJob(spark, output).figures(F.current_timestamp())
 
 
 def _add_late_counters(rows: DataFrame) -> DataFrame:
@@ -197,7 +221,7 @@ class SkewMonitorJob(StreamJob):
 
     ``output/verdicts`` counts the verdicts per feature and hour of arrival, and
     ``output/mismatches`` keeps the updates that differ, with both values. The batch values lie in
-    ``output/expected`` by date, and a delivery reads only the dates that it mentions.
+    ``output/expected`` by date, and a delivery reads only the windows that it mentions.
     """
 
     name = "skew_monitor"
@@ -213,7 +237,8 @@ class SkewMonitorJob(StreamJob):
     def fix_baseline(self, events: DataFrame, changes: DataFrame) -> None:
         """Compute the batch values. Once they exist they are kept, so a restart judges alike."""
         if not self.expected.exists():
-            self.expected.replace(_with_end_time(batch_features(events, changes)))
+            values = _with_end_time(batch_features(events, changes))
+            self.expected.replace(values.sortWithinPartitions("ends_on", "ends_at"))
 
     def plan(self, updates: DataFrame) -> DataFrame:
         if not self.expected.exists():
@@ -221,8 +246,12 @@ class SkewMonitorJob(StreamJob):
         return updates.where(all_present(*PUBLISHED_KEY)).drop("message_key")
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
-        mentioned = covering_filter(_with_end_time(with_window_end(batch)), "ends_at", "ends_on")
-        expected = self.expected.read().where(mentioned)
+        with cached(batch) as updates:
+            self._judge(updates, load)
+
+    def _judge(self, batch: DataFrame, load: Load) -> None:
+        mentioned, key = _with_end_time(with_window_end(batch)), [*SERVED_KEY, "ends_at"]
+        expected = stored_near(self.expected.read(), mentioned, key, "ends_at", "ends_on")
         expected = expected.withColumn("window_end", F.unix_seconds("ends_at"))
         with cached(judge(batch, expected, keys_repeat=True)) as judged:
             self.mismatches.append(judged.where(F.col("status") == MISMATCH), load)
@@ -245,16 +274,20 @@ def stream_event_clock(
 
 
 def stream_health_monitor(
-    spark: SparkSession, logs: LogSource, output: str | None = None, options: RunOptions = BACKLOG
+    spark: SparkSession,
+    logs: LogSource,
+    output: str | None = None,
+    options: RunOptions = BACKLOG,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Keep freshness, late drops and watermark lag current while the logs grow.
 
     The result is the one row of the health overview, but each log row is read only once however
-    often the figures are asked for.
+    often the figures are asked for. Freshness is measured up to ``now``, or else the last arrival.
     """
     job = HealthMonitorJob(spark, output, options)
     job.run(*(log.follow(spark, logs) for log in HEALTH_LOGS))
-    return job.figures()
+    return job.figures(None if now is None else F.lit(now))
 
 
 def stream_late_event_counter(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featuretide.functions import measures
 from featuretide.functions.windows import HOURLY, SLIDING_HOUR, TimeWindows
 from featuretide.operators.events import timed_events
-from featuretide.sources.logs import USER_EVENTS, LogSource
+from featuretide.sources.logs import USER_EVENTS, Log, LogSource
 from featuretide.sources.replay import DailyReplay
 from featuretide.sources.tables import AppendTable, Load
 from featuretide.streaming.job import BACKLOG, EMPTY_BATCHES, RunOptions, StreamJob
@@ -19,6 +19,10 @@ USER_WINDOWS_SCHEMA = (
     "click_rate double, avg_dwell_time bigint"
 )
 
+_REPLAYED = Log(
+    "replayed", "user_id string, event_type string, dwell_time_ms int, event_timestamp string"
+)
+
 # A replay runs its deliveries back to back, like a busy stream, with no empty batch between them.
 _BACK_TO_BACK = {EMPTY_BATCHES: "false"}
 
@@ -68,12 +72,12 @@ def replay_hours(
     still count for them. Events without a user take no part, not even in closing hours.
 
     An interval in the options sets the pace. With ``deliveries``, the replay stops after that many,
-    and the next call on the same output goes on from there.
+    and the next call on the same output goes on from there, and with the rows added since.
     """
     interval, settings = options.interval or "0 seconds", {**options.settings, **_BACK_TO_BACK}
     paced = replace(options, interval=interval, settings=settings)
     job = UserWindowJob(events.sparkSession, output, paced)
-    replay = DailyReplay(job.spark, f"{job.output}/replay", USER_EVENTS)
+    replay = DailyReplay(job.spark, f"{job.output}/replay", _REPLAYED)
     replay.prepare(events)
     replay.feed(job.start(replay.stream.where(F.col("user_id").isNotNull())), deliveries)
     return job.windows.read()

@@ -1,9 +1,10 @@
 """What the wire pipeline publishes from a backlog, in DuckDB SQL.
 
-The JSON text is left out, since engines spell numbers differently.
+The JSON text is left out, since engines spell numbers differently, and so are the offsets.
 """
 
 from featuretide.operators import shared_sql as sql
+from featuretide.streaming.features_sql import STREAM_FEATURE_JOB
 
 WIRE_FEATURE_FIELDS = f"""
 WITH {sql.MESSAGES}, {sql.DECODED_EVENTS}, {sql.DECODED_METADATA}, {sql.TIMED},
@@ -14,3 +15,10 @@ SELECT entity_id || ':' || feature_name AS message_key, entity_id, feature_name,
     value AS feature_value, {sql.label("window_end")} AS computed_at
 FROM streamed WHERE window_end <= {sql.CLOSED_BY}
 """
+
+NEWEST_PUBLISHED_WINDOWS = f"""
+SELECT message_key, entity_id, feature_name,
+    arg_max_null(feature_value, computed_at) AS feature_value,
+    max(computed_at) AS computed_at, count(*) AS windows
+FROM ({STREAM_FEATURE_JOB}) WHERE entity_id <> '' GROUP BY ALL
+"""
