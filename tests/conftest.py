@@ -69,3 +69,18 @@ def logs(spark, tmp_path):
 def output(tmp_path):
     """An unused folder for a job."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def lose_executors(spark):
+    """Discard all cached blocks and shuffle outputs, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def lose():
+        blocks = environment.blockManager()
+        for cached in context.getPersistentRDDs():
+            blocks.master().removeRdd(cached, True)
+        environment.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+
+    return lose

@@ -14,7 +14,8 @@ from featuretide.sources.logs import ALL_LOGS
 def rows_of(result, *columns):
     """The result's rows, or some columns of them, as a multiset of tuples. Instants are in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
-    return Counter(zip(*(column.to_pylist() for column in table.columns)))
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
 
 def bag(*rows):

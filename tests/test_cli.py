@@ -1,6 +1,7 @@
 """The command line, and the sources that it can read."""
 
 import json
+import time
 from pathlib import Path
 from unittest import mock
 
@@ -64,6 +65,23 @@ def test_features_are_streamed_served_and_audited(run, logs, tmp_path):
     assert [report.count(f"|{status}|") for status in ("YES", "NO", "PENDING")] == [10, 0, 2]
 
 
+def test_health_can_be_read_as_of_a_given_time_or_the_wall_clock(run, logs, output):
+    deliver(logs, FEATURE_UPDATES, [update("1", arrived="11:00:00")])
+    arguments = "stream_health_monitor", "--data", logs, "--output", output
+    assert "|90.0|" in run(*arguments, "--now", "2025-03-04T11:01:30")
+    freshness_s = run("health", "--store", output).splitlines()[3].split("|")[2]
+    assert float(freshness_s) == pytest.approx(time.time() - millis("11:00:00") / 1000, abs=120)
+
+
+def test_superseded_folders_are_listed_for_retention(run, logs, output):
+    for hour in ("10:00:00", "11:00:00"):
+        deliver(logs, USER_EVENTS, [event(hour)])
+        run("batch_feature_baseline", "--data", logs, "--output", output, "--show", 0)
+    old, live = sorted(Path(output, "baseline").glob("0*"))
+    listed = run("superseded", old.parent)
+    assert str(old) in listed and str(live) not in listed
+
+
 def test_a_report_reads_json_and_never_overwrites_an_export(run, tmp_path, output):
     (tmp_path / "user_events.json").write_text(json.dumps(event("10:00:00", "click"), default=str))
     arguments = "click_rate_hourly", "--data", tmp_path, "--format", "json", "--export", output
@@ -91,6 +109,7 @@ def test_the_watermark_delay_can_be_chosen(run, logs, output):
         (["late_events"], "No location was given for user_events"),
         (["stream_feature_job", "--output", "unused", "--user-events", "x"], "content_metadata."),
         (["wire_feature_job", "--output", "unused", "--publish"], "--publish needs --kafka"),
+        (["stream_feature_job", "--output", "unused", "--publish"], "--publish needs --kafka"),
     ],
 )
 def test_incomplete_arguments_are_explained(run, capsys, arguments, complaint):

@@ -17,10 +17,9 @@ from featuretide.sources.logs import (
     LogFiles,
 )
 from featuretide.streaming.enrich import stream_affinity_temporal
-from featuretide.streaming.features import FeatureJob
+from featuretide.streaming.features import FeatureJob, feature_inputs, stream_progress_metrics
 from featuretide.streaming.job import EMPTY_BATCHES, RunOptions
 from featuretide.streaming.monitors import stream_event_clock, stream_late_event_counter
-from featuretide.streaming.progress import stream_progress_metrics
 from featuretide.streaming.user_windows import replay_hours, stream_sliding_user_features
 from featuretide.streaming.wire import WirePipeline, wire_feature_job
 from featuretide.streaming.wire_sql import WIRE_FEATURE_FIELDS
@@ -35,8 +34,8 @@ def tick(time):
 
 def test_a_running_feature_job_emits_each_window_once_when_it_closes(spark, logs, output):
     options = RunOptions(interval="0 seconds")
-    job = FeatureJob(spark, output, lambda: CONTENT_METADATA.read(spark, logs), options)
-    query = job.start(USER_EVENTS.follow(spark, logs))
+    job = FeatureJob(spark, output, options)
+    query = job.start(*feature_inputs(spark, logs))
 
     def stored_after(*events):
         deliver(logs, USER_EVENTS, list(events))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from featuretide.operators import joins
+from featuretide.sources.folders import Folder
 from featuretide.sources.tables import AppendTable, KeyedTable, Load, SnapshotTable
-from featuretide.sources.unseen import DistinctTable
+from featuretide.sources.unseen import DistinctTable, stored_near
 from tests.support.results import bag, rows_of
 from tests.support.rows import at
 
@@ -94,7 +96,7 @@ def test_folder_names_may_hold_spaces_and_commas(spark, output):
     assert table.last_load("a") == 7
 
 
-@pytest.mark.parametrize("days", [2, 70])
+@pytest.mark.parametrize("days", [2, 70, 150])
 def test_copies_are_stored_once_however_many_days_they_span(spark, output, days):
     schema = "name string, time timestamp"
     table = DistinctTable(spark, output, schema, ("name", "time"), "time")
@@ -103,3 +105,46 @@ def test_copies_are_stored_once_however_many_days_they_span(spark, output, days)
     table.append(spark.createDataFrame(first * 2, schema))
     table.append(spark.createDataFrame([*first, new], schema))
     assert rows_of(table.read()) == bag(*first, new)
+
+
+def test_no_rows_make_no_commit(spark, output):
+    table = AppendTable(spark, output, SCHEMA)
+    for number, keys in enumerate([0, 2, 0, 0, 1, 0]):
+        table.append(ones(spark, keys), Load("a", number))
+    assert len(list(Path(output).glob("commit=*"))) == 2
+    assert rows_of(table.last_appended()) == bag((0, 1))
+
+
+def test_replacing_with_the_same_rows_leaves_no_copy(spark, output):
+    for rows in ([(1, None)], [(1, None)], [(None, 1)]):
+        table = SnapshotTable(spark, output, SCHEMA)
+        table.replace(spark.createDataFrame(rows, SCHEMA))
+        assert rows_of(table.read()) == bag(*rows)
+    assert len(table.superseded()) == 1
+
+
+def test_an_append_neither_lists_nor_reads_the_old_commits(spark, output, monkeypatch):
+    def rows(*seconds):
+        chosen = spark.range(0, 9, 1, 1).where(F.col("id").isin(*seconds))
+        return chosen.select(F.timestamp_seconds("id").alias("time"))
+
+    table = DistinctTable(spark, output, "time timestamp", ("time",), "time")
+    for second in range(3):
+        table.append(rows(second))
+    # The oldest commit is deliberately corrupted for the test, so that reading it would fail.
+    for file in Path(output).glob("commit=00000000-*/*/*.parquet"):
+        file.write_text("unreadable")
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+
+    table.append(rows(0, 1, 2, 3))
+    assert output not in listed
+    assert rows_of(table.last_appended().select(F.unix_seconds("time"))) == bag((3,))
+
+
+def test_stragglers_select_only_their_own_part_of_a_stored_day(spark, monkeypatch):
+    stored = spark.range(86_400).select("id", F.timestamp_seconds("id").alias("time"))
+    batch = stored.where(F.col("id").isin(5, 40_000, 86_000, 86_009))
+    assert rows_of(stored_near(stored, batch, ["id"], "time")) == rows_of(batch)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    assert stored_near(stored, batch, ["id"], "time").count() == 12
