@@ -147,10 +147,7 @@ class Codec:
         self._encoder = PrefixEncoder(spec["model"])
         self._packed_ids = Memo(self._encode_pretoken, _CACHED_PRETOKENS)
         self._decoder = spec["decoder"] and spec["decoder"]["type"]
-        tokens = {
-            token: text.translate(_SPELLED_BYTE).encode("latin-1") if self._decoder else text.encode()
-            for text, token in spec["model"]["vocab"].items()
-        }
+        tokens = {token: self._shown(text) for text, token in spec["model"]["vocab"].items()}
         tokens |= {token: text for text, token in self._pretokenizer.special_ids.items()}
         self._tokens = pa.array(
             [tokens.get(token, b"") for token in range(max(tokens) + 1)], pa.large_binary()
@@ -174,6 +171,9 @@ class Codec:
         joined = pc.binary_join(rows, pa.scalar(b"" if self._decoder else b" ", pa.large_binary()))
         return pa.array([text.decode(errors="replace") for text in values_of(joined)], pa.string())
 
+    def _shown(self, token: str) -> bytes:
+        return token.translate(_SPELLED_BYTE).encode("latin-1") if self._decoder else token.encode()
+
     def _encode_pretoken(self, pretoken: bytes) -> bytes:
         special = self._pretokenizer.special_ids.get(pretoken)
         ids = self._encoder.encode(pretoken) if special is None else [special]

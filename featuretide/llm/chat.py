@@ -36,7 +36,7 @@ class ChatTemplate:
         inner = set("0123456789;").union(*(control[1:] for control in controls))
         nested = sum(one.startswith(other) for one in controls for other in controls)
         if firsts & inner or nested > len(controls):
-            raise ValueError("Control strings must not be empty or overlap each other or an escape.")
+            raise ValueError("A control string is empty or can overlap another or an escape.")
 
     def header(self, role: Column) -> Column:
         """What comes before a turn's text."""

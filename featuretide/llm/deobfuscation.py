@@ -142,7 +142,8 @@ class Restorer:
             if position >= done and (match := _SUSPICIOUS.match(text, position)):
                 seen = text[max(0, position - ORDER + 1) : position], match[0]
                 is_short = len(match[0]) <= _CACHED_STRETCH_LENGTH
-                parts += text[done:position], self._decoded[seen] if is_short else self._decode(seen)
+                parts.append(text[done:position])
+                parts.append(self._decoded[seen] if is_short else self._decode(seen))
                 done = match.end()
         return "".join(parts) + text[done:]
 

@@ -27,7 +27,7 @@ def exact_duplicates(docs: DataFrame, *, ranges: int | None = None) -> DataFrame
     There is one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the
     ``text_sha256`` of the normalised text. Of each group exactly one row is kept: the one with the
     most code points in its original text, then the one with the smallest id, null ids last.
-    Repeated rows all count, and only one of them can be kept. Null, empty and blank texts are equal.
+    Repeated rows all count, and at most one of them is kept. Null, empty and blank texts are equal.
 
     ``ranges`` defaults to the session's number of shuffle partitions and has no effect on results.
     """
@@ -135,7 +135,7 @@ def _place(key: Column, splitters: bytes) -> Column:
 
 
 def _runs(rows: DataFrame, ranges: int) -> DataFrame:
-    """Sort each range and number its runs of equal texts. Leaders at a splitter keep their bytes."""
+    """Sort each range and number its runs of equals. Leaders at a splitter keep their bytes."""
     in_order = Window.partitionBy("range").orderBy("content", "rank")
     compared = rows.repartitionById(ranges, "range").withColumns(
         {

@@ -76,7 +76,8 @@ class PreTokenizer:
     """Normalises texts and cuts them as the tokenizer does. A special string is one pre-token."""
 
     def __init__(self, spec: dict) -> None:
-        self.special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+        added = spec["added_tokens"]
+        self.special_ids = {token["content"].encode(): token["id"] for token in added}
         longest_first = sorted(map(bytes.decode, self.special_ids), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._marks_word_ends = bool(spec["model"].get("end_of_word_suffix"))
@@ -113,7 +114,7 @@ class PreTokenizer:
         return self._normalizer.normalize_str(text)
 
     def _classify(self, points: np.ndarray) -> np.ndarray:
-        """New characters are put to the library's own regex engine, so its Unicode version holds."""
+        """New characters are put to the library's regex engine, so its Unicode version holds."""
         classes = self._classes.take(points)
         if classes.all():
             return classes

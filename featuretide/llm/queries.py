@@ -82,8 +82,8 @@ def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Expand conversations into examples, and digest the turns and masks read back from those."""
-    newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
     return read_back(expand_conversations(turns, keep_unanswered=True)).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -31,7 +31,8 @@ WITH texts AS (
         passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
     FROM windows
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

@@ -22,7 +22,9 @@ from featuretide.llm.batches import map_rows
 from featuretide.llm.corpus import materialised
 from featuretide.operators.joins import broadcast_if_few, lookup_join
 
-_ESTIMATES = "group long, centre array<double>, whitening array<double>, log_det double, gain double"
+_ESTIMATES = (
+    "group long, centre array<double>, whitening array<double>, log_det double, gain double"
+)
 _SHELLS_PER_LOG_UNIT = 64
 # The interquartile range of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349

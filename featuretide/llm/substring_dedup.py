@@ -81,9 +81,8 @@ def _shared_stretches(texts: DataFrame, min_words: int, block_stretches: int) ->
     """Per document, the stretches whose anchor another document has too, as one flat array."""
     find = text_function(partial(find_stretches, min_words=min_words), "array<array<long>>")
     found = materialised(texts.select(*_ROW, find("text").alias("stretches")))
-    stretches = found.select(*_ROW, F.explode("stretches").alias("stretch")).select(
-        *_ROW, *(F.col("stretch")[i].alias(name) for i, name in enumerate(["anchor", "start", "stop"]))
-    )
+    fields = (F.col("found")[i].alias(name) for i, name in enumerate(["anchor", "start", "stop"]))
+    stretches = found.select(*_ROW, F.explode("stretches").alias("found")).select(*_ROW, *fields)
     blocks = (
         stretches.groupBy("anchor")
         .agg(F.ceil(F.count("*") / block_stretches).alias("parts"), _several_documents())
