@@ -2,8 +2,10 @@
 
 Every assistant turn becomes an example of its own: all turns up to it, with only that reply under
 the loss mask. A conversation is rendered once and its examples are cut from that text after the
-only shuffle, so the repeated contexts never cross the network. A conversation must fit in one row,
-as its last example does.
+only shuffle of texts, so the repeated contexts never cross the network.
+
+The examples of a conversation grow with the square of its length. Those of a very long one are
+therefore shared out among several tasks. It must still fit in one row, as its last example does.
 """
 
 import re
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.llm.corpus import whole_text
+from featuretide.operators.joins import broadcast_if_few
 
 ASSISTANT = "assistant"
 _ESCAPE = "&#"
@@ -75,6 +78,7 @@ def expand_conversations(
     *,
     keep_unanswered: bool = False,
     train_on_closing: bool = False,
+    lane_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
 
@@ -85,26 +89,30 @@ def expand_conversations(
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are separate
     turns. A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    ``lane_bytes`` is about the most that one task makes of one conversation, and changes no result.
     """
     role = F.coalesce(F.col("role"), F.lit("")).alias("role")
-    rows = turns.select("conv_id", "turn", role, whole_text()).withColumns(
+    rows, group = _in_lanes(turns.select("conv_id", "turn", role, whole_text()), lane_bytes)
+    rows = rows.withColumns(
         {"header": template.header(F.col("role")), "body": template.escape(F.col("text"))}
     )
     rendered = F.concat("header", "body", F.lit(template.closing))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_own = F.pmod(F.hash(F.row_number().over(in_order)), "lanes") == F.col("lane")
     placed = rows.select(
-        "conv_id",
+        *group,
+        is_own.alias("is_own"),
         rendered.alias("rendered"),
         F.row_number().over(in_order).cast("long").alias("n_turns"),
         F.sum(F.length(rendered)).over(so_far).alias("stop"),
         F.when(F.col("role") == ASSISTANT, F.length("body")).alias("reply_chars"),
     )
     in_sequence = F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy(*group).agg(
         F.array_join(in_sequence["rendered"], "").alias("whole"),
         F.count("*").alias("all_turns"),
-        F.collect_list(F.struct("n_turns", "stop", "reply_chars")).alias("ends"),
+        F.collect_list(F.struct("n_turns", "stop", "reply_chars", "is_own")).alias("ends"),
     )
 
     is_reply, stop = F.col("reply_chars").isNotNull(), F.col("stop")
@@ -113,7 +121,7 @@ def expand_conversations(
     loss_stop = F.when(is_reply & F.lit(not train_on_closing), reply_stop).otherwise(stop)
     return (
         conversations.select("conv_id", "whole", "all_turns", F.inline("ends"))
-        .where(is_reply | is_wanted_tail)
+        .where(F.col("is_own") & (is_reply | is_wanted_tail))
         .select(
             "conv_id",
             "n_turns",
@@ -149,5 +157,19 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def _in_lanes(rows: DataFrame, lane_bytes: int) -> tuple[DataFrame, list[str]]:
+    """A copy of each turn for each ``lane`` of its conversation, and the columns to group by."""
+    example_bytes = F.count_if(F.col("role") == ASSISTANT) / 2 * F.sum(F.octet_length("text") + 32)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id"))
+    long = sizes.agg(F.ceil(example_bytes / lane_bytes).alias("lanes")).where(F.col("lanes") > 1)
+    count = long.count()
+    if not count:
+        return rows.withColumns({"lanes": F.lit(1), "lane": F.lit(0)}), ["conv_id"]
+    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    sized = rows.join(broadcast_if_few(long, count), same, "left").fillna(1, "lanes")
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    return sized.withColumn("lane", lane), ["conv_id", "lane"]
+
+
 def _escaped(control: str) -> str:
     return f"{_ESCAPE}{ord(control[0])};{control[1:]}"

@@ -171,9 +171,12 @@ def _sample_vectors(known: DataFrame, idf: np.ndarray, max_examples: int) -> pa.
     """The sample's ``lang``, ``features`` and ``values``, in a fixed but shuffled order."""
     keyed = known.withColumn("key", F.xxhash64("doc_id", "lang", "text"))
     keys = keyed.select("lang", "key").distinct()
+    # Each language has about n examples with a rank below n.
+    rank = uniform_draw("key") * F.col("count")
     chosen = (
         lookup_join(keys, keys.groupBy("lang").count(), ["lang"])
-        .orderBy(uniform_draw("key") * F.col("count"), "key")
+        .where(rank < 2 * max_examples)
+        .orderBy(rank, "key")
         .limit(max_examples)
         .select("key")
     )

@@ -25,7 +25,7 @@ from featuretide.llm.batches import (
     text_function,
     values_of,
 )
-from featuretide.llm.corpus import uniform_draw, whole_text
+from featuretide.llm.corpus import whole_text
 from featuretide.llm.pretokens import BYTE_SPELLING, PreTokenizer, read_tokenizer
 from featuretide.llm.words import Pieces, bytes_of, mix, range_sums
 
@@ -142,8 +142,8 @@ def _frequent_pretokens(
 ) -> pa.Array:
     """The tasks count their share of the sample, and those counts are added up."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    drawn = uniform_draw("doc_id") < sample_bytes / total
-    sample = texts.where(drawn & (F.octet_length("text") <= sample_bytes)).select("text")
+    drawn = texts.select("text").sample(min(1.0, sample_bytes / total), seed=0)
+    sample = drawn.where(F.octet_length("text") <= sample_bytes)
 
     def tally(batches: Batches) -> Iterator[list]:
         pretokenizer = _worker_counter(definition.value).pretokenizer

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featuretide.llm.chat import ChatTemplate, expand_conversations, read_back
 from featuretide.llm.queries import chat_digests
+from featuretide.session import session_settings
 from tests.llm.support import LONG_TEXT, records
 from tests.support.results import rows_of
 
@@ -79,6 +80,15 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, capsys):
     )
 
 
+def test_the_examples_of_a_very_long_conversation_are_shared_among_tasks(spark):
+    hot = [(None, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(200)]
+    talks = turns(spark, [*TALK, *hot])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shared = expand_conversations(talks, lane_bytes=20_000)
+        assert len(rows_of(shared.where("conv_id IS NULL").select(F.spark_partition_id()))) > 1
+    assert rows_of(shared) == rows_of(expand_conversations(talks))
+
+
 def test_another_template(spark):
     template = ChatTemplate("<|start|>", "<|text|>", "<|end|>")
     (talk,) = records(read_back(expand_conversations(turns(spark, TALK), template), template))

@@ -1,6 +1,7 @@
 """Near-duplicate classes equal those that aligning every pair gives."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from featuretide.llm.alignment import aligns
 from featuretide.llm.components import connected_components
 from featuretide.llm.near_dedup import OrderMinHash, near_duplicates
+from featuretide.llm.queries import near_duplicate_classes
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 from tests.support.results import bag, rows_of
 
@@ -27,11 +29,13 @@ def brute_force(texts, are_candidates=lambda one, other: True):
         words = words_of(text)
         starts = range(max(1, len(words) - 4))
         kmers[doc_id] = np.array([hash(tuple(words[at : at + 5])) for at in starts])
-    sets = {doc_id: set(own.tolist()) for doc_id, own in kmers.items()}
+    bags = {doc_id: Counter(own.tolist()) for doc_id, own in kmers.items()}
     roots = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
         sizes = len(kmers[one]), len(kmers[other])
-        if 5 * min(sizes) < 4 * max(sizes) or sets[one].isdisjoint(sets[other]):
+        if 5 * min(sizes) < 4 * max(sizes) or bags[one].keys().isdisjoint(bags[other]):
+            continue
+        if 3 * (bags[one] & bags[other]).total() < sum(sizes):
             continue
         if roots[one] != roots[other] and are_candidates(one, other):
             if 9 * common_subsequence(kmers[one], kmers[other]) >= 4 * sum(sizes):
@@ -79,6 +83,10 @@ def test_classes_equal_brute_force(spark, block_weight):
     assert rows_of(near_duplicates(documents(spark, texts.items()), method)) == brute_force(texts)
 
 
+def test_the_classes_of_the_corpus_equal_brute_force(spark, corpus, corpus_texts):
+    assert rows_of(near_duplicate_classes(spark, corpus)) == brute_force(corpus_texts)
+
+
 def test_cutting_a_bucket_into_blocks_loses_none_of_its_pairs(spark):
     texts = families()
     method = OrderMinHash(sketch_kmers=1, band_sketches=1, bands=1, block_weight=1000)
