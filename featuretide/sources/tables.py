@@ -136,6 +136,18 @@ class AppendTable(Table):
         """The rows of the newest commit."""
         return self._scan(self._paths(self._recent_commits()[-1:]))
 
+    def last_sequence(self) -> int:
+        """The running number of the newest commit, or -1."""
+        return max((commit.sequence for commit in self._recent_commits()), default=-1)
+
+    def archive_before(self, sequence: int, sibling: str) -> None:
+        """Move older commits to a table beside this one, so that a follower stops listing them."""
+        parent, _, own = self.path.rpartition("/")
+        folder = Folder(self.spark, parent)
+        for commit in self._commits():
+            if commit.sequence < sequence:
+                folder.rename(f"{own}/{commit.name}", f"{sibling}/{commit.name}")
+
     @cached_property
     def _markers(self) -> Folder:
         return Folder(self.spark, self._folder.path_of(_MARKERS))

@@ -100,7 +100,7 @@ class DistinctTable(AppendTable):
 
     def _stored_keys(self) -> DataFrame:
         """Each append first notes the keys of the one before, so that a crash cannot lose any."""
-        last = Load(_INDEXER, self._recent_commits()[-1].sequence)
+        last = Load(_INDEXER, self.last_sequence())
         self._seen.upsert(self.last_appended() if self._seen.exists() else self.read(), last)
         return self._seen.read()
 

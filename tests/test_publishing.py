@@ -3,6 +3,8 @@
 import json
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +20,7 @@ from featuretide.sources.logs import (
 )
 from featuretide.streaming.features import FeatureJob, feature_inputs, stream_feature_job
 from featuretide.streaming.job import RunOptions
-from featuretide.streaming.monitors import stream_health_monitor
+from featuretide.streaming.monitors import current_health, stream_health_monitor
 from featuretide.streaming.progress import UNRECORDED_METRIC
 from featuretide.streaming.wire import WirePipeline, wire_feature_job, wire_job_health
 from tests.support.awkward import awkward_rows
@@ -120,6 +122,35 @@ def test_the_wire_job_records_its_failure_and_shows_its_health_afterwards(spark,
     assert [poll[1:] for poll in polls] == [("RUNNING", 0), ("FAILED", None), ("RUNNING", 1)]
 
 
+def test_a_live_wire_job_is_monitored_and_archives_what_it_has_counted(spark, logs, output):
+    pipeline = WirePipeline(spark, output, RunOptions(interval="0 seconds"))
+    times = [f"{hour}:00:30" for hour in range(10, 14)]
+    messages = list(map(raw_event, times))
+
+    def wait_for_watermark(expected):
+        deadline = time.monotonic() + 180
+        while (expected,) not in rows_of(current_health(spark, f"{output}/health"), "watermark_ms"):
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as thread:
+        run = thread.submit(pipeline.run, logs, monitored=True)
+        try:
+            for count, latest in enumerate(times, 1):
+                deliver(logs, TOPIC_MESSAGES, messages[:count])
+                wait_for_watermark(millis(latest) - 30_000)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert len(list(Path(output, "events/counted").iterdir())) >= 1
+
+    deliver(logs, TOPIC_MESSAGES, messages)
+    published = wire_feature_job(spark, logs, output).where("feature_name = 'click_rate'")
+    assert rows_of(published, "computed_at") == bag(*((text(f"{h}:59:59"),) for h in (10, 11, 12)))
+    assert len(list(Path(output, "events/events").glob("commit=*"))) == 1
+    assert set(rows_of(pipeline.features.recorder.batches(), "late_drops")) == {(0,)}
+
+
 def test_the_health_of_a_job_without_messages(spark, empty_logs):
     assert rows_of(wire_job_health(spark, empty_logs)) == bag((0, 0, None, 0.0, 0, None, None))
 
