@@ -1,5 +1,6 @@
 """Running array code on the Arrow batches of a task, in pieces of bounded size."""
 
+import gc
 import os
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import islice
@@ -18,6 +19,12 @@ CHUNK_ROWS = 4096
 
 Batches = Iterator[pa.RecordBatch]
 
+# Spark's default of 64 MB is held several times over outside the heap, on both sides of the pipe.
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_SIZE = "8m"
+
+_held: dict[tuple, object] = {}
+
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut an array of texts into runs of about ``size`` bytes. A longer text is a run by itself."""
@@ -34,7 +41,7 @@ def text_function(
     work: Callable[..., pa.Array], result_type: str, size: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
     """A column function that calls ``work(texts, *others)`` for one value per text."""
-    _export_package()
+    _prepare_session()
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], size)
@@ -47,7 +54,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition. It yields the columns of one result batch at a time."""
-    _export_package()
+    _prepare_session()
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Batches) -> Batches:
@@ -92,6 +99,19 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def held_by_worker(build: Callable, *arguments: Hashable):
+    """``build(*arguments)``, kept with its caches for the later tasks of this Python worker.
+
+    A worker holds one such object at a time, so that the stages of a pipeline do not add up.
+    """
+    key = (build, *arguments)
+    if key not in _held:
+        _held.clear()
+        gc.collect()
+        _held[key] = build(*arguments)
+    return _held[key]
+
+
 class Memo(dict):
     """A bounded cache: ``memo[key]`` computes a value that it does not hold yet.
 
@@ -118,9 +138,12 @@ def _as_rows(batches: Batches, count: int = 256) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() if c.null_count else values_of(c) for c in columns))
 
 
-def _export_package() -> None:
-    """Let Python workers import this package from a checkout in which it is not installed."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_session() -> None:
+    """Bound Arrow batches unless the session has, and let workers import a mere checkout."""
+    spark = SparkSession.active()
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_SIZE)
+    environment = spark.sparkContext.environment
     root = str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

@@ -13,7 +13,6 @@ Ids travel as one binary value per text, of little-endian unsigned 32-bit intege
 import json
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from featuretide.llm.batches import Batches, Memo, chunks, map_batches, text_batches, values_of
+from featuretide.llm.batches import (
+    Batches,
+    Memo,
+    chunks,
+    held_by_worker,
+    map_batches,
+    text_batches,
+    values_of,
+)
 from featuretide.llm.corpus import whole_text
 from featuretide.llm.pretokens import BYTE_SPELLING, PreTokenizer, read_tokenizer
 from featuretide.llm.words import binary_array, bytes_of
@@ -47,7 +54,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, decode: bool = Fal
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def encode(batches: Batches) -> Iterator[list]:
-        codec = worker_codec(definition.value)
+        codec = held_by_worker(Codec, definition.value)
         for batch in text_batches(batches, BATCH_BYTES):
             ids = codec.encode(batch["text"])
             columns = [batch["doc_id"], pc.divide(pc.binary_length(ids), ID_TYPE.itemsize), ids]
@@ -62,7 +69,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def decode(batches: Batches) -> Iterator[list]:
-        codec = worker_codec(definition.value)
+        codec = held_by_worker(Codec, definition.value)
         for batch in batches:
             for part in chunks(batch["token_ids"]):
                 yield [batch["doc_id"][part], codec.decode(batch["token_ids"][part])]
@@ -178,9 +185,3 @@ class Codec:
         special = self._pretokenizer.special_ids.get(pretoken)
         ids = self._encoder.encode(pretoken) if special is None else [special]
         return struct.pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def worker_codec(definition: str) -> Codec:
-    """The codec of this process, whose caches serve all the tasks that it runs."""
-    return Codec(definition)

@@ -10,7 +10,6 @@ import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from featuretide.llm.batches import (
     Batches,
     Memo,
+    held_by_worker,
     map_batches,
     text_batches,
     text_function,
@@ -74,8 +74,9 @@ class CharacterModel:
         self._grams, self._totals = memoryview(grams), memoryview(totals)
         self._probabilities = Memo(self._probability, _CACHED)
 
-    def __reduce__(self) -> tuple:
-        return _worker_model, (self._grams.tobytes(), self._totals.tobytes())
+    def to_bytes(self) -> tuple[bytes, bytes]:
+        """The grams and the totals."""
+        return self._grams.tobytes(), self._totals.tobytes()
 
     def cost(self, context: str, character: str) -> float:
         """The cost of a letter, or of a space for the word's end, after up to four characters."""
@@ -102,7 +103,7 @@ def fit_character_model(docs: DataFrame, *, max_grams: int = 500_000) -> Charact
     """Count the character grams of all texts, and keep the most frequent at 16 bytes each."""
 
     def tally(batches: Batches) -> Iterator[list]:
-        for batch in text_batches(batches, 4 << 20):
+        for batch in text_batches(batches, 2 << 20):
             yield _gram_counts(batch["text"])
 
     counts = (
@@ -133,7 +134,7 @@ class Restorer:
         self._decoded = Memo(self._decode, _CACHED)
 
     def __reduce__(self) -> tuple:
-        return _worker_restorer, (self._model,)
+        return held_by_worker, (_restorer_from, *self._model.to_bytes())
 
     def restore(self, text: str) -> str:
         """The likeliest plain form of a text in lower case."""
@@ -189,14 +190,8 @@ class Restorer:
         return cost, state
 
 
-@lru_cache(maxsize=1)
-def _worker_model(grams: bytes, totals: bytes) -> CharacterModel:
-    return CharacterModel(np.frombuffer(grams, np.int64), np.frombuffer(totals, np.int64))
-
-
-@lru_cache(maxsize=1)
-def _worker_restorer(model: CharacterModel) -> Restorer:
-    return Restorer(model)
+def _restorer_from(*arrays: bytes) -> Restorer:
+    return Restorer(CharacterModel(*(np.frombuffer(array, np.int64) for array in arrays)))
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:

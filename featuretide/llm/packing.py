@@ -15,8 +15,15 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from featuretide.llm.batches import Batches, as_columns, map_batches, text_batches, values_of
-from featuretide.llm.bpe import BATCH_BYTES, ID_TYPE, worker_codec
+from featuretide.llm.batches import (
+    Batches,
+    as_columns,
+    held_by_worker,
+    map_batches,
+    text_batches,
+    values_of,
+)
+from featuretide.llm.bpe import BATCH_BYTES, ID_TYPE, Codec
 from featuretide.llm.corpus import whole_text
 from featuretide.llm.pretokens import read_tokenizer
 
@@ -52,7 +59,7 @@ def pack_documents(
     ending = np.array([end_id], ID_TYPE).tobytes()
 
     def tokenised(batches: Batches) -> Iterator[Piece]:
-        codec = worker_codec(definition.value)
+        codec = held_by_worker(Codec, definition.value)
         for batch in text_batches(batches, BATCH_BYTES):
             encoded = values_of(codec.encode(batch["text"]))
             for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoded):

@@ -8,7 +8,6 @@ are exact whatever it holds; its contents only decide how fast they come.
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from tokenizers import Tokenizer
 from featuretide.llm.batches import (
     Batches,
     Memo,
+    held_by_worker,
     map_batches,
     text_batches,
     text_function,
@@ -56,7 +56,7 @@ def count_tokens(
     table = context.broadcast(LengthTable(frequent, lengths))
 
     def count(batch: pa.Array) -> pa.Array:
-        return pa.array(_worker_counter(definition.value).count(batch, table.value))
+        return pa.array(held_by_worker(_Counter, definition.value).count(batch, table.value))
 
     return texts.select(
         "doc_id",
@@ -132,11 +132,6 @@ class _Counter:
         return len(self._model.tokenize(pretoken.decode("latin-1").translate(BYTE_SPELLING)))
 
 
-@lru_cache(maxsize=1)
-def _worker_counter(definition: str) -> _Counter:
-    return _Counter(definition)
-
-
 def _frequent_pretokens(
     texts: DataFrame, definition: Broadcast, entries: int, sample_bytes: int
 ) -> pa.Array:
@@ -146,7 +141,7 @@ def _frequent_pretokens(
     sample = drawn.where(F.octet_length("text") <= sample_bytes)
 
     def tally(batches: Batches) -> Iterator[list]:
-        pretokenizer = _worker_counter(definition.value).pretokenizer
+        pretokenizer = held_by_worker(_Counter, definition.value).pretokenizer
         for batch in text_batches(batches):
             pretokens = pretokenizer.split(batch["text"])
             yield pretokens.to_arrow(pretokens.sizes <= _KEY_BYTES).value_counts().flatten()
