@@ -23,6 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_SIZE = "8m"
 
+_LONGEST_CACHED_KEY = 64
+
 _held: dict[tuple, object] = {}
 
 
@@ -115,15 +117,19 @@ def held_by_worker(build: Callable, *arguments: Hashable):
 class Memo(dict):
     """A bounded cache: ``memo[key]`` computes a value that it does not hold yet.
 
-    When it is full, the newer half goes. Frequent keys turn up early and so tend to stay.
+    When it is full, the newer half goes. Frequent keys turn up early and so tend to stay. A key
+    whose ``size`` is over 64 is not kept, which bounds the bytes as well as the entries.
     """
 
-    def __init__(self, compute: Callable, capacity: int) -> None:
+    def __init__(self, compute: Callable, capacity: int, size: Callable | None = None) -> None:
         super().__init__()
         self._compute = compute
         self._capacity = capacity
+        self._size = size
 
     def __missing__(self, key: Hashable):
+        if self._size and self._size(key) > _LONGEST_CACHED_KEY:
+            return self._compute(key)
         if len(self) >= self._capacity:
             for _ in range((len(self) + 1) // 2):
                 self.popitem()

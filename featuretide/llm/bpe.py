@@ -152,7 +152,7 @@ class Codec:
         spec = json.loads(definition)
         self._pretokenizer = PreTokenizer(spec)
         self._encoder = PrefixEncoder(spec["model"])
-        self._packed_ids = Memo(self._encode_pretoken, _CACHED_PRETOKENS)
+        self._packed_ids = Memo(self._encode_pretoken, _CACHED_PRETOKENS, len)
         self._decoder = spec["decoder"] and spec["decoder"]["type"]
         tokens = {token: self._shown(text) for text, token in spec["model"]["vocab"].items()}
         tokens |= {token: text for text, token in self._pretokenizer.special_ids.items()}

@@ -52,7 +52,6 @@ _UNSEEN_PROBABILITY = 1e-3
 _SYMBOL_BITS = 12
 _BOUNDARY = " "
 _CACHED = 200_000
-_CACHED_STRETCH_LENGTH = 64
 
 _LEET = f"[{re.escape(''.join(LEET))}]"
 _UNIT = rf"(?:[^\W_]|{_LEET})"
@@ -130,8 +129,8 @@ class Restorer:
 
     def __init__(self, model: CharacterModel) -> None:
         self._model = model
-        self._steps = Memo(self._step, _CACHED)
-        self._decoded = Memo(self._decode, _CACHED)
+        self._steps = Memo(self._step, _CACHED, lambda move: len(move[1]))
+        self._decoded = Memo(self._decode, _CACHED, lambda seen: len(seen[1]))
 
     def __reduce__(self) -> tuple:
         return held_by_worker, (_restorer_from, *self._model.to_bytes())
@@ -142,9 +141,7 @@ class Restorer:
         for position in _possible_starts(text):
             if position >= done and (match := _SUSPICIOUS.match(text, position)):
                 seen = text[max(0, position - ORDER + 1) : position], match[0]
-                is_short = len(match[0]) <= _CACHED_STRETCH_LENGTH
-                parts.append(text[done:position])
-                parts.append(self._decoded[seen] if is_short else self._decode(seen))
+                parts += text[done:position], self._decoded[seen]
                 done = match.end()
         return "".join(parts) + text[done:]
 

@@ -116,4 +116,6 @@ def bpe_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = No
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Judge every document by the base rules and by its distance from its peers."""
-    return judge_quality(read_table(spark, corpus, "documents"))
+    verdicts = judge_quality(read_table(spark, corpus, "documents"))
+    details = ["distance", "n_lines", "n_capitals"]
+    return verdicts.select(*verdicts.drop(*details).columns, *details)

@@ -114,7 +114,7 @@ class _Counter:
     def __init__(self, definition: str) -> None:
         self.pretokenizer = PreTokenizer(json.loads(definition))
         self._model = Tokenizer.from_str(definition).model
-        self._cache = Memo(self._encoded_length, _CACHED_PRETOKENS)
+        self._cache = Memo(self._encoded_length, _CACHED_PRETOKENS, len)
 
     def count(self, texts: pa.Array, table: LengthTable) -> np.ndarray:
         pretokens = self.pretokenizer.split(texts)

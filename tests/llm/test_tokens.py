@@ -128,3 +128,8 @@ def test_a_full_cache_keeps_its_early_keys():
     memo = Memo(str, 10)
     assert [memo[key] for key in range(100)] == list(map(str, range(100)))
     assert len(memo) <= 10 and 0 in memo
+
+
+def test_a_cache_does_not_keep_long_keys():
+    memo = Memo(str.upper, 10, len)
+    assert (memo["a"], memo["b" * 99]) == ("A", "B" * 99) and list(memo) == ["a"]
