@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 corpus folder, which also holds the ``labels``. All but the last return the documents' own columns.
-Odd rows are treated as the stage's operator says, and an empty table stays empty.
+In every stage texts are read whole, an empty table stays empty, and columns other than ``doc_id``
+and ``text`` play no part, whatever their names and whether null or not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,35 @@ from featuretide.session import new_work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay."""
+    """Drop the documents that score as toxic.
+
+    Null and empty texts stay. Repeated rows and rows with a null id are each judged by their text.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
     return drop_toxic(docs, fit_toxicity_model(docs, labels))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those that differ only in white space, or not at all."""
+    """Keep one row of those that differ only in white space, or not at all.
+
+    The longest stays, then the least id, null last. Null and blank texts are one group.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies."""
+    """Keep the document with the least id of each class of near copies.
+
+    Null and blank texts are one class. Rows that share an id stay or go together; null ids stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop a document that has nothing else.
 
-    ``n_chars`` is brought up to date, and is null for a null text.
+    ``n_chars`` is brought up to date. Null and empty texts and rows with a null id stay as they
+    are, and rows that share an id do not cut each other.
     """
     cut = drop_repeated_passages(docs)
     if "n_chars" not in cut.columns:
@@ -45,7 +56,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them: one row per piece of a sequence, with its ids."""
+    """Tokenise the documents and pack them: one row per piece of a sequence, with its ids.
+
+    A null or empty text is its end id alone. Repeated rows and rows with a null id are each packed.
+    """
     return training_pieces(docs)
 
 
