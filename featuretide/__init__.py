@@ -1,3 +1,3 @@
 """Windowed machine-learning features from interaction logs, streamed and audited on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

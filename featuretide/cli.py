@@ -27,6 +27,7 @@ def _instant(text: str) -> datetime:
 # A query that has a parameter of one of these names gets the option of that name.
 _OWN_OPTIONS = {
     "now": {"type": _instant, "metavar": "TIME", "help": "measure freshness up to this UTC time"},
+    "serving": {"metavar": "DIR", "help": "the folder of the serving table (OUTPUT/serving)"},
     "more_to_come": {"action": "store_true", "help": "hold events until the metadata catches up"},
     "metadata_idle_s": {
         "type": float,
