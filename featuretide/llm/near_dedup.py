@@ -23,7 +23,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretide.llm.alignment import aligns
@@ -36,6 +36,8 @@ from featuretide.operators.joins import broadcast_if_few, lookup_join
 # A document weighs its k-mers plus this much, so that a block also has a bounded number of them.
 _DOCUMENT_WEIGHT = 256
 _HASHES_AT_ONCE = 1 << 20
+# A few overlapping blocks unite a large group. Its other buckets then mostly have nothing to add.
+_FIRST_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -168,8 +170,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     copy_links = lookup_join(sketched, copied, ["digest"]).select("doc_id", "original")
 
     members = _shared_buckets(originals, method)
-    block = F.xxhash64("bucket", _block(F.col("blocks")))
-    seats = members.select("doc_id", block.alias("tile"), F.col("doc_id").alias("label"))
+    seats = materialised(_seats_within_blocks(members))
     classes = connected_components(_verified_links(seats, texts, method).union(copy_links))
 
     crowded = members.where(F.col("blocks") > 1)
@@ -200,6 +201,17 @@ def _shared_buckets(originals: DataFrame, method: OrderMinHash) -> DataFrame:
     return materialised(lookup_join(members.drop("digest"), buckets, ["bucket"]))
 
 
+def _seats_within_blocks(members: DataFrame) -> DataFrame:
+    """Tiles of one block each: all uncut buckets, and the largest few of a document's others."""
+    largest_first = Window.partitionBy("doc_id").orderBy(F.desc("blocks"), "bucket")
+    tile = F.xxhash64("bucket", _block(F.col("blocks")))
+    return (
+        members.withColumn("rank", F.row_number().over(largest_first))
+        .where((F.col("blocks") == 1) | (F.col("rank") <= _FIRST_BLOCKS))
+        .select("doc_id", tile.alias("tile"), F.col("doc_id").alias("label"))
+    )
+
+
 def _seats_across_blocks(crowded: DataFrame, classes: DataFrame, method: OrderMinHash) -> DataFrame:
     """Tiles in which each block of a bucket's outsiders meets each other block of the bucket."""
     labelled = lookup_join(crowded, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
