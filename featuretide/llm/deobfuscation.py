@@ -52,6 +52,8 @@ _UNSEEN_PROBABILITY = 1e-3
 _SYMBOL_BITS = 12
 _BOUNDARY = " "
 _CACHED = 200_000
+# Words stay below this many states. Long noise such as "1*1*1*" would have hundreds at every step.
+_BEAM = 48
 
 _LEET = f"[{re.escape(''.join(LEET))}]"
 _UNIT = rf"(?:[^\W_]|{_LEET})"
@@ -166,6 +168,8 @@ class Restorer:
                     if after not in reached or total < reached[after][0]:
                         reached[after] = total, (reading, trail)
             paths = reached
+            if len(paths) > _BEAM:
+                paths = dict(sorted(paths.items(), key=lambda path: path[1][0])[:_BEAM])
 
         best = min(paths, key=lambda state: paths[state][0] + self._steps[state, _BOUNDARY][0])
         readings, trail = [], paths[best][1]
