@@ -24,6 +24,7 @@ from featuretide.llm.words import (
     starts_character,
 )
 from featuretide.operators.joins import lookup_join
+from featuretide.operators.rows import table_wide
 
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = (
@@ -77,19 +78,22 @@ def judge_quality(
     rows = materialised(text_statistics(docs, "lang", "source")).withColumns(
         {"base_failed": (F.col("n_words") < min_words) | too_repetitive, "vector": _vector()}
     )
-    groups = [_group("lang", "source"), _group("lang"), _group()]
+    corpus, language, source = _group(), _group("lang"), _group("lang", "source")
     peers = rows.where(~F.col("base_failed"))
     estimates = fit_mcd(
-        peers.select(F.explode(F.array(*groups)).alias("group"), "vector"),
+        peers.select(F.explode(F.array(corpus, language, source)).alias("group"), "vector"),
         _LEAST_SPREADS,
         min_rows=min_peers,
     )
 
-    rows = rows.withColumn("squared", F.lit(None).cast("double"))
-    for group in groups:
+    # From the widest group to the narrowest, each estimate that exists replaces the one before.
+    overall = table_wide(estimates.where(F.col("group") == corpus), F.first(F.struct("*")))
+    distance = squared_distance(len(_LEAST_SPREADS))
+    measured = rows.withColumn("overall", overall).select("*", "overall.*")
+    rows = measured.select(*rows.columns, distance.alias("squared"))
+    for group in (language, source):
         joined = lookup_join(rows.withColumn("group", group), estimates, ["group"], "left")
-        squared = F.coalesce("squared", squared_distance(len(_LEAST_SPREADS)))
-        rows = joined.withColumn("squared", squared).select(rows.columns)
+        rows = joined.withColumn("squared", F.coalesce(distance, "squared")).select(rows.columns)
 
     passed = ~F.col("base_failed")
     limit = chi_square_quantile(confidence, len(_LEAST_SPREADS))

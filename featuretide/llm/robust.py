@@ -26,6 +26,7 @@ _ESTIMATES = (
     "group long, centre array<double>, whitening array<double>, log_det double, gain double"
 )
 _SHELLS_PER_LOG_UNIT = 64
+_BINS_PER_LOG_UNIT = 128
 # The interquartile range of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -95,23 +96,29 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def _median_start(rows: DataFrame, least_spreads: Sequence[float], min_rows: int) -> DataFrame:
-    axes = range(len(least_spreads))
-    quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 1000) for i in axes]
-    spreads = [
-        F.hypot((quartile[2] - quartile[0]) / _NORMAL_QUARTILE_RANGE, F.lit(least))
-        for quartile, least in zip(quartiles, least_spreads)
-    ]
-    diagonal = (1 / spreads[i] if i == j else F.lit(0.0) for i in axes for j in axes)
-    return (
-        rows.groupBy("group")
-        .agg(
-            F.count("*").alias("rows"),
-            F.array(*(quartile[1] for quartile in quartiles)).alias("centre"),
-            F.array(*diagonal).alias("whitening"),
-        )
-        .where(F.col("rows") >= min_rows)
-        .select("group", "centre", "whitening", F.lit(math.inf).alias("log_det"))
+    """Medians and quartile ranges, read off histograms whose bins widen with the value."""
+    floors = np.array(least_spreads)
+
+    def start(bins: Iterable[tuple]) -> Iterator[tuple]:
+        for group, members in groupby(bins, itemgetter(0)):
+            axes = groupby(members, itemgetter(1))
+            histograms = [np.array([row[2:] for row in own]).T for _, own in axes]
+            if histograms[0][1].sum() >= min_rows:
+                quartiles = [
+                    np.quantile(places, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+                    for places, counts in histograms
+                ]
+                low, centre, high = np.sinh(np.transpose(quartiles) / _BINS_PER_LOG_UNIT) * floors
+                spreads = np.hypot((high - low) / _NORMAL_QUARTILE_RANGE, floors)
+                yield group, centre.tolist(), np.diag(1 / spreads).ravel(), math.inf, math.inf
+
+    places = (
+        F.round(F.asinh(F.col("vector")[axis] / least) * _BINS_PER_LOG_UNIT).cast("long")
+        for axis, least in enumerate(least_spreads)
     )
+    bins = rows.select("group", F.posexplode(F.array(*places)).alias("axis", "bin"))
+    counted = bins.groupBy(*bins.columns).count().repartition("group")
+    return map_rows(counted.sortWithinPartitions("group", "axis"), start, _ESTIMATES)
 
 
 def _concentrate(

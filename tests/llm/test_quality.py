@@ -72,9 +72,11 @@ def test_a_text_is_judged_by_its_source_or_else_its_language(spark):
     )
 
 
-def test_identical_peers_are_all_kept(spark):
+def test_identical_peers_are_all_kept_without_pairing_rows(spark, capsys):
     verdicts = judge_quality(documents(spark, [(1, " ".join(prose(1, 50)))] * 60))
     assert rows_of(verdicts, "kept") == bag(*[(True,)] * 60)
+    verdicts.explain()
+    assert "NestedLoop" not in capsys.readouterr().out
 
 
 def test_odd_rows(odd_docs, no_docs):
