@@ -7,12 +7,14 @@ their time. Only the versions of the contents that those events name leave the c
 """
 
 import logging
+import math
 import threading
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.functions.times import MICROS
 from featuretide.functions.windows import HOURLY
 from featuretide.operators.as_of import as_of_join
 from featuretide.operators.events import timed_events
@@ -97,9 +99,9 @@ class LiveEnrichmentJob(_MetadataJoinJob):
     """Gives each event the metadata that was known when it arrived. Later changes revise nothing.
 
     The two logs are merged by arrival time, whichever of them is read ahead. An event waits in
-    ``output/pending`` until metadata that arrived after it has been read, or until it has waited
-    ``idle_s`` seconds in which no metadata came. If the logs are ``complete``, the end of a run
-    releases all that still wait.
+    ``output/pending`` until metadata has been read that arrived more than the watermark delay after
+    it. A live job also releases it once it has waited ``idle_s`` seconds in which no metadata came.
+    If the logs are ``complete``, the end of a run releases all that still wait.
 
     Metadata that still comes behind events that should have seen it goes to ``output/overtaken``.
     """
@@ -133,12 +135,13 @@ class LiveEnrichmentJob(_MetadataJoinJob):
     def run(self, *streams: DataFrame) -> None:
         super().run(*streams)
         if self._complete:
-            self._release_held_before(time.time())
+            self._release_held_before(math.inf)
 
     def attend(self) -> None:
-        if time.time() >= self._quiet_since_s + self._idle_s:
-            self._quiet_since_s = time.time()
-            self._release_held_before(time.time() - self._idle_s)
+        with self._writing:
+            if self.options.interval and time.time() >= self._quiet_since_s + self._idle_s:
+                self._quiet_since_s = time.time()
+                self._release_held_before(time.time() - self._idle_s)
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
         with self._writing, cached(batch) as mixed:
@@ -148,7 +151,8 @@ class LiveEnrichmentJob(_MetadataJoinJob):
             else:
                 events = mixed.where(~_is_change()).withColumn("held_since_s", F.lit(time.time()))
                 self.pending.replace(stacked(events, self._waiting()), load)
-            self._release(F.unix_micros("arrived_at") < F.lit(frontier_us), frontier_us)
+            due_us = F.unix_micros("arrived_at") + self.options.delay_s * MICROS
+            self._release(due_us < F.lit(frontier_us), frontier_us)
 
     def _take_changes(self, changes: DataFrame, load: Load) -> int | None:
         """Store a delivery's metadata, and return the latest arrival of all metadata so far."""
@@ -169,10 +173,9 @@ class LiveEnrichmentJob(_MetadataJoinJob):
         return self.pending.read().join(self.results.last_appended(), _PLACE, "left_anti")
 
     def _release_held_before(self, instant_s: float) -> None:
-        with self._writing:
-            if self._may_hold_events:
-                self.pending.replace(self._waiting())
-                self._release(F.col("held_since_s") <= instant_s)
+        if self._may_hold_events:
+            self.pending.replace(self._waiting())
+            self._release(F.col("held_since_s") <= instant_s)
 
     def _release(self, is_due: Column, frontier_us: int | None = None) -> None:
         waiting = self.pending.read()

@@ -46,9 +46,9 @@ def test_a_crash_around_a_release_loses_and_repeats_nothing(
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
         patch.setattr(table, write, write_and_crash)
         stream_enrich_live_metadata(spark, logs, output, more_to_come=True)
-    deliver(logs, CONTENT_METADATA, [change("tied", arrived="10:00:00")])
+    deliver(logs, CONTENT_METADATA, [change("disordered", arrived="09:59:45")])
     enriched = stream_enrich_live_metadata(spark, logs, output)
-    expected = bag(("unknown", None), ("known", "tied"))
+    expected = bag(("unknown", None), ("known", "disordered"))
     assert rows_of(enriched, "metadata_state", "category") == expected
 
 
