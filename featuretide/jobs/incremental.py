@@ -5,19 +5,22 @@ rows that land late, such as those of a lagging partition, simply come with the
 """
 
 from datetime import date
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.functions import measures
 from featuretide.functions.columns import or_zero, sums
+from featuretide.functions.times import hour_start, utc_date_of
 from featuretide.operators.events import timed_events
 from featuretide.operators.features import AFFINITY_KEY, AFFINITY_SCHEMA, hourly_affinity
 from featuretide.operators.joins import lookup_join
 from featuretide.operators.rows import stacked
-from featuretide.plans.backfill import current_affinity, user_windows
-from featuretide.session import new_work_folder
-from featuretide.sources.ledger import Ledger, split_loads
+from featuretide.plans.backfill import current_affinity
+from featuretide.session import checkpointed, new_work_folder
+from featuretide.sources.ledger import DayLoad, Ledger, split_loads
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
 from featuretide.sources.tables import KeyedTable, Load, SnapshotTable
 
@@ -51,14 +54,27 @@ class DailyLoadJob:
         self._ledger = Ledger(spark, f"{output}/ledger")
 
     def run(self, events: DataFrame, through: date | None = None) -> list[date]:
-        """Load the events that no finished load has, day by day, and return the days."""
+        """Load the events that no finished load has, day by day, and return the days.
+
+        The log is read for the counters once, however many days are waiting.
+        """
         _, loads = split_loads(self._ledger.admit(events, through), self.hours.last_load(_EVENTS))
-        for load in loads:
-            counters = user_windows(self._ledger.rows_of(events, [load]))
-            counters = counters.withColumn("arrived_on", F.lit(str(load.day)).cast("date"))
-            self.hours.upsert(counters, Load(_EVENTS, load.number))
+        # After a crash, the unfinished run and this one can each have a load for the same day.
+        for _, of_run in groupby(loads, attrgetter("run")):
+            self._load(events, list(of_run))
         return [load.day for load in loads]
 
+    def _load(self, events: DataFrame, loads: list[DayLoad]) -> None:
+        hour, day = hour_start("event_s"), utc_date_of("arrived_at")
+        counters = checkpointed(
+            timed_events(self._ledger.rows_of(events, loads), "user_id")
+            .groupBy("user_id", hour.alias("window_start"), day.alias("arrived_on"))
+            .agg(*measures.user_counters())
+        )
+        for load in loads:
+            of_day = counters.where(F.col("arrived_on") == str(load.day))
+            self.hours.upsert(of_day, Load(_EVENTS, load.number))
+
     def features(self) -> DataFrame:
         """The stored hours with their features, and the days that contributed to each."""
         return (

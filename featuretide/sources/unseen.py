@@ -81,7 +81,7 @@ class DistinctTable(AppendTable):
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add one of each group of copies, unless the table has it already.
 
-        The rows are read several times, so cache them if they are costly.
+        Unless the table is new, the rows are read several times. Cache them if they are costly.
         """
         if load is not None and self.has(load):
             return

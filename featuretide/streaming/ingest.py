@@ -1,5 +1,6 @@
 """Streams that turn raw or repeated messages into clean tables."""
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +118,7 @@ class ResendFilterJob(StreamJob):
         return timed.select(*PAYLOAD)
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch) as events:
+        with cached(batch) if self.events.exists() else nullcontext(batch) as events:
             self.events.append(events, load)
 
 
