@@ -127,6 +127,9 @@ class LiveEnrichmentJob(_MetadataJoinJob):
         self._idle_s = idle_s
         self._quiet_since_s = time.time()
         self._may_hold_events = True
+        self._pending_lags = True
+        self._deliveries = 0
+        self._frontier_us: int | None = None
         self._writing = threading.Lock()
 
     def plan(self, events: DataFrame, changes: DataFrame) -> DataFrame:
@@ -145,14 +148,21 @@ class LiveEnrichmentJob(_MetadataJoinJob):
 
     def deliver(self, batch: DataFrame, load: Load) -> None:
         with self._writing, cached(batch) as mixed:
-            frontier_us = self._take_changes(mixed.where(_is_change()), load)
+            self._frontier_us = self._take_changes(mixed.where(_is_change()), load)
             if self.pending.has(load):
                 self.pending.replace(self._waiting())
             else:
                 events = mixed.where(~_is_change()).withColumn("held_since_s", F.lit(time.time()))
                 self.pending.replace(stacked(events, self._waiting()), load)
-            due_us = F.unix_micros("arrived_at") + self.options.delay_s * MICROS
-            self._release(due_us < F.lit(frontier_us), frontier_us)
+            self._pending_lags = False
+            self._deliveries += 1
+
+            if not self._complete:
+                due_us = F.unix_micros("arrived_at") + self.options.delay_s * MICROS
+                self._release(due_us < F.lit(self._frontier_us))
+            elif self._deliveries > 1:
+                # A run's first delivery may be an old one again, without the metadata since then.
+                self._release(F.lit(True))
 
     def _take_changes(self, changes: DataFrame, load: Load) -> int | None:
         """Store a delivery's metadata, and return the latest arrival of all metadata so far."""
@@ -174,20 +184,21 @@ class LiveEnrichmentJob(_MetadataJoinJob):
 
     def _release_held_before(self, instant_s: float) -> None:
         if self._may_hold_events:
-            self.pending.replace(self._waiting())
+            if self._pending_lags:
+                self.pending.replace(self._waiting())
             self._release(F.col("held_since_s") <= instant_s)
 
-    def _release(self, is_due: Column, frontier_us: int | None = None) -> None:
+    def _release(self, is_due: Column) -> None:
         waiting = self.pending.read()
         latest = F.max(F.when(is_due, F.unix_micros("arrived_at")))
         held, count, released_us = waiting.agg(F.count("*"), F.count_if(is_due), latest).first()
-        reached = (F.lit(instant).cast("long") for instant in (frontier_us, released_us))
+        reached = (F.lit(instant).cast("long") for instant in (self._frontier_us, released_us))
         row = self.spark.range(0, 1, 1, 1).select(*reached)
         self.frontiers.upsert(row.toDF(*self.frontiers.schema.names))
         if count:
             due = waiting.where(is_due)
             self.results.append(self._enrich(due, self._changes_for(due, count)))
-        self._may_hold_events = held > count
+        self._may_hold_events, self._pending_lags = held > count, count > 0
 
     def _enrich(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         seen = F.col("seen")
