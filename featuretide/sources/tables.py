@@ -266,7 +266,7 @@ class KeyedTable(SnapshotTable):
         merged = self._merge(rows)
         if self._order_by is None:
             return merged
-        return merged.hint("rebalance").sortWithinPartitions(self._order_by)
+        return merged.repartitionByRange(self._order_by).sortWithinPartitions(self._order_by)
 
 
 def superseded_folders(spark: SparkSession, table: str) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from featuretide.functions.columns import quotient
 from featuretide.functions.times import DAY, MICROS, MINUTE, utc_date_of
 from featuretide.operators.joins import narrowed_to
+from featuretide.session import session_settings
 from featuretide.sources.logs import TOPIC_MESSAGES
 from featuretide.sources.tables import AppendTable, KeyedTable, Load
 
 _BUCKET_US = MINUTE * MICROS
 # Of more gaps than this between the minutes that some rows touch, the narrowest are read as well.
 _MAX_STRETCHES = 100
+# A filter on many stretches makes a fused method too large for the JVM to compile.
+_COMPILABLE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _INDEXER = "commit"
 
 
@@ -92,7 +95,8 @@ class DistinctTable(AppendTable):
             stored = nearby.select(*(F.col(name).alias(f"_stored_{name}") for name in self._key))
             is_copy = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self._key]
             unseen = unseen.join(stored, is_copy, "left_anti")
-        super().append(unseen, load)
+        with session_settings(unseen.sparkSession, _COMPILABLE):
+            super().append(unseen, load)
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
