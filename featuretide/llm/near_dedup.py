@@ -10,8 +10,10 @@ and keeps them in text order (Marçais et al., "Locality-sensitive hashing for t
 which returns only the links that join classes. Pairs never become rows.
 
 A bucket too large for a task is cut into blocks. These are first linked by themselves, which is
-linear and unites a large group of near copies. Whatever is then outside the bucket's main class
-meets all of its blocks, two blocks to a task, so no candidate is left out.
+linear and unites a large group of near copies. A bucket may also be large because different texts
+quote one passage. So a text outside the bucket's main class is ruled out, again in linear time, if
+all other classes together hold too few of its k-mers for a link. The outsiders that remain meet all
+blocks of the bucket, two blocks to a task, so no candidate that could align is left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,6 +40,8 @@ _DOCUMENT_WEIGHT = 256
 _HASHES_AT_ONCE = 1 << 20
 # A few overlapping blocks unite a large group. Its other buckets then mostly have nothing to add.
 _FIRST_BLOCKS = 3
+# Keeps a pair that lies exactly on the threshold from being lost to rounding.
+_SLACK = 1e-7
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,14 @@ class OrderMinHash:
             for first, stop in pairwise(words.bounds.tolist())
         ]
 
+    def labelled_kmers(self, texts: pa.Array) -> pa.Array:
+        """The k-mers of each text, with repeated ones told apart by their occurrence number."""
+        return pa.array([_labelled(kmers).view(np.int64) for kmers in self.kmers(texts)])
+
+    def matches_needed(self, size, other_size):
+        """What an alignment of texts with so many k-mers must match; for arrays or columns."""
+        return (size + other_size) * (self.threshold / (1 + self.threshold)) - _SLACK
+
     def sketches(self, kmers: np.ndarray) -> np.ndarray:
         """Per hash function, the least occurrence-labelled k-mers in the order of the text."""
         labelled = (_labelled(kmers) >> 32).astype(np.uint32)
@@ -111,8 +123,7 @@ class OrderMinHash:
             held = np.zeros(len(codes), bool)
             held[codes[bounds[own] : bounds[own + 1]]] = True
             shared = np.add.reduceat(held[codes[: bounds[own]]], bounds[:own], dtype=np.int32)
-            share = self.threshold / (1 + self.threshold)
-            needed = np.ceil((sizes[:own] + sizes[own]) * share - 1e-7).astype(int)
+            needed = np.ceil(self.matches_needed(sizes[own], sizes[:own])).astype(int)
             for other in np.flatnonzero(shared >= needed).tolist():
                 if roots[other] != roots[own] and aligns(
                     sequences[own], sequences[other], int(needed[other])
@@ -176,8 +187,12 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     crowded = members.where(F.col("blocks") > 1)
     if crowded.isEmpty():
         return classes
-    seats = materialised(_seats_across_blocks(crowded, classes, method))
-    links = materialised(_verified_links(seats, texts, method))
+    contested = materialised(_contested_buckets(crowded, classes))
+    if contested.isEmpty():
+        return classes
+    texts = materialised(_texts_of(contested, texts))
+    seats = materialised(_seats_across_blocks(_without_hopeless(contested, texts, method), method))
+    links = materialised(_verified_links(seats, texts.select("doc_id", "text"), method))
     return classes if links.isEmpty() else connected_components(classes.union(links))
 
 
@@ -212,30 +227,77 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_across_blocks(crowded: DataFrame, classes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Tiles in which each block of a bucket's outsiders meets each other block of the bucket."""
+def _contested_buckets(crowded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with their class as ``label``.
+
+    Those of the heaviest class are ``inside``. ``shortest`` is the bucket's least number of k-mers.
+    """
     labelled = lookup_join(crowded, classes.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
     labelled = labelled.select(
         "bucket", "doc_id", "weight", F.coalesce("root", "doc_id").alias("label")
     )
-    layout = (
+    buckets = (
         labelled.groupBy("bucket", "label")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("total"), F.min("weight").alias("lightest"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main"),
-            F.ceil((F.sum("weight") - F.max("weight")) / method.block_weight).alias("outer"),
-            F.ceil(F.max("weight") / method.block_weight).alias("inner"),
+            F.max(F.struct("total", "label"))["label"].alias("main"),
+            (F.min("lightest") - _DOCUMENT_WEIGHT).alias("shortest"),
+            F.count("*").alias("classes"),
         )
-        .where(F.col("outer") > 0)
+        .where(F.col("classes") > 1)
+    )
+    inside = (F.col("label") == F.col("main")).alias("inside")
+    return lookup_join(labelled, buckets, ["bucket"]).select(*labelled.columns, "shortest", inside)
+
+
+def _texts_of(contested: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members' texts, with their ``label`` and whether they are an ``outsider`` anywhere."""
+    members = contested.groupBy("doc_id", "label").agg((~F.bool_and("inside")).alias("outsider"))
+    return texts.join(broadcast_if_few(members, members.count()), "doc_id")
+
+
+def _without_hopeless(contested: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The members without the outsiders that cannot align with any text of another class.
+
+    Such an alignment matches at most the k-mers that occur in several classes. The partner is no
+    shorter than the bucket's shortest text, nor than the threshold allows.
+    """
+    listed = texts.withColumn("kmers", text_function(method.labelled_kmers, "array<long>")("text"))
+    # No list is empty, and a plain explode would compute each a second time to find that out.
+    kmers = listed.withColumn("size", F.size("kmers")).withColumn("kmer", F.explode_outer("kmers"))
+    in_several = (F.min("label") < F.max("label")).alias("in_several")
+    common = kmers.groupBy("kmer").agg(in_several).where("in_several").select("kmer")
+    # Rows that share an id are judged by the best case among them.
+    bounds = (
+        lookup_join(kmers.where("outsider"), common, ["kmer"], "left_semi")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("matches"), F.min("size").alias("size"))
+    )
+    partner_size = F.greatest("shortest", F.floor(F.col("size") * method.threshold))
+    may_align = F.col("matches") >= method.matches_needed(F.col("size"), partner_size)
+    judged = contested.join(bounds, "doc_id", "left")
+    return materialised(judged.where(F.col("inside") | may_align).select(contested.columns))
+
+
+def _seats_across_blocks(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Tiles in which each block of a bucket's outsiders meets each other block of the bucket."""
+    inside, outer, inner = F.col("inside"), F.col("outer"), F.col("inner")
+
+    def blocks_of(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("weight"))) / method.block_weight)
+
+    layout = (
+        members.groupBy("bucket")
+        .agg(blocks_of(~inside).alias("outer"), blocks_of(inside).alias("inner"))
+        .where(outer > 0)
     )
     # The blocks of outsiders are numbered first, those of the main class after them.
-    inside, outer, inner = F.col("label") == F.col("main"), F.col("outer"), F.col("inner")
     own = F.when(inside, outer + _block(inner)).otherwise(_block(outer))
     partners = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     tile = F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner"))
     return (
-        lookup_join(labelled, layout, ["bucket"])
+        lookup_join(members, layout, ["bucket"])
         .select("*", own.alias("own"), F.explode(partners).alias("partner"))
         .where(F.col("own") != F.col("partner"))
         .select("doc_id", tile.alias("tile"), "label")

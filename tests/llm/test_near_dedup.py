@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from featuretide.llm import near_dedup
 from featuretide.llm.alignment import aligns
 from featuretide.llm.components import connected_components
 from featuretide.llm.near_dedup import OrderMinHash, near_duplicates
@@ -95,6 +96,42 @@ def test_cutting_a_bucket_into_blocks_loses_none_of_its_pairs(spark):
     assert rows_of(near_duplicates(documents(spark, texts.items()), method)) == expected
 
 
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """The number of texts that each pass of verification moves."""
+    counts, verified_links = [], near_dedup._verified_links
+
+    def count_and_verify(seats, *arguments):
+        counts.append(seats.count())
+        return verified_links(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", count_and_verify)
+    return counts
+
+
+@pytest.mark.parametrize("own_words", [30, 120])
+def test_texts_that_only_quote_one_passage_are_not_paired_up(spark, seats_taken, own_words):
+    words = {doc_id: prose("quoted", 200) + prose(doc_id, own_words) for doc_id in range(150)}
+    words |= {1000 + doc_id: [*words[doc_id], "more"] for doc_id in range(3)}
+    texts = {doc_id: " ".join(own) for doc_id, own in words.items()}
+    method = OrderMinHash(sketch_kmers=1, band_sketches=1, bands=1, block_weight=2500)
+    assert rows_of(near_duplicates(documents(spark, texts.items()), method)) == brute_force(texts)
+    assert len(seats_taken) == 2 and sum(seats_taken) < 2 * len(texts)
+
+
+def test_pairs_on_the_threshold_are_found_across_blocks(spark):
+    # 80 of 100 k-mers match in the even pairs, and 80 of 101 in the odd ones.
+    words = {doc_id: prose("quoted", 64) + prose(doc_id, 20) for doc_id in range(30)}
+    words |= {100 + n: words[n] + prose(100 + n, 20 + n % 2) for n in range(30)}
+    texts = {doc_id: " ".join(own) for doc_id, own in words.items()}
+    method = OrderMinHash(sketch_kmers=1, band_sketches=1, bands=1, block_weight=700)
+    described = method.describe(pa.array(texts.values()))
+    buckets = dict(zip(texts, described.field("buckets").to_pylist()))
+    expected = brute_force(texts, lambda one, other: buckets[one] == buckets[other])
+    assert sum(not kept for _, _, kept in expected) >= 8
+    assert rows_of(near_duplicates(documents(spark, texts.items()), method)) == expected
+
+
 def test_a_text_with_its_halves_swapped_is_no_near_copy(spark):
     words = prose(1, 400)
     texts = map(" ".join, [words, words[200:] + words[:200], words[10:] + words[:10]])
