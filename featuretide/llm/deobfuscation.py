@@ -15,7 +15,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretide.llm.batches import (
@@ -121,9 +121,13 @@ def fit_character_model(docs: DataFrame, *, max_grams: int = 500_000) -> Charact
 
 def restore_documents(docs: DataFrame, model: CharacterModel) -> DataFrame:
     """One row per input row: ``doc_id`` and the restored ``text``, in lower case and never null."""
-    restorer = docs.sparkSession.sparkContext.broadcast(Restorer(model))
-    restore = text_function(lambda texts: restorer.value.restore_all(texts), "string")
-    return docs.select("doc_id", restore(whole_text()).alias("text"))
+    return docs.select("doc_id", restored_text(model).alias("text"))
+
+
+def restored_text(model: CharacterModel) -> Column:
+    """The ``text`` column as :func:`restore_documents` gives it."""
+    restorer = SparkSession.active().sparkContext.broadcast(Restorer(model))
+    return text_function(lambda texts: restorer.value.restore_all(texts), "string")(whole_text())
 
 
 class Restorer:

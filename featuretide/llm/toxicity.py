@@ -13,13 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretide.llm.batches import Batches, map_batches, text_batches, text_function
 from featuretide.llm.corpus import materialised, uniform_draw, whole_text
-from featuretide.llm.deobfuscation import Restorer, fit_character_model
+from featuretide.llm.deobfuscation import Restorer, fit_character_model, restored_text
 from featuretide.llm.words import letter_runs
 from featuretide.operators.rows import table_wide
 
@@ -68,8 +67,7 @@ def fit_toxicity_model(
     and an id that is labelled both ways is toxic. Unless there are examples of both kinds, the
     model finds every text clean.
     """
-    restorer = Restorer(fit_character_model(docs))
-    shared = docs.sparkSession.sparkContext.broadcast(restorer)
+    characters = fit_character_model(docs)
     chosen = (
         labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
@@ -78,13 +76,15 @@ def fit_toxicity_model(
         .orderBy(uniform_draw("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    candidates = _candidate_terms(examples, shared, max_terms, min_evidence)
+    # The examples lie scattered over the corpus, so they are fetched and restored only once.
+    fetched = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").hint("rebalance")
+    examples = materialised(fetched.withColumn("text", restored_text(characters)))
+    candidates = _candidate_terms(examples, max_terms, min_evidence)
     terms = candidates["term"].combine_chunks()
 
     def list_terms(batches: Batches) -> Iterator[list]:
         for batch in text_batches(batches):
-            rows, found, _ = _occurrences(shared.value.restore_all(batch["text"]), terms)
+            rows, found, _ = _occurrences(batch["text"], terms)
             yield [batch["doc_id"].take(rows), found]
 
     uses = map_batches(examples.where("toxic"), list_terms, "doc_id long, term long")
@@ -93,7 +93,8 @@ def fit_toxicity_model(
     users = np.split(rows, np.searchsorted(uses["term"].to_numpy(), np.arange(1, len(terms))))
     penalties = penalty * np.where(pc.ends_with(terms, " "), 1, _STEM_PENALTY)
     weights = _fit_weights(users[: len(terms)], candidates["clean"].to_numpy() + penalties)
-    return ToxicityModel(restorer, terms.filter(pa.array(weights > 0)), weights[weights > 0])
+    used = weights > 0
+    return ToxicityModel(Restorer(characters), terms.filter(pa.array(used)), weights[used])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,14 +135,12 @@ def _occurrences(
     return pairs >> 32, pairs & 0xFFFFFFFF, terms
 
 
-def _candidate_terms(
-    examples: DataFrame, restorer: Broadcast, max_terms: int, min_evidence: float
-) -> pa.Table:
+def _candidate_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> pa.Table:
     """The terms that several toxic examples use, best first, with their ``clean`` examples."""
 
     def tally(batches: Batches) -> Iterator[list]:
         for batch in text_batches(batches, 2 << 20):
-            rows, found, terms = _occurrences(restorer.value.restore_all(batch["text"]))
+            rows, found, terms = _occurrences(batch["text"])
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             yield [terms, *(np.bincount(found[side], None, len(terms)) for side in (toxic, ~toxic))]
 

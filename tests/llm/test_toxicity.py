@@ -98,6 +98,18 @@ def test_without_examples_every_text_is_clean(examples, no_docs):
     assert score_toxicity(no_docs, untaught).isEmpty()
 
 
+def test_fitting_reads_the_corpus_only_twice(spark, examples):
+    (docs, labels), rows_read = examples, spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit_toxicity_model(docs.mapInArrow(count_rows, docs.schema), labels)
+    assert rows_read.value == 2 * docs.count()
+
+
 def test_held_out_accuracy(spark, corpus):
     scored = toxicity_scores(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id")
     outcomes = rows_of(scored.where("held_out"), "toxic", "predicted")
