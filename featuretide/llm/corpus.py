@@ -7,6 +7,8 @@ from featuretide.session import checkpointed, session_settings
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
+# For fewer stored bytes than this, a task costs more to start than it saves.
+_LEAST_TASK_BYTES = 3 << 19
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -15,6 +17,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of documents, dealt out by id if its layout would leave most cores idle.
+
+    Parquet is split only between row groups, so a file written in one piece is read by one task.
+    A table with enough files or row groups is read as it lies, without a shuffle.
+    """
+    docs, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    file = docs.metadataColumn("_metadata")
+    splits = docs.select(*(file[f"file_{part}"] for part in ("path", "size", "block_start")))
+    files = splits.toDF("path", "size", "start").distinct().groupBy("path", "size").count()
+    stored_bytes, busy = files.agg(F.sum("size"), F.sum("count")).first()
+    tasks = min(cores, (stored_bytes or 0) // _LEAST_TASK_BYTES)
+    return docs.repartition(tasks, "doc_id") if busy and tasks >= 2 * busy else docs
+
+
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text"), F.lit("")).alias("text")

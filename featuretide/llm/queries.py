@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featuretide.llm.bpe import encode_documents
 from featuretide.llm.chat import expand_conversations, read_back
-from featuretide.llm.corpus import WHITE_SPACE, in_fold, read_table, whole_text
+from featuretide.llm.corpus import WHITE_SPACE, in_fold, read_documents, read_table, whole_text
 from featuretide.llm.exact_dedup import exact_duplicates
 from featuretide.llm.language_id import fit_language_model, identify_languages
 from featuretide.llm.near_dedup import near_duplicates
@@ -32,7 +32,7 @@ LANGUAGE_FOLD = (2, 4)
 
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Score every document for toxicity, with a third of the labels held out."""
-    docs, held_out = read_table(spark, corpus, "documents"), in_fold(*TOXICITY_FOLD)
+    docs, held_out = read_documents(spark, corpus), in_fold(*TOXICITY_FOLD)
     model = fit_toxicity_model(docs, read_table(spark, corpus, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return score_toxicity(docs, model).select(
@@ -55,19 +55,19 @@ def exact_duplicate_groups(spark: SparkSession, corpus: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, corpus: str) -> DataFrame:
     """Remove passages of 50 words that an earlier document has, and digest the words left."""
     kept_words = F.trim(F.regexp_replace(whole_text(), f"{WHITE_SPACE}+", " "))
-    return cut_repeated_passages(read_table(spark, corpus, "documents")).select(
+    return cut_repeated_passages(read_documents(spark, corpus)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
 
 
 def near_duplicate_classes(spark: SparkSession, corpus: str) -> DataFrame:
     """Give every document the class of its near copies."""
-    return near_duplicates(read_table(spark, corpus, "documents"))
+    return near_duplicates(read_documents(spark, corpus))
 
 
 def packed_sequences(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into training sequences, and list the pieces with their checksums."""
-    return training_pieces(read_table(spark, corpus, "documents"), tokenizers).drop("token_ids")
+    return training_pieces(read_documents(spark, corpus), tokenizers).drop("token_ids")
 
 
 def training_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
@@ -97,14 +97,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
     """Predict the language of every document, with a quarter of them held out."""
-    docs, held_out = read_table(spark, corpus, "documents"), in_fold(*LANGUAGE_FOLD)
+    docs, held_out = read_documents(spark, corpus), in_fold(*LANGUAGE_FOLD)
     predictions = identify_languages(docs, fit_language_model(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def bpe_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and digest its ids and its decoded text."""
-    docs = read_table(spark, corpus, "documents")
+    docs = read_documents(spark, corpus)
     encoded = encode_documents(docs, tokenizer_path(TRAINING_TOKENIZER, tokenizers), decode=True)
     return encoded.select(
         "doc_id",
@@ -116,6 +116,6 @@ def bpe_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = No
 
 def quality_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Judge every document by the base rules and by its distance from its peers."""
-    verdicts = judge_quality(read_table(spark, corpus, "documents"))
+    verdicts = judge_quality(read_documents(spark, corpus))
     details = ["distance", "n_lines", "n_capitals"]
     return verdicts.select(*verdicts.drop(*details).columns, *details)
