@@ -6,16 +6,23 @@ In every stage texts are read whole, an empty table stays empty, and columns oth
 and ``text`` play no part, whatever their names and whether null or not.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretide.llm.corpus import in_fold, read_table
+from featuretide.llm.corpus import in_fold, read_documents, read_table
 from featuretide.llm.exact_dedup import drop_exact_duplicates
 from featuretide.llm.near_dedup import drop_near_duplicates
 from featuretide.llm.queries import TOXICITY_FOLD, training_pieces
 from featuretide.llm.substring_dedup import drop_repeated_passages
 from featuretide.llm.toxicity import drop_toxic, fit_toxicity_model
-from featuretide.session import new_work_folder
+from featuretide.session import build_session, new_work_folder
+from featuretide.sources.folders import Folder
+
+logger = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,15 +79,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the ``documents`` of a corpus folder, and return the last one's table.
 
-    Each stage is written as Parquet under ``output`` and read again by the next. ``output`` must be
-    unused, and defaults to a new folder under ``spark.checkpoint.dir``.
+    Each stage is written as Parquet under ``output`` and read again by the next. ``output``
+    defaults to a new folder under ``spark.checkpoint.dir``. A table gets its name only once it is
+    complete, and is never overwritten. With ``resume``, a run on the same corpus takes over the
+    tables that an earlier one finished; without it, finding one is an error.
     """
-    output = output or new_work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    tables = Folder(spark, output or new_work_folder(spark, "corpus"))
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
-        docs = read_table(spark, output, name)
+        table = f"{name}.parquet"
+        if not tables.holds(table):
+            logger.info("Running the stage %s.", name)
+            tables.create(table, stage(spark, docs, sf_dir).write.parquet, None)
+            # A later table that is already there was made from other input.
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{tables.path_of(table)} already exists.")
+        docs = read_table(spark, tables.path, name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print the number of rows after each stage."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
+
+    spark = build_session("corpus pipeline")
+    run(spark, args.corpus, args.output, resume=args.resume)
+    for folder, name in [(args.corpus, "documents"), *((args.output, name) for name, _ in STAGES)]:
+        print(f"{name}: {read_table(spark, folder, name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
