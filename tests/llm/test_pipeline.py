@@ -74,3 +74,23 @@ def test_an_empty_corpus_stays_empty_and_an_output_is_never_overwritten(spark, t
     assert all(table.isEmpty() for table in run(spark, tmp_path, no_docs).values())
     with pytest.raises(Exception, match="already exists"):
         corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+
+
+def test_a_run_that_broke_off_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    def resume(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages", resume=True)
+
+    documents(spark, enumerate("abcd")).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = stage("first", "doc_id > 0"), stage("second", "doc_id < 3")
+    with pytest.raises(Exception, match="broke off"):
+        resume(first, stage("second", "assert_true(doc_id < 3, 'broke off') IS NULL"))
+    assert rows_of(resume(first, second), "doc_id") == bag((1,), (2,))
+    assert started == ["first", "second", "second"]
+    with pytest.raises(FileExistsError):
+        resume(first, stage("between", "doc_id > 1"), second)
