@@ -44,12 +44,13 @@ def drop_exact_duplicates(docs: DataFrame, *, ranges: int | None = None) -> Data
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where(~F.col("all_stay"))
     )
+    has_repeated_rows = not losers.where("one_stays").isEmpty()
     losers = broadcast_if_few(losers, losers.count()).alias("losers")
     rows = docs.select("doc_id", _text_key(), F.struct("*").alias("row")).alias("rows")
     same_row = [F.col(f"rows.{name}").eqNullSafe(F.col(f"losers.{name}")) for name in identity]
     kept = rows.join(losers, same_row, "left_anti")
-    repeated = losers.where("one_stays")
-    if not repeated.isEmpty():
+    if has_repeated_rows:
+        repeated = losers.where("one_stays")
         kept = kept.union(rows.join(repeated, same_row, "left_semi").dropDuplicates(identity))
     return kept.select("row.*")
 
