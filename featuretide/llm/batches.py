@@ -21,7 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Spark's default of 64 MB is held several times over outside the heap, on both sides of the pipe.
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_SIZE = "8m"
+_ARROW_BATCH_SIZE = "2m"
 
 _LONGEST_CACHED_KEY = 64
 
@@ -63,6 +63,7 @@ def map_batches(
         for columns in work(batches):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, fields)]
             yield pa.record_batch(arrays, schema=fields)
+        _release_free_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -111,6 +112,7 @@ def held_by_worker(build: Callable, *arguments: Hashable):
         _held.clear()
         gc.collect()
         _held[key] = build(*arguments)
+        _release_free_memory()
     return _held[key]
 
 
@@ -137,6 +139,12 @@ class Memo(dict):
         return value
 
 
+def _release_free_memory() -> None:
+    """Arrow and NumPy have separate allocators, and each would keep its own peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_rows(batches: Batches, count: int = 256) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), count):
