@@ -6,6 +6,7 @@ if none does. An insult is thus not diluted by a long text around it. A penalty
 leaves them with the few terms that explain the labels, and not with words that merely stood near.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from featuretide.llm.deobfuscation import Restorer, fit_character_model, restore
 from featuretide.llm.words import letter_runs
 from featuretide.operators.rows import table_wide
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 
 _STEM_LENGTHS = range(3, 9)
@@ -64,8 +67,8 @@ def fit_toxicity_model(
     The weights are fitted on at most ``max_examples`` labelled ids, drawn by a hash. They go to the
     ``max_terms`` terms that lean most towards toxic texts, of those for which the log likelihood
     ratio against chance is ``min_evidence``. Null labels and labels without a document are ignored,
-    and an id that is labelled both ways is toxic. Unless there are examples of both kinds, the
-    model finds every text clean.
+    and an id that is labelled both ways is toxic. Without enough examples of both kinds, the
+    model finds every text clean, and a warning says so.
     """
     characters = fit_character_model(docs)
     chosen = (
@@ -94,6 +97,8 @@ def fit_toxicity_model(
     penalties = penalty * np.where(pc.ends_with(terms, " "), 1, _STEM_PENALTY)
     weights = _fit_weights(users[: len(terms)], candidates["clean"].to_numpy() + penalties)
     used = weights > 0
+    if not used.any():
+        logger.warning("The labels single out no term, so every text will count as clean.")
     return ToxicityModel(Restorer(characters), terms.filter(pa.array(used)), weights[used])
 
 

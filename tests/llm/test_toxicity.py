@@ -91,9 +91,10 @@ def test_odd_rows_get_the_least_score(odd_docs, model, characters):
     assert rows_of(restored) == bag((1, ""), (2, ""), (3, " \t\n"))
 
 
-def test_without_examples_every_text_is_clean(examples, no_docs):
+def test_without_examples_every_text_is_clean(examples, no_docs, caplog):
     docs, labels = examples
     untaught = fit_toxicity_model(no_docs, labels)
+    assert "every text will count as clean" in caplog.text
     assert score_toxicity(docs, untaught).where("score > 0.02").isEmpty()
     assert score_toxicity(no_docs, untaught).isEmpty()
 
