@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featuretide.operators.joins import broadcast_if_few, lookup_join
+from featuretide.operators.joins import broadcast_if_few, even_lookup_join
 from featuretide.operators.rows import stacked
 from featuretide.operators.running import BlockedOrder, running_max
 from featuretide.session import checkpointed
@@ -37,10 +37,11 @@ def as_of_join(
     A key's versions become disjoint validity ranges, so ``rows`` is joined once and never sorted by
     key and time. For a crowded key that would pair too many rows with too many ranges. It gets an
     answer for each instant that is asked about instead, and its rows are joined on that instant.
-    Those instants are read off ``questions``, a cheaper frame with all the keys and times of
-    ``rows``, if there is one.
+    Those instants, and the keys with too many rows for one task, are read off ``questions``, a
+    cheaper frame with all the keys and times of ``rows``, if there is one.
     """
     asked = rows.withColumn("_at", at)
+    questions = asked if questions is None else questions.withColumn("_at", at)
     history = versions.select(*keys, since.alias("_from"), value.alias(name))
     history = history.dropna(subset=[*keys, "_from"])
 
@@ -49,20 +50,23 @@ def as_of_join(
     crowded = sizes.where(F.col("count") > max_ranges).drop("count")
     crowded_keys = crowded.count()
     if crowded_keys == 0:
-        return _join_ranges(asked, _ranges(history, keys, name), keys).select(*rows.columns, name)
+        ranges = _ranges(history, keys, name)
+        return _join_ranges(asked, ranges, keys, questions).select(*rows.columns, name)
 
     crowded = broadcast_if_few(checkpointed(crowded), crowded_keys)
+    asked, questions, history = (
+        frame.join(crowded, key_hash == F.col("_crowded"), "left")
+        for frame in (asked, questions, history)
+    )
     is_crowded = F.col("_crowded").isNotNull()
-    questions = asked if questions is None else questions.withColumn("_at", at)
-    questions = questions.join(crowded, key_hash == F.col("_crowded"), "left_semi")
-    asked = asked.join(crowded, key_hash == F.col("_crowded"), "left")
-    history = history.join(crowded, key_hash == F.col("_crowded"), "left")
+    instant = F.when(is_crowded, F.col("_at")).otherwise(0)
     ranges = _ranges(history.where(~is_crowded), keys, name)
-    answers = _answers(history.where(is_crowded), questions, keys, name)
+    answers = _answers(history.where(is_crowded), questions.where(is_crowded), keys, name)
     return _join_ranges(
-        asked.withColumn("_instant", F.when(is_crowded, F.col("_at")).otherwise(0)),
+        asked.withColumn("_instant", instant),
         stacked(ranges.withColumn("_instant", F.lit(0)), answers),
         [*keys, "_instant"],
+        questions.withColumn("_instant", instant),
     ).select(*rows.columns, name)
 
 
@@ -83,7 +87,9 @@ def _answers(history: DataFrame, asked: DataFrame, keys: Sequence[str], name: st
     return answers.withColumn("_instant", F.col("_from"))
 
 
-def _join_ranges(asked: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_ranges(
+    asked: DataFrame, ranges: DataFrame, keys: Sequence[str], questions: DataFrame
+) -> DataFrame:
     at, until = F.col("_at"), F.col("_until")
     inside = (at >= F.col("_from")) & (until.isNull() | (at < until))
-    return lookup_join(asked, ranges, keys, "left", inside)
+    return even_lookup_join(asked, ranges, keys, inside, questions)

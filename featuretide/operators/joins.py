@@ -1,13 +1,20 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # This many rows of half a dozen numbers take about 200 MB on each executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# What one task of an even lookup sorts, and hands on to any aggregate behind the join.
+ROWS_PER_TASK = 400_000
+# A hot key is cut into shares well below a task's size, since several may land in the same task.
+_SHARES_PER_TASK = 16
+
 
 def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
     """Mark a table of a few numeric columns for broadcast, if its counted ``rows`` allow that.
@@ -36,6 +43,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
@@ -43,13 +51,61 @@ def lookup_join(
     hot key over many tasks, but only if both sides come straight from a shuffle, and a table that
     was just grouped by the same keys does not. Joining on a hash of the keys as well gives both
     sides a shuffle of their own. The hash is seeded by the table's columns so that two lookups in
-    a row do not share one either.
+    a row do not share one either. With ``tasks``, both sides are dealt to at least that many, which
+    adaptive execution neither merges nor splits.
     """
     theirs = {key: f"_table_{key}" for key in keys}
     seed = F.xxhash64(F.lit(",".join(table.columns)))
-    matches = F.xxhash64(seed, *keys) == F.xxhash64(seed, *theirs.values())
+    our_hash, their_hash = F.xxhash64(seed, *keys), F.xxhash64(seed, *theirs.values())
+    matches = our_hash == their_hash
     for key, their_key in theirs.items():
         matches &= F.col(key) == F.col(their_key)
     if condition is not None:
         matches &= condition
-    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+    table = table.withColumnsRenamed(theirs)
+    if tasks is not None:
+        rows = rows.repartition(tasks, our_hash, *keys)
+        table = table.repartition(tasks, their_hash, *theirs.values())
+    return rows.join(table, matches, how).drop(*theirs.values())
+
+
+def even_lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: Column, census: DataFrame
+) -> DataFrame:
+    """A left :func:`lookup_join` whose tasks get about ``ROWS_PER_TASK`` rows at any size.
+
+    Adaptive execution goes by compressed bytes, and so leaves millions of narrow rows in one task.
+    Here the keys are counted first, in ``census``, which is ``rows`` or a cheaper frame with their
+    keys. A hot key's rows are dealt into shares, each with a copy of the key's rows in ``table``.
+    The counts decide only where a row is joined, never to what.
+    """
+    key_hash = F.xxhash64(*keys)
+    total, hot = _hot_keys(census, key_hash)
+    if total <= ROWS_PER_TASK:
+        return lookup_join(rows, table, keys, "left", condition)
+
+    def with_share(side: DataFrame, share: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.select(*side.columns, share.alias("_share"))
+
+    shares = F.coalesce("_shares", F.lit(1))
+    return lookup_join(
+        with_share(rows, F.pmod(F.xxhash64(*rows.columns), shares)),
+        with_share(table, F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))),
+        [*keys, "_share"],
+        "left",
+        condition,
+        max(math.ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism),
+    ).drop("_share")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> tuple[int, DataFrame]:
+    """The number of rows, and each ``_hot`` hash that fills several ``_shares``: a few per task."""
+    share = math.ceil(ROWS_PER_TASK / _SHARES_PER_TASK)
+    sizes = rows.groupBy(key_hash.alias("key")).count()
+    # All other keys are summed up in one row, under null.
+    sums = dict(sizes.groupBy(F.when(F.col("count") > share, F.col("key"))).sum("count").collect())
+    hot = {key: math.ceil(count / share) for key, count in sums.items() if key is not None}
+    columns = [pa.array(values, pa.int64()) for values in (hot.keys(), hot.values())]
+    table = pa.table(columns, ["_hot", "_shares"])
+    return sum(sums.values()), rows.sparkSession.createDataFrame(table)
