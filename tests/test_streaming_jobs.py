@@ -18,7 +18,7 @@ from featuretide.sources.logs import (
 )
 from featuretide.streaming.enrich import stream_affinity_temporal
 from featuretide.streaming.features import FeatureJob, feature_inputs, stream_progress_metrics
-from featuretide.streaming.job import EMPTY_BATCHES, RunOptions
+from featuretide.streaming.job import COUNT_STATE_ROWS, EMPTY_BATCHES, RunOptions
 from featuretide.streaming.monitors import stream_event_clock, stream_late_event_counter
 from featuretide.streaming.user_windows import replay_hours, stream_sliding_user_features
 from featuretide.streaming.wire import WirePipeline, wire_feature_job
@@ -164,6 +164,31 @@ def test_recorded_progress_feeds_the_health_reports(spark, logs, output):
     )
 
 
+@pytest.mark.parametrize(("max_files", "held"), [(None, [8, 4]), (1, [0, 8, 4])])
+def test_the_store_counts_its_rows_only_if_writes_can_meet_older_ones(
+    spark, logs, output, monkeypatch, max_files, held
+):
+    counting, deliver_batch = [], FeatureJob.deliver
+
+    def watched(job, batch, load):
+        counting.append(batch.sparkSession.conf.get(COUNT_STATE_ROWS))
+        deliver_batch(job, batch, load)
+
+    def state_rows():
+        batches = stream_progress_metrics(spark, LogFiles(logs, max_files=max_files), output)
+        return [rows for _, rows in sorted(rows_of(batches, "batch_id", "state_rows"))]
+
+    monkeypatch.setattr(FeatureJob, "deliver", watched)
+    for _ in range(2):
+        deliver(logs, USER_EVENTS, [event("10:00:00"), event("12:00:00")])
+    assert state_rows() == held
+    assert counting == ["true" if max_files else "false"] * len(held)
+
+    deliver(logs, USER_EVENTS, [event("12:00:00"), event("12:00:00", user="other")])
+    assert state_rows() == [*held, 5]
+    assert counting[len(held) :] == ["true"]
+
+
 def test_a_clock_in_the_far_future_does_not_stop_the_recorder(spark, logs, output):
     deliver(logs, USER_EVENTS, [event("9999-01-01T00:00:30Z")])
     assert rows_of(stream_progress_metrics(spark, logs, output), "watermark_ms") == bag(
