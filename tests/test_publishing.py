@@ -9,10 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from featuretide.functions.messages import FEATURE_FIELDS, plain_body
 from featuretide.jobs.feature_log import feature_message_encode
+from featuretide.operators import decode
 from featuretide.sources.logs import (
     CONTENT_METADATA,
     EVENT_TOPIC,
+    FEATURE_TOPIC,
     FEATURE_UPDATES,
     JOB_METRICS,
     TOPIC_MESSAGES,
@@ -22,10 +25,17 @@ from featuretide.streaming.features import FeatureJob, feature_inputs, stream_fe
 from featuretide.streaming.job import RunOptions
 from featuretide.streaming.monitors import current_health, stream_health_monitor
 from featuretide.streaming.progress import UNRECORDED_METRIC
-from featuretide.streaming.wire import WirePipeline, wire_feature_job, wire_job_health
+from featuretide.streaming.serving import SnapshotJob
+from featuretide.streaming.wire import (
+    MessageFeatureJob,
+    WirePipeline,
+    stream_publish_and_serve,
+    wire_feature_job,
+    wire_job_health,
+)
 from tests.support.awkward import awkward_rows
 from tests.support.results import bag, rows_of
-from tests.support.rows import at, deliver, event, message, millis, reading, text, update
+from tests.support.rows import at, deliver, event, frame, message, millis, reading, text, update
 
 
 class Topic(list):
@@ -171,3 +181,40 @@ def test_a_poll_may_come_in_parts_and_a_given_time_shows_an_outage(spark, logs,
     deliver(logs, JOB_METRICS, [*rest, first_part[-1]])
     figures = stream_health_monitor(spark, logs, output, now=at("12:00:00"))
     assert rows_of(figures, *columns) == bag((3600, 12, 1000))
+
+
+def test_plain_messages_skip_the_parser_and_all_are_decoded_alike(spark, monkeypatch):
+    # These messages, the corrupted ones too, are made up for the test.
+    shape = '{"entity_id":"%s","feature_name":"f","feature_value":"1","computed_at":"t"}'
+    plain = [shape % entity for entity in ("u", "", " a:b, ", "}{", "\xe9\U0001f600\x7f\x85")]
+    odd = [shape % json.dumps(entity)[1:-1] for entity in ('"', "\\", "\xe9", "\n")]
+    odd += [shape % entity for entity in ("\\", "\t", "\0", '"', '","x":"')]
+    odd += [plain[0] + tail for tail in ("\n", "x", plain[0])]
+    odd += [plain[0].replace('"1"', value) for value in ("null", "1", ' "1"')]
+    values = [*plain, *odd, plain[0][:-1], "", None]
+    messages = frame(spark, TOPIC_MESSAGES, [message(FEATURE_TOPIC, value) for value in values])
+
+    cut = messages.where(plain_body("message_value", FEATURE_FIELDS).isNotNull())
+    assert rows_of(cut, "message_value") == bag(*((value,) for value in plain))
+    decoded = rows_of(decode.decode_features(messages))
+    monkeypatch.setattr(decode, "plain_body", lambda value, fields: None)
+    assert decoded == rows_of(decode.decode_features(messages))
+
+
+def test_windows_are_counted_without_reading_the_messages_again(spark, logs, output):
+    for count, hour in enumerate((10, 11), 1):
+        deliver(logs, USER_EVENTS, [event(f"{hour}:30:00"), event(f"{hour + 1}:00:30")])
+        served = stream_publish_and_serve(spark, logs, output).where("feature_name = 'click_rate'")
+        assert rows_of(served, "computed_at", "windows") == bag((text(f"{hour}:59:59"), count))
+    assert not [name for name in served.inputFiles() if "/features/store/" in name]
+
+
+def test_windows_served_before_the_counting_began_are_counted(spark, logs, output):
+    deliver(logs, USER_EVENTS, [event("10:00:00"), event("11:00:30")])
+    features = MessageFeatureJob(spark, f"{output}/features")
+    features.run(*feature_inputs(spark, logs))
+    SnapshotJob(spark, f"{output}/serving").run(features.follow_published())
+    deliver(logs, USER_EVENTS, [event("12:00:30")])
+    features.run(*feature_inputs(spark, logs))
+    served = stream_publish_and_serve(spark, logs, output).where("feature_name = 'click_rate'")
+    assert rows_of(served, "computed_at", "windows") == bag((text("11:59:59"), 2))
