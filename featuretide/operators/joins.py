@@ -1,12 +1,14 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins, and aggregates behind them, that stay parallel when one key holds many of the rows."""
 
 import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretide.operators.rows import stacked
+
 # This many rows of half a dozen numbers take about 200 MB on each executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -14,6 +16,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 ROWS_PER_TASK = 400_000
 # A hot key is cut into shares well below a task's size, since several may land in the same task.
 _SHARES_PER_TASK = 16
+# A task may take this many times its usual rows, if that keeps its shuffle from being buffered.
+_MAX_STRETCH = 4
 
 
 def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
@@ -72,7 +76,7 @@ def lookup_join(
 def even_lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: Column, census: DataFrame
 ) -> DataFrame:
-    """A left :func:`lookup_join` whose tasks get about ``ROWS_PER_TASK`` rows at any size.
+    """A left :func:`lookup_join` whose tasks get a bounded number of rows at any size.
 
     Adaptive execution goes by compressed bytes, and so leaves millions of narrow rows in one task.
     Here the keys are counted first, in ``census``, which is ``rows`` or a cheaper frame with their
@@ -95,17 +99,57 @@ def even_lookup_join(
         [*keys, "_share"],
         "left",
         condition,
-        max(math.ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism),
+        _tasks_for(rows.sparkSession, total),
     ).drop("_share")
 
 
+def even_aggregate(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], census: DataFrame
+) -> DataFrame:
+    """Aggregate ``rows`` by ``keys`` that make nearly as many groups as there are rows.
+
+    A plain aggregate takes no more tasks than the session has shuffle partitions, so the groups in
+    each grow with the input. Here the tasks follow a count of ``census``, a cheap frame with the
+    first key of ``rows``. Dealing rows out forgoes pre-aggregation, so a first key with more rows
+    than a task takes keeps the plain way. The counts decide only where a group is computed.
+    """
+    key_hash = F.xxhash64(keys[0])
+    others, hot = _counts_above(census, key_hash, ROWS_PER_TASK)
+    if others <= ROWS_PER_TASK:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    is_hot = key_hash.isin(list(hot))
+    dealt = rows.where(~is_hot).repartition(_tasks_for(rows.sparkSession, others), *keys)
+    return stacked(*(part.groupBy(*keys).agg(*aggregates) for part in (dealt, rows.where(is_hot))))
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    """The tasks to deal ``rows`` to: one per ``ROWS_PER_TASK``, and at least one per core.
+
+    Spark streams a shuffle to disk only up to a threshold of tasks. For more, each scan buffers its
+    whole file split, which takes more memory than somewhat larger tasks do.
+    """
+    context = spark.sparkContext
+    threshold = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if threshold < tasks <= threshold * _MAX_STRETCH:
+        tasks = threshold
+    return max(tasks, context.defaultParallelism)
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> tuple[int, DataFrame]:
     """The number of rows, and each ``_hot`` hash that fills several ``_shares``: a few per task."""
     share = math.ceil(ROWS_PER_TASK / _SHARES_PER_TASK)
-    sizes = rows.groupBy(key_hash.alias("key")).count()
-    # All other keys are summed up in one row, under null.
-    sums = dict(sizes.groupBy(F.when(F.col("count") > share, F.col("key"))).sum("count").collect())
-    hot = {key: math.ceil(count / share) for key, count in sums.items() if key is not None}
+    others, counts = _counts_above(rows, key_hash, share)
+    hot = {key: math.ceil(count / share) for key, count in counts.items()}
     columns = [pa.array(values, pa.int64()) for values in (hot.keys(), hot.values())]
     table = pa.table(columns, ["_hot", "_shares"])
-    return sum(sums.values()), rows.sparkSession.createDataFrame(table)
+    return others + sum(counts.values()), rows.sparkSession.createDataFrame(table)
+
+
+def _counts_above(rows: DataFrame, key_hash: Column, limit: int) -> tuple[int, dict[int, int]]:
+    """The rows of all hashes with at most ``limit`` each, and the rows of each hash with more."""
+    sizes = rows.groupBy(key_hash.alias("key")).count()
+    # All other keys are summed up in one row, under null.
+    sums = dict(sizes.groupBy(F.when(F.col("count") > limit, F.col("key"))).sum("count").collect())
+    return sums.pop(None, 0), sums

@@ -12,12 +12,14 @@ from featuretide.functions.times import hour_start, utc_date, utc_date_of
 from featuretide.functions.windows import WATERMARK_DELAY_S, computed_at
 from featuretide.operators.events import final_watermark_s, timed_events
 from featuretide.operators.features import (
+    AFFINITY_KEY,
     WINDOW_KEY,
     activity_terms,
     affinity_term,
     expand_terms,
     feature_value,
 )
+from featuretide.operators.joins import even_aggregate
 from featuretide.operators.metadata import with_both_categories
 from featuretide.operators.watermarks import is_on_time, with_missed_end
 from featuretide.sources.logs import CONTENT_METADATA, USER_EVENTS, LogSource
@@ -61,16 +63,18 @@ def skew_from_versions(events: DataFrame, changes: DataFrame) -> DataFrame:
     """The hourly affinities that differ between the latest category and that of the time."""
     categorized = with_both_categories(timed_events(events, "user_id", "content_id"), changes)
     category, latest, then = F.col("category"), F.col("latest_category"), F.col("then_category")
-    return (
+    terms = (
         categorized.withColumn("category", F.explode(F.array(latest, F.nullif(then, latest))))
         .where(category.isNotNull())
-        .groupBy("user_id", "category", hour_start("event_s").alias("window_start"))
-        .agg(
-            F.count_if(category == latest).alias("latest_affinity"),
-            F.count_if(category == then).alias("asof_affinity"),
-        )
-        .where(F.col("latest_affinity") != F.col("asof_affinity"))
+        .withColumn("window_start", hour_start("event_s"))
+        .withColumns({"is_latest": category == latest, "is_then": category == then})
     )
+    counts = [
+        F.count_if("is_latest").alias("latest_affinity"),
+        F.count_if("is_then").alias("asof_affinity"),
+    ]
+    affinities = even_aggregate(terms, AFFINITY_KEY, counts, census=events)
+    return affinities.where(F.col("latest_affinity") != F.col("asof_affinity"))
 
 
 def attribute_causes(
